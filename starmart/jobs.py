@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans import analysis
+from starmart.plans import analysis, measures
+from starmart.plans.model import StarModel
 from starmart.sources.tables import read_source
 
 
@@ -49,3 +50,75 @@ def discount_leakage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per rep name, lines discounted above the mean ratio and the discount given."""
     fact, reps = _read(spark, source_dir, "fact_sales", "sales_reps")
     return analysis.discount_leakage(fact, reps)
+
+
+def _model(spark: SparkSession, source_dir: str, *dims: str) -> StarModel:
+    tables = {
+        "customer": "customer_extract",
+        "product": "product_catalog",
+        "region": "geo_regions",
+        "rep": "sales_reps",
+    }
+    loaded = {d: read_source(spark, source_dir, tables[d]) for d in dims}
+    return StarModel(
+        read_source(spark, source_dir, "fact_sales"),
+        customers=loaded.get("customer"),
+        products=loaded.get("product"),
+        regions=loaded.get("region"),
+        reps=loaded.get("rep"),
+    )
+
+
+# Measure library ----------------------------------------------------------------------
+
+
+def core_measures_by_category_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The nine core measures per product category and calendar year."""
+    return measures.core_measures_by_category_year(_model(spark, source_dir, "product"))
+
+
+def slice_measures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, margin % and orders by continent and category for Enterprise and
+    Mid-Market customers in FY2024."""
+    return measures.segment_slice(_model(spark, source_dir, "customer", "product", "region"))
+
+
+def measure_ignoring_filter(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Segment-category revenue beside the category's revenue over all customers."""
+    return measures.category_share_ignoring_segment(_model(spark, source_dir, "customer", "product"))
+
+
+def measure_keeping_only(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each customer's revenue beside its region's revenue over all customers."""
+    return measures.customer_share_of_region(_model(spark, source_dir, "customer"))
+
+
+def measure_overriding_filter(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Category-year revenue beside the Security category's revenue that year."""
+    return measures.category_beside_security(_model(spark, source_dir, "product"))
+
+
+def enterprise_segment_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Continent-segment revenue beside the continent's Enterprise revenue."""
+    return measures.enterprise_segment_revenue(_model(spark, source_dir, "customer", "region"))
+
+
+def rep_revenue_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every rep name ranked by net revenue, reps without sales included."""
+    return measures.rep_revenue_rank(_model(spark, source_dir, "rep"))
+
+
+def revenue_rank_within_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each customer ranked by revenue within its own region."""
+    return measures.revenue_rank_within_region(_model(spark, source_dir, "customer"))
+
+
+def pct_of_total_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each segment's share of total net revenue."""
+    return measures.pct_of_total_revenue(_model(spark, source_dir, "customer"))
+
+
+def new_customers_this_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers signed up in each year of the order calendar."""
+    (customers,) = _read(spark, source_dir, "customer_extract")
+    return measures.new_customers_this_year(customers)
