@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans import analysis, measures
+from starmart.plans import analysis, measures, reports, time_measures
 from starmart.plans.model import StarModel
 from starmart.sources.tables import read_source
 
@@ -122,3 +122,145 @@ def new_customers_this_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers signed up in each year of the order calendar."""
     (customers,) = _read(spark, source_dir, "customer_extract")
     return measures.new_customers_this_year(customers)
+
+
+# Report datasets ----------------------------------------------------------------------
+
+
+def executive_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One-row executive summary with product and rep counts."""
+    return reports.executive_kpis(_model(spark, source_dir, "product", "rep"))
+
+
+def entity_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct products and sales reps on the dimensions."""
+    products, reps = _read(spark, source_dir, "product_catalog", "sales_reps")
+    return reports.entity_counts(products, reps)
+
+
+def revenue_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Net revenue per product category."""
+    return reports.revenue_by_category(_model(spark, source_dir, "product"))
+
+
+def revenue_by_geography(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue and orders at every level of the region hierarchy."""
+    return reports.revenue_by_geography(_model(spark, source_dir, "region"))
+
+
+def revenue_vs_margin(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, margin and margin % per product subcategory."""
+    return reports.revenue_vs_margin(_model(spark, source_dir, "product"))
+
+
+def top_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten top-revenue products with margin % and the mean margin % of the ten."""
+    return reports.top_products(_model(spark, source_dir, "product"))
+
+
+def product_revenue_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each product's share of total net revenue."""
+    return reports.product_revenue_share(_model(spark, source_dir, "product"))
+
+
+def rep_overview(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, orders, margin and rank per individual rep."""
+    return reports.rep_overview(_model(spark, source_dir, "rep"))
+
+
+def product_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Category by segment revenue cross-tab."""
+    return reports.product_matrix(_model(spark, source_dir, "product", "customer"))
+
+
+def drill_down_product_hierarchy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, margin % and orders at every level of the product hierarchy."""
+    return reports.drill_down_product_hierarchy(_model(spark, source_dir, "product"))
+
+
+def fiscal_year_revenue_by_continent(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue and margin % per fiscal year and continent."""
+    return reports.fiscal_year_revenue_by_continent(_model(spark, source_dir, "region"))
+
+
+def revenue_by_signup_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue and active customers per signup cohort and order year."""
+    return reports.revenue_by_signup_cohort(_model(spark, source_dir, "customer"))
+
+
+def revenue_by_rep_vs_customer_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per region, revenue by customer region beside revenue by rep home region."""
+    return reports.revenue_by_rep_vs_customer_region(_model(spark, source_dir, "rep", "region"))
+
+
+def weekend_revenue_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekend share of net revenue per year."""
+    return reports.weekend_revenue_share(_model(spark, source_dir))
+
+
+def drill_down_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue and orders at every level of the calendar hierarchy."""
+    return reports.drill_down_calendar(_model(spark, source_dir))
+
+
+# Time intelligence --------------------------------------------------------------------
+
+
+def net_revenue_prior_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly revenue beside the same month a year earlier."""
+    (fact,) = _read(spark, source_dir, "fact_sales")
+    return time_measures.net_revenue_prior_year(fact)
+
+
+def net_revenue_yoy_pct(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Year-over-year revenue growth per month."""
+    (fact,) = _read(spark, source_dir, "fact_sales")
+    return time_measures.net_revenue_yoy_pct(fact)
+
+
+def revenue_kpi_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """KPI status of each month's year-over-year growth."""
+    (fact,) = _read(spark, source_dir, "fact_sales")
+    return time_measures.revenue_kpi_status(fact)
+
+
+def net_revenue_mtd(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Month-to-date revenue for every day of the order span."""
+    (fact,) = _read(spark, source_dir, "fact_sales")
+    return time_measures.net_revenue_mtd(fact)
+
+
+def net_revenue_qtd(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quarter-to-date revenue per month."""
+    (fact,) = _read(spark, source_dir, "fact_sales")
+    return time_measures.net_revenue_qtd(fact)
+
+
+def net_revenue_ytd(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Year-to-date revenue per month."""
+    (fact,) = _read(spark, source_dir, "fact_sales")
+    return time_measures.net_revenue_ytd(fact)
+
+
+def rolling_3_month_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Three-month rolling revenue per month."""
+    (fact,) = _read(spark, source_dir, "fact_sales")
+    return time_measures.rolling_3_month_revenue(fact)
+
+
+def revenue_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly revenue with the change from the previous month."""
+    (fact,) = _read(spark, source_dir, "fact_sales")
+    return time_measures.revenue_trend(fact)
+
+
+def kpi_status_by_continent_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, prior year, growth and status per continent and month."""
+    fact, regions = _read(spark, source_dir, "fact_sales", "geo_regions")
+    return time_measures.kpi_status_by_continent_month(fact, regions)
+
+
+def segment_yoy_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly revenue per segment with prior year and growth."""
+    fact, customers = _read(spark, source_dir, "fact_sales", "customer_extract")
+    return time_measures.segment_yoy_by_year(fact, customers)
