@@ -10,9 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans import analysis, measures, reports, time_measures
+from pyspark.sql import functions as F
+
+from starmart.operators import facts, quality, staging
+from starmart.operators.calendar import ORDER_SPAN
+from starmart.plans import analysis, load, measures, reports, time_measures
 from starmart.plans.model import StarModel
 from starmart.sources.tables import read_source
+from starmart.sources.warehouse import Warehouse
 
 
 def _read(spark: SparkSession, source_dir: str, *names: str) -> list[DataFrame]:
@@ -264,3 +269,175 @@ def segment_yoy_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Yearly revenue per segment with prior year and growth."""
     fact, customers = _read(spark, source_dir, "fact_sales", "customer_extract")
     return time_measures.segment_yoy_by_year(fact, customers)
+
+
+# Staging, fact load and checks ----------------------------------------------------------
+
+
+def stage_raw_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stages the raw export (safe types, one row per trimmed order id), replaces the
+    staging table and publishes its quality report."""
+    (raw,) = _read(spark, source_dir, "order_export_raw")
+    wh = Warehouse.for_run(spark, "stage_raw_orders")
+    return load.stage(wh, raw)
+
+
+def staging_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Counts of staged rows and of missing ids, customers and valid net amounts."""
+    (raw,) = _read(spark, source_dir, "order_export_raw")
+    return staging.staging_quality(staging.stage_orders(raw))
+
+
+def quarantine_raw_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged rows the fact load would drop, with their reasons; accepted and rejected
+    rows are written to separate tables and checked to add up."""
+    raw, customers, products = _read(spark, source_dir, "order_export_raw", "customer_extract", "product_catalog")
+    wh = Warehouse.for_run(spark, "quarantine_raw_orders")
+    staged = load.stage(wh, raw)
+    _, rejected = load.quarantine(wh, staged, customers, products)
+    return rejected
+
+
+def build_fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Builds the order-line fact from the staged export, writes it partitioned by month
+    and publishes the orphan report."""
+    raw, customers, products, reps = _read(
+        spark, source_dir, "order_export_raw", "customer_extract", "product_catalog", "sales_reps"
+    )
+    wh = Warehouse.for_run(spark, "build_fact_sales")
+    staged = load.stage(wh, raw)
+    accepted, _ = facts.split_resolved(facts.resolve_orders(staged, customers, products), [])
+    return load.load_fact(wh, accepted, customers, products, reps)
+
+
+def fact_orphan_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact rows whose customer, product or rep key has no dimension row."""
+    fact, customers, products, reps = _read(spark, source_dir, "fact_sales", "customer_extract", "product_catalog", "sales_reps")
+    return quality.fact_orphan_report(fact, customers, products, reps)
+
+
+def fact_load_gate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The publish decision: passed when no fact row has an orphaned customer or product."""
+    fact, customers, products = _read(spark, source_dir, "fact_sales", "customer_extract", "product_catalog")
+    return quality.load_gate(fact, customers, products)
+
+
+def not_null_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULL counts in each required fact column."""
+    (fact,) = _read(spark, source_dir, "fact_sales")
+    return quality.not_null_violations(fact)
+
+
+def grain_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order ids on more than one fact row, verbatim repeats told from reused ids."""
+    (fact,) = _read(spark, source_dir, "fact_sales")
+    return quality.grain_violations(fact)
+
+
+def batch_key_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer keys repeated within one incoming batch, and whether the rows differ."""
+    (batches,) = _read(spark, source_dir, "customer_batches")
+    return quality.batch_key_conflicts(batches)
+
+
+def dimension_orphan_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every foreign key among the fact and dimensions checked against its dimension."""
+    fact, customers, products, reps, regions = _read(
+        spark, source_dir, "fact_sales", "customer_extract", "product_catalog", "sales_reps", "geo_regions"
+    )
+    return quality.dimension_orphan_report(fact, customers, products, reps, regions, ORDER_SPAN)
+
+
+def load_star_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loads the fact and dimension extracts, quarantining rows missing a required
+    column, and reports loaded and rejected rows per table."""
+    names = ["fact_sales", "customer_extract", "sales_reps", "product_catalog", "geo_regions"]
+    extracts = dict(zip(names, _read(spark, source_dir, *names)))
+    return load.load_star_tables(Warehouse.for_run(spark, "load_star_tables"), extracts)
+
+
+def load_fact_extract(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loads the typed fact extract into the month-partitioned fact table."""
+    (fact,) = _read(spark, source_dir, "fact_sales")
+    return load.load_fact_extract(Warehouse.for_run(spark, "load_fact_extract"), fact)
+
+
+def export_orders_flat(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first 3,000 fact lines by order id as a source-style export; also written as
+    CSV with the export's header names."""
+    (fact,) = _read(spark, source_dir, "fact_sales")
+    wh = Warehouse.for_run(spark, "export_orders_flat")
+    exported = load.export_orders(fact)
+    wh.replace(exported, "orders_export")
+    out = wh.read("orders_export")
+    load.write_export_csv(out, wh.path("orders_export_csv"))
+    return out
+
+
+def drop_duplicate_fact_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct fact rows over all twelve columns."""
+    (fact,) = _read(spark, source_dir, "fact_sales")
+    return facts.drop_duplicate_rows(fact)
+
+
+def build_product_dim(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The product dimension with its 'category - subcategory' label."""
+    (catalog,) = _read(spark, source_dir, "product_catalog")
+    return facts.build_product_dim(catalog)
+
+
+def create_warehouse_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Creates the warehouse namespace and its nine typed tables, loads the dimension
+    extracts into them, and lists each table with its row count."""
+    wh = Warehouse.for_run(spark, "create_warehouse_tables")
+    database = "starmart_" + wh.root.rsplit("-", 1)[-1]
+    created = load.create_tables(spark, database, wh.root)
+    sources = {
+        "dim_region": "geo_regions",
+        "dim_sales_rep": "sales_reps",
+        "dim_customer": "customer_extract",
+        "dim_product": "product_catalog",
+    }
+    for table, name in sources.items():
+        (df,) = _read(spark, source_dir, name)
+        df.writeTo(f"{database}.{table}").append()
+    counts = [
+        spark.table(f"{database}.{t}").agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(
+            F.lit(t).alias("table_name"), "row_count"
+        )
+        for t in created.select("table_name").toPandas()["table_name"]
+    ]
+    listing = counts[0]
+    for c in counts[1:]:
+        listing = listing.unionByName(c)
+    return created.join(listing, "table_name").orderBy("table_name")
+
+
+# Dimension defaults used when preparing tables for reports.
+MISSING_DEFAULTS = {
+    "customer_extract": {"customer_name": "Unknown", "industry": "Unknown", "segment": "Unknown"},
+    "sales_reps": {"rep_name": "Unknown", "title": "Unknown"},
+    "product_catalog": {"product_name": "Unknown", "category": "Unknown", "subcategory": "Unknown"},
+    "fact_sales": {"sales_rep_key": -1},
+}
+
+
+def fill_missing_attributes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replaces missing dimension texts with 'Unknown' and a missing fact rep key with
+    the unknown member -1, writes the prepared tables, and reports how many values
+    each column had filled."""
+    wh = Warehouse.for_run(spark, "fill_missing_attributes")
+    reports_ = []
+    for name, defaults in MISSING_DEFAULTS.items():
+        (df,) = _read(spark, source_dir, name)
+        wh.replace(facts.fill_missing(df, defaults), name)
+        counts = df.agg(*[F.count_if(F.col(c).isNull()).cast("bigint").alias(c) for c in defaults])
+        reports_.append(
+            counts.unpivot([], list(defaults), "column_name", "filled_count").select(
+                F.lit(name).alias("table_name"), "column_name", "filled_count"
+            )
+        )
+    out = reports_[0]
+    for r in reports_[1:]:
+        out = out.unionByName(r)
+    return out
