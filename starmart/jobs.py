@@ -8,13 +8,14 @@ load the warehouse write into a fresh run folder under `spark.checkpoint.dir`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators import facts, quality, staging
+from starmart.operators import dimensions, facts, quality, staging
 from starmart.operators.calendar import ORDER_SPAN
-from starmart.plans import analysis, load, measures, reports, time_measures
+from starmart.plans import analysis, history, load, measures, reports, time_measures
 from starmart.plans.model import StarModel
 from starmart.sources.tables import read_source
 from starmart.sources.warehouse import Warehouse
@@ -441,3 +442,30 @@ def fill_missing_attributes(spark: SparkSession, source_dir: str) -> DataFrame:
     for r in reports_[1:]:
         out = out.unionByName(r)
     return out
+
+
+# Customer history ---------------------------------------------------------------------
+
+
+def scd2_customer_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The Type 2 customer history: the extract as of 2023-01-01, then every batch."""
+    extract, batches = _read(spark, source_dir, "customer_extract", "customer_batches")
+    return history.load_customer_history(Warehouse.for_run(spark, "scd2_customer_load"), extract, batches)
+
+
+def customer_version_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customer dimension as it stood on 2024-06-30."""
+    extract, batches = _read(spark, source_dir, "customer_extract", "customer_batches")
+    return dimensions.version_as_of(history.customer_history(extract, batches), dt.date(2024, 6, 30))
+
+
+def point_in_time_segment_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly revenue by the segment customers had on the day of each sale."""
+    fact, extract, batches = _read(spark, source_dir, "fact_sales", "customer_extract", "customer_batches")
+    return history.point_in_time_segment_revenue(fact, history.customer_history(extract, batches))
+
+
+def customer_segment_migration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers moving between segments at each batch."""
+    extract, batches = _read(spark, source_dir, "customer_extract", "customer_batches")
+    return dimensions.segment_migration(history.customer_history(extract, batches))
