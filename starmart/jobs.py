@@ -13,8 +13,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators import dimensions, facts, quality, staging
+from starmart.operators import access, dimensions, facts, quality, staging
 from starmart.operators.calendar import ORDER_SPAN
+from starmart.plans import access as access_plans
 from starmart.plans import analysis, history, load, measures, reports, time_measures
 from starmart.plans.model import StarModel
 from starmart.sources.tables import read_source
@@ -469,3 +470,30 @@ def customer_segment_migration(spark: SparkSession, source_dir: str) -> DataFram
     """Customers moving between segments at each batch."""
     extract, batches = _read(spark, source_dir, "customer_extract", "customer_batches")
     return dimensions.segment_migration(history.customer_history(extract, batches))
+
+
+# Access -------------------------------------------------------------------------------
+
+
+def restrict_to_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every regional manager login, the rows and revenue of their regions."""
+    fact, ent = _read(spark, source_dir, "fact_sales", "entitlements")
+    return access_plans.regional_visibility(fact, ent)
+
+
+def restrict_to_rep(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every rep login, the rows and revenue of their own sales."""
+    fact, ent = _read(spark, source_dir, "fact_sales", "entitlements")
+    return access_plans.rep_visibility(fact, ent)
+
+
+def mask_confidential(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fact as a sales rep sees it: net, discount and cost amounts hidden."""
+    (fact,) = _read(spark, source_dir, "fact_sales")
+    return access.mask_confidential(fact, access.REP)
+
+
+def view_for_principal(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every login, the rows its roles reach and (for finance) their revenue."""
+    fact, ent = _read(spark, source_dir, "fact_sales", "entitlements")
+    return access_plans.principal_visibility(fact, ent)
