@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from starmart.operators import access, dimensions, facts, quality, staging
 from starmart.operators.calendar import ORDER_SPAN
 from starmart.plans import access as access_plans
-from starmart.plans import analysis, history, load, measures, reports, time_measures
+from starmart.plans import analysis, approx, history, load, measures, reports, time_measures
 from starmart.plans.model import StarModel
 from starmart.sources.tables import read_source
 from starmart.sources.warehouse import Warehouse
@@ -497,3 +497,35 @@ def view_for_principal(spark: SparkSession, source_dir: str) -> DataFrame:
     """For every login, the rows its roles reach and (for finance) their revenue."""
     fact, ent = _read(spark, source_dir, "fact_sales", "entitlements")
     return access_plans.principal_visibility(fact, ent)
+
+
+# Reconciliation, audit, sketches and forecast ---------------------------------------
+
+
+def reconcile_region_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The FY2025 region query compared with the measure library per country."""
+    return measures.reconcile_region_revenue(_model(spark, source_dir, "region"))
+
+
+def export_file_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per export file: rows, distinct ids, verbatim repeats and late rows."""
+    (raw,) = _read(spark, source_dir, "order_export_raw")
+    return approx.export_file_audit(raw)
+
+
+def approx_distinct_customers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct buying customers per month."""
+    (fact,) = _read(spark, source_dir, "fact_sales")
+    return approx.approx_distinct_customers_by_month(fact)
+
+
+def approx_line_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate line net amount percentiles per category."""
+    fact, products = _read(spark, source_dir, "fact_sales", "product_catalog")
+    return approx.approx_line_value_quantiles(fact, products)
+
+
+def monthly_revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Twelve-month revenue forecast per continent after the order span."""
+    fact, regions = _read(spark, source_dir, "fact_sales", "geo_regions")
+    return approx.monthly_revenue_forecast(fact, regions)

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from starmart.functions.rules import divide_or, money
 from starmart.operators.calendar import ORDER_SPAN
 from starmart.operators.ordering import rank_desc
-from starmart.plans.analysis import fiscal_year_bounds
+from starmart.operators.quality import reconcile
+from starmart.plans.analysis import fiscal_year_bounds, revenue_margin_by_region
 from starmart.plans.model import CORE_MEASURES, DIMENSIONS, StarModel, slice_measures
 from starmart.plans.sqlparts import FACT_DAYS
 
@@ -395,3 +396,46 @@ FROM y LEFT JOIN c ON c.signup_year = y.year
 ORDER BY y.year
 """
 
+
+
+def reconcile_region_revenue(model: StarModel, fiscal_year: int = 2025) -> DataFrame:
+    """The region query checked against the measure library on the same rows: revenue
+    and margin per (continent, country), and whether both pairs agree."""
+    query = revenue_margin_by_region(model.fact, model.regions, fiscal_year).select(
+        "continent", "country", F.col("net_revenue").alias("query_revenue"), F.col("gross_margin").alias("query_margin")
+    )
+    lib = slice_measures(
+        model, ["net_revenue", "gross_margin"], ["continent", "country"], span=fiscal_year_bounds(fiscal_year)
+    ).select(
+        "continent",
+        "country",
+        F.round("net_revenue", 2).cast("decimal(38,2)").alias("measure_revenue"),
+        F.round("gross_margin", 2).cast("decimal(38,2)").alias("measure_margin"),
+    )
+    out = reconcile(query, lib, ["continent", "country"], [("query_revenue", "measure_revenue"), ("query_margin", "measure_margin")])
+    return out.select("continent", "country", "query_revenue", "measure_revenue", "query_margin", "measure_margin", "matches")
+
+
+RECONCILE_REGION_REVENUE_SQL = f"""
+WITH {FACT_DAYS},
+j AS (
+  SELECT g.continent, g.country, f.net_amount, f.cost_amount
+  FROM fd f JOIN geo_regions g ON f.region_key = g.region_key
+  WHERE f.d BETWEEN DATE '2025-04-01' AND DATE '2026-03-31'
+), q AS (
+  SELECT continent, country, CAST(ROUND(SUM(net_amount), 2) AS DECIMAL(38,2)) AS qr,
+         CAST(ROUND(SUM(net_amount - cost_amount), 2) AS DECIMAL(38,2)) AS qm
+  FROM j GROUP BY 1, 2
+), m AS (
+  SELECT continent, country, SUM(net_amount) AS n, SUM(cost_amount) AS c FROM j GROUP BY 1, 2
+), mm AS (
+  SELECT continent, country, CAST(n AS DECIMAL(38,2)) AS mr,
+         CAST(CASE WHEN n IS NULL AND c IS NULL THEN NULL ELSE coalesce(n, 0) - coalesce(c, 0) END AS DECIMAL(38,2)) AS mmg
+  FROM m
+)
+SELECT coalesce(q.continent, mm.continent) AS continent, coalesce(q.country, mm.country) AS country,
+       q.qr AS query_revenue, mm.mr AS measure_revenue, q.qm AS query_margin, mm.mmg AS measure_margin,
+       coalesce(q.qr = mm.mr AND q.qm = mm.mmg, false) AS matches
+FROM q FULL OUTER JOIN mm
+  ON q.continent IS NOT DISTINCT FROM mm.continent AND q.country IS NOT DISTINCT FROM mm.country
+"""
