@@ -19,6 +19,8 @@ from starmart.plans import access as access_plans
 from starmart.plans import analysis, approx, history, load, measures, reports, time_measures
 from starmart.plans.model import StarModel
 from starmart.sources.tables import read_source
+from starmart.streaming import incremental
+from starmart.streaming.order_store import OrderStore
 from starmart.sources.warehouse import Warehouse
 
 
@@ -529,3 +531,28 @@ def monthly_revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Twelve-month revenue forecast per continent after the order span."""
     fact, regions = _read(spark, source_dir, "fact_sales", "geo_regions")
     return approx.monthly_revenue_forecast(fact, regions)
+
+
+# Whole loads and incremental merges ---------------------------------------------------
+
+
+def nightly_warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw export and customer batches to a checked, month-partitioned fact in one call."""
+    raw, extract, batches, products, reps = _read(
+        spark, source_dir, "order_export_raw", "customer_extract", "customer_batches", "product_catalog", "sales_reps"
+    )
+    wh = Warehouse.for_run(spark, "nightly_warehouse_load")
+    return load.nightly_load(wh, raw, extract, batches, products, reps)
+
+
+def incremental_fact_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The loaded fact extract with every export file merged in, run by run, upserting
+    by staged order id."""
+    fact, raw, customers, products = _read(
+        spark, source_dir, "fact_sales", "order_export_raw", "customer_extract", "product_catalog"
+    )
+    wh = Warehouse.for_run(spark, "incremental_fact_merge")
+    base = load.load_fact_extract(wh, fact)
+    store = OrderStore(wh, customers, products)
+    incremental.merge_export_files(store, raw, run_of=incremental.export_year())
+    return store.fact_over(base)

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from starmart.operators import facts, quality, staging
 from starmart.operators.calendar import ORDER_SPAN, facts_in_span
 from starmart.schemas import FACT_COLUMNS, FACT_REQUIRED, FACT_SALES, STG_ORDERS_CLEAN, WAREHOUSE_TABLES
-from starmart.sources.warehouse import Warehouse
+from starmart.plans.history import load_customer_history
+from starmart.sources.warehouse import Warehouse, publish
 from starmart.plans.sqlparts import FACT_DAYS, STAGED
 
 
@@ -287,3 +288,40 @@ SELECT product_key, product_name, category, subcategory, unit_list_price,
        category || ' - ' || subcategory AS product_label
 FROM product_catalog
 """
+
+
+def nightly_load(
+    wh: Warehouse,
+    raw: DataFrame,
+    extract: DataFrame,
+    batches: DataFrame,
+    products: DataFrame,
+    reps: DataFrame,
+) -> DataFrame:
+    """The whole load in one call: stage and publish staging quality, version the
+    customers, quarantine, build the fact as a candidate, check it, and publish it only
+    when the integrity gate passes. Customer regions on the fact come from the extract.
+    Every step is deterministic, so a rerun on the same input gives the same tables."""
+    staged = stage(wh, raw)
+    load_customer_history(wh, extract, batches)
+    accepted, _ = quarantine(wh, staged, extract, products)
+    candidate = write_fact(wh, facts.fact_lines(accepted), "fact_sales_candidate")
+    wh.replace(quality.fact_orphan_report(candidate, extract, products, reps), "fact_orphan_report")
+    gate = quality.load_gate(candidate, extract, products)
+    wh.replace(gate, "fact_load_gate")
+    quality.enforce_gate(wh.read("fact_load_gate"))
+    publish(wh, "fact_sales_candidate", "fact_sales")
+    return read_fact(wh, "fact_sales")
+
+
+INCREMENTAL_FACT_MERGE_SQL = f"""
+WITH {STAGED}
+SELECT * FROM fact_sales s
+WHERE s.order_id IS NOT NULL AND s.date_key IS NOT NULL AND s.customer_key IS NOT NULL
+  AND s.product_key IS NOT NULL AND s.sales_rep_key IS NOT NULL AND s.region_key IS NOT NULL
+  AND s.order_id NOT IN (SELECT order_id FROM built)
+UNION ALL
+SELECT * FROM built
+"""
+
+NIGHTLY_WAREHOUSE_LOAD_SQL = BUILD_FACT_SALES_SQL

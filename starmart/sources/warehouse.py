@@ -65,3 +65,16 @@ class Warehouse:
         if schema is not None:
             reader = reader.schema(schema)
         return reader.parquet(self.path(table))
+
+
+def publish(wh: Warehouse, candidate: str, table: str) -> None:
+    """Makes a fully written candidate table visible under its final name (a rename in
+    the file system, so readers never see a half-written table)."""
+    jvm = wh.spark.sparkContext._jvm
+    src = jvm.org.apache.hadoop.fs.Path(wh.path(candidate))
+    dst = jvm.org.apache.hadoop.fs.Path(wh.path(table))
+    fs = src.getFileSystem(wh.spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(dst):
+        raise FileExistsError(f"{wh.path(table)} is already published")
+    if not fs.rename(src, dst):
+        raise OSError(f"could not publish {wh.path(candidate)}")
