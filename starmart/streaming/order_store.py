@@ -104,7 +104,7 @@ class OrderStore:
         keep_old_month = (
             old.select("stage_key", F.col("line_month").alias("old_month")) if old is not None else None
         )
-        with_month = merged.join(F.broadcast(cand.select("stage_key", F.lit(True).alias("_cand"))), "stage_key", "left")
+        with_month = merged.join(cand.select("stage_key", F.lit(True).alias("_cand")), "stage_key", "left")
         with_month = with_month.join(line_month, "stage_key", "left")
         if keep_old_month is not None:
             with_month = with_month.join(keep_old_month, "stage_key", "left")
