@@ -404,7 +404,8 @@ def create_warehouse_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     }
     for table, name in sources.items():
         (df,) = _read(spark, source_dir, name)
-        df.writeTo(f"{database}.{table}").append()
+        target = spark.table(f"{database}.{table}")
+        df.select(*target.columns).write.insertInto(f"{database}.{table}")
     counts = [
         spark.table(f"{database}.{t}").agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(
             F.lit(t).alias("table_name"), "row_count"

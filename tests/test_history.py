@@ -133,3 +133,36 @@ def test_history_queries_agree_with_brute_force(spark, sf001):
                 moves[(b[6], a[4], b[4])] = moves.get((b[6], a[4], b[4]), 0) + 1
     got_moves = {(r.batch_date, r.from_segment, r.to_segment): r.customers for r in jobs.customer_segment_migration(spark, sf001).collect()}
     assert got_moves == moves
+
+
+def test_point_in_time_revenue_agrees_with_brute_force(spark, odd_dir):
+    from tests.oracle import duckdb_rows
+    from starmart.plans.sqlparts import FACT_DAYS
+
+    hist = brute_force_history(_batches_from_tables(spark, odd_dir))
+    versions = {}
+    for r in hist:
+        versions.setdefault(r[1], []).append(r)
+    _, rows = duckdb_rows(
+        odd_dir,
+        f"WITH {FACT_DAYS} SELECT customer_key, d, net_amount FROM fd WHERE d BETWEEN DATE '2023-01-01' AND DATE '2025-12-31'",
+    )
+    expected = {}
+    for customer, day, net in rows:
+        match = [v for v in versions.get(customer, []) if v[6] <= day < v[7]]
+        key = (day.year, match[0][4] if match else None, bool(match))
+        if net is not None:
+            expected[key] = expected.get(key, 0) + net
+        else:
+            expected.setdefault(key, None)
+    got = {(r.year, r.segment, r.matched): r.net_revenue for r in jobs.point_in_time_segment_revenue(spark, odd_dir).collect()}
+    assert got == expected
+
+
+def test_create_tables_and_fill_defaults(spark, sf001):
+    listing = {r.table_name: r for r in jobs.create_warehouse_tables(spark, sf001).collect()}
+    assert len(listing) == 9
+    assert listing["dim_region"].row_count == 48 and listing["fact_sales"].row_count == 0
+    filled = {(r.table_name, r.column_name): r.filled_count for r in jobs.fill_missing_attributes(spark, sf001).collect()}
+    extract = read_source(spark, sf001, "customer_extract")
+    assert filled[("customer_extract", "segment")] == extract.where("segment IS NULL").count()
