@@ -557,3 +557,14 @@ def incremental_fact_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     store = OrderStore(wh, customers, products)
     incremental.merge_export_files(store, raw, run_of=incremental.export_year())
     return store.fact_over(base)
+
+
+def export_lateness_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivered export rows per month by how late they arrived."""
+    (raw,) = _read(spark, source_dir, "order_export_raw")
+    return approx.export_lateness_profile(raw)
+
+
+def discount_band_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines, revenue and margin per category and discount band."""
+    return reports.discount_band_revenue(_model(spark, source_dir, "product"))

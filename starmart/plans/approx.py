@@ -147,3 +147,46 @@ SELECT source_file, max(exported_at) AS exported_at, CAST(COUNT(*) AS BIGINT) AS
          AS late_rows
 FROM p GROUP BY source_file
 """
+
+
+# Lateness bands by days between the order date and the UTC export day: (label, most days).
+LATENESS_BANDS = [("same day", 0), ("1-30 days", 30), ("31-90 days", 90)]
+
+
+def export_lateness_profile(raw: DataFrame) -> DataFrame:
+    """Delivered rows per export month by how late they arrived after their order date;
+    rows without a valid order date form their own band."""
+    export_day = F.date_from_unix_date(F.floor(F.col("exported_at").cast("long") / 86400).cast("int"))
+    lag = F.datediff(export_day, safe_iso_date("order_date"))
+    band = F.when(lag.isNull(), F.lit("no valid date"))
+    for label, most in LATENESS_BANDS:
+        band = band.when(lag <= most, F.lit(label))
+    band = band.otherwise(F.lit("over 90 days"))
+    return (
+        raw.groupBy(
+            F.year(export_day).cast("bigint").alias("export_year"),
+            F.month(export_day).cast("bigint").alias("export_month"),
+            band.alias("lateness"),
+        )
+        .agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
+        .orderBy("export_year", "export_month", "lateness")
+    )
+
+
+EXPORT_LATENESS_PROFILE_SQL = r"""
+WITH t AS (
+  SELECT CAST(timezone('UTC', exported_at) AS DATE) AS export_day,
+         trim(order_date, ' ' || chr(9) || chr(13) || chr(10)) AS td
+  FROM order_export_raw
+), p AS (
+  SELECT export_day,
+         date_diff('day', CASE WHEN regexp_full_match(td, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(td AS DATE) END,
+                   export_day) AS lag
+  FROM t
+)
+SELECT CAST(year(export_day) AS BIGINT) AS export_year, CAST(month(export_day) AS BIGINT) AS export_month,
+       CASE WHEN lag IS NULL THEN 'no valid date' WHEN lag <= 0 THEN 'same day' WHEN lag <= 30 THEN '1-30 days'
+            WHEN lag <= 90 THEN '31-90 days' ELSE 'over 90 days' END AS lateness,
+       CAST(COUNT(*) AS BIGINT) AS row_count
+FROM p GROUP BY 1, 2, 3
+"""

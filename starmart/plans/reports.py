@@ -8,6 +8,8 @@ keeps the rollup's row expansion small.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -410,3 +412,62 @@ SELECT CAST(3 - grouping(year) - grouping(quarter) - grouping(month_num) AS INTE
        CAST(COUNT(DISTINCT order_id) AS BIGINT) AS order_count
 FROM j GROUP BY ROLLUP (year, quarter, month_num)
 """
+
+
+# Discount bands by ratio of discount to gross, lower bound included: (label, low, high).
+DISCOUNT_BANDS = [("0-5%", "0", "0.05"), ("5-10%", "0.05", "0.10"), ("10-15%", "0.10", "0.15"), ("15-20%", "0.15", "0.20")]
+
+
+def _ratio_at_least(discount: Column, gross: Column, bound: str) -> Column:
+    """Exact discount ÷ gross ≥ bound on decimals, for either sign of gross."""
+    t = F.lit(Decimal(bound))
+    return F.when(gross > 0, discount >= gross * t).when(gross < 0, discount <= gross * t).otherwise(F.lit(False))
+
+
+def discount_band_revenue(model: StarModel) -> DataFrame:
+    """Lines, net revenue and margin per product category and discount band; the last
+    band includes exactly 20 %, and anything else (no gross, negative or above 20 %)
+    is 'other'."""
+    d, g = F.col("discount_amount"), F.col("gross_amount")
+    band = F.lit("other")
+    for label, low, high in reversed(DISCOUNT_BANDS):
+        upper_ok = ~_ratio_at_least(d, g, high)
+        if label == "15-20%":
+            upper_ok = upper_ok | (d * 5 == g)
+        band = F.when(_ratio_at_least(d, g, low) & upper_ok, F.lit(label)).otherwise(band)
+    lines = model.fact.withColumn("discount_band", band)
+    banded = lines.join(model.products.select("product_key", "category"), "product_key")
+    grouped = banded.groupBy("category", "discount_band").agg(
+        F.count(F.lit(1)).cast("bigint").alias("lines"),
+        F.sum("net_amount").alias("n"),
+        F.sum("cost_amount").alias("c"),
+    )
+    return grouped.select(
+        "category",
+        "discount_band",
+        "lines",
+        money("n").alias("net_revenue"),
+        money(blank_minus("n", "c")).alias("gross_margin"),
+    ).orderBy("category", "discount_band")
+
+
+DISCOUNT_BAND_REVENUE_SQL = """
+WITH b AS (
+  SELECT p.category, f.net_amount, f.cost_amount,
+    CASE
+      WHEN f.gross_amount > 0 AND f.discount_amount >= 0 AND f.discount_amount < f.gross_amount * 0.05 THEN '0-5%'
+      WHEN f.gross_amount < 0 AND f.discount_amount <= 0 AND f.discount_amount > f.gross_amount * 0.05 THEN '0-5%'
+      WHEN f.gross_amount > 0 AND f.discount_amount >= f.gross_amount * 0.05 AND f.discount_amount < f.gross_amount * 0.10 THEN '5-10%'
+      WHEN f.gross_amount < 0 AND f.discount_amount <= f.gross_amount * 0.05 AND f.discount_amount > f.gross_amount * 0.10 THEN '5-10%'
+      WHEN f.gross_amount > 0 AND f.discount_amount >= f.gross_amount * 0.10 AND f.discount_amount < f.gross_amount * 0.15 THEN '10-15%'
+      WHEN f.gross_amount < 0 AND f.discount_amount <= f.gross_amount * 0.10 AND f.discount_amount > f.gross_amount * 0.15 THEN '10-15%'
+      WHEN f.gross_amount > 0 AND f.discount_amount >= f.gross_amount * 0.15 AND f.discount_amount <= f.gross_amount * 0.20 THEN '15-20%'
+      WHEN f.gross_amount < 0 AND f.discount_amount <= f.gross_amount * 0.15 AND f.discount_amount >= f.gross_amount * 0.20 THEN '15-20%'
+      ELSE 'other' END AS discount_band
+  FROM fact_sales f JOIN product_catalog p ON f.product_key = p.product_key
+)
+SELECT category, discount_band, CAST(COUNT(*) AS BIGINT) AS lines, CAST(SUM(net_amount) AS DECIMAL(38,2)) AS net_revenue,
+       CAST(CASE WHEN SUM(net_amount) IS NULL AND SUM(cost_amount) IS NULL THEN NULL
+                 ELSE coalesce(SUM(net_amount), 0) - coalesce(SUM(cost_amount), 0) END AS DECIMAL(38,2)) AS gross_margin
+FROM b GROUP BY 1, 2
+"""

@@ -78,3 +78,12 @@ def test_forecast_matches_numpy_fit(spark, sf001):
             expected = (intercept + slope * (35 + m)) * factor
             row = got[(c, 2026, m)]
             assert math.isclose(float(row.forecast_net_revenue), expected, rel_tol=1e-6, abs_tol=0.02)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_added_reports_match_reference_sql(spark, request, folder):
+    from starmart.plans import reports
+
+    source = request.getfixturevalue(folder)
+    assert_matches(jobs.export_lateness_profile(spark, source), source, approx.EXPORT_LATENESS_PROFILE_SQL)
+    assert_matches(jobs.discount_band_revenue(spark, source), source, reports.DISCOUNT_BAND_REVENUE_SQL)
