@@ -126,10 +126,11 @@ def export_orders(fact: DataFrame, limit: int = 3000, span=ORDER_SPAN) -> DataFr
 
 
 def write_export_csv(df: DataFrame, path: str, headers: list[str] = staging.EXPORT_HEADERS) -> bool:
-    """Writes UTF-8 CSV with the export's own header names; writes nothing when empty."""
+    """Writes UTF-8 CSV with the export's own header names to a new folder; writes
+    nothing when empty. The rows are few (a fixed-size sample), so one file is written."""
     if df.isEmpty():
         return False
-    df.toDF(*headers).coalesce(1).write.mode("overwrite").option("header", True).option("encoding", "UTF-8").csv(path)
+    df.toDF(*headers).coalesce(1).write.option("header", True).option("encoding", "UTF-8").csv(path)
     return True
 
 

@@ -1,4 +1,4 @@
-"""Shared fragments of the DuckDB reference SQL that tests compare queries with."""
+"""Shared fragments of the DuckDB SQL of the expected result that tests compare queries with."""
 
 # Fact rows with the real day their date_key names, as column d (NULL when none).
 FACT_DAYS = """

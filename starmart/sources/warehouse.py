@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -33,6 +33,7 @@ class Warehouse:
 
     spark: SparkSession
     root: str
+    written: set = field(default_factory=set, compare=False, repr=False)
 
     @classmethod
     def for_run(cls, spark: SparkSession, job: str) -> "Warehouse":
@@ -50,11 +51,15 @@ class Warehouse:
         return fs.exists(hadoop_path)
 
     def replace(self, df: DataFrame, table: str, partition_by: list[str] | None = None) -> None:
-        """Full refresh of a table from a query."""
+        """Full refresh of a table from a query. Only a table this object wrote earlier
+        in the same run may be replaced; an existing table from elsewhere is refused."""
+        if table not in self.written and self.exists(table):
+            raise FileExistsError(f"{self.path(table)} was not written by this run; use a new namespace")
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(table))
+        self.written.add(table)
 
     def append(self, df: DataFrame, table: str) -> None:
         """Inserts query results into a table."""

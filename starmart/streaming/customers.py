@@ -8,6 +8,7 @@ applies a batch twice; rows of an already applied date are ignored.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -38,8 +39,8 @@ class CustomerHistoryStream:
         """Applies one complete batch and logs it; a logged date is skipped."""
         if not self._applied().where(F.col("batch_date") == F.lit(as_of)).isEmpty():
             return
-        path = self.wh.path(f"history/as_of={as_of.isoformat()}")
-        dimensions.scd2_apply(self.history(), batch, as_of).write.mode("overwrite").parquet(path)
+        path = self.wh.path(f"history/as_of={as_of.isoformat()}/run={uuid.uuid4().hex[:12]}")
+        dimensions.scd2_apply(self.history(), batch, as_of).write.parquet(path)
         self.wh.spark.createDataFrame([(as_of, path)], "batch_date date, history string").write.mode(
             "append"
         ).parquet(self.wh.path("applied_batches"))

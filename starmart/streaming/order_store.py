@@ -5,21 +5,25 @@ preference order. `min` is associative, commutative and idempotent, so merging f
 in any grouping, in any order, or twice gives the same winners; that is what makes a
 rerun after a failure safe.
 
-Layout (Parquet under one root):
+Tables (Parquet under one root), each partitioned by run and by its own key:
 
 * winners   - one row per trimmed order id, hash-bucketed by id, with the month of the
               fact line it currently produces;
-* lines     - fact lines produced by the winners, partitioned by month;
-* quality   - staging quality counts per bucket;
-* daily     - lines and net revenue per order day, partitioned by month;
+* lines     - fact lines produced by the winners, by month;
+* quality   - staging quality counts, by bucket;
+* daily     - lines and net revenue per order day, by month;
+* manifest  - the committed version (run) of every partition;
 * merged_files - log of merged export files.
 
-A merge rewrites only the buckets and months its rows touch, through dynamic partition
-overwrite from a staged copy (Spark cannot overwrite a path it reads).
+A merge writes new versions of only the buckets and months its rows touch, under a
+folder of its own, and commits them all at once by appending to the manifest. Readers
+take the latest committed version of each partition, so a run that stops half way is
+ignored, and nothing written earlier is overwritten or deleted.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 from dataclasses import dataclass
 
@@ -30,6 +34,8 @@ from starmart.operators import facts, staging
 from starmart.schemas import FACT_COLUMNS, FACT_SALES
 from starmart.sources.warehouse import Warehouse
 
+QUALITY_COUNTS = ["total_rows", "missing_order_id", "missing_customer_key", "invalid_net_amount"]
+
 
 @dataclass
 class OrderStore:
@@ -43,32 +49,57 @@ class OrderStore:
     def spark(self) -> SparkSession:
         return self.wh.spark
 
-    # Paths and helpers -------------------------------------------------------------
-
-    def _write_partitions(self, df: DataFrame, table: str, partition: str) -> None:
-        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(
-            self.wh.path(table)
-        )
-
-    def _read_partitions(self, table: str, partition: str, values: list) -> DataFrame | None:
-        if not self.wh.exists(table) or not values:
+    # Versioned partitions ---------------------------------------------------------
+
+    def _write_version(self, df: DataFrame, table: str, partition: str, run: str, values: list) -> list:
+        """Writes `df` as the new version of the `values` partitions of `table`."""
+        df.write.partitionBy(partition).parquet(self.wh.path(f"{table}/run={run}"))
+        return [(table, int(v), run) for v in values]
+
+    def _commit(self, entries: list) -> None:
+        seq = time.time_ns()
+        rows = [(table, part, run, seq) for table, part, run in entries]
+        self.spark.createDataFrame(rows, "table string, part bigint, run string, seq bigint").write.mode(
+            "append"
+        ).parquet(self.wh.path("manifest"))
+
+    def _live(self, table: str) -> list[tuple[str, int]]:
+        """(run, partition) of the latest committed version of each partition of `table`."""
+        if not self.wh.exists("manifest"):
+            return []
+        manifest = self.wh.read("manifest").where(F.col("table") == table)
+        latest = manifest.groupBy("part").agg(F.max(F.struct("seq", "run")).getField("run").alias("run"))
+        return [(r["run"], r["part"]) for r in latest.collect()]
+
+    def _read(self, table: str, partition: str, values: list | None = None) -> DataFrame | None:
+        """The live versions of `table`: every partition, or only `values`."""
+        pairs = self._live(table)
+        if values is not None:
+            wanted_values = {int(v) for v in values}
+            pairs = [(run, part) for run, part in pairs if part in wanted_values]
+        if not pairs:
             return None
-        return self.wh.read(table).where(F.col(partition).isin(values))
+        df = self.spark.read.parquet(self.wh.path(table))
+        keep = F.lit(False)
+        for run, part in pairs:
+            keep = keep | ((F.col("run") == run) & (F.col(partition) == part))
+        return df.where(keep).drop("run").withColumn(partition, F.col(partition).cast("bigint"))
 
     def _remove(self, folder: str) -> None:
+        """Deletes a scratch folder this store made during the current merge."""
         jvm = self.spark.sparkContext._jvm
         path = jvm.org.apache.hadoop.fs.Path(folder)
         path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
     def _bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64("stage_key"), F.lit(self.buckets)).cast("int")
+        return F.pmod(F.xxhash64("stage_key"), F.lit(self.buckets)).cast("bigint")
 
     # The merge --------------------------------------------------------------------
 
     def merge(self, raw: DataFrame) -> None:
         """Merges raw export rows into the store."""
-        run = f"_run-{uuid.uuid4().hex[:12]}"
-        scratch = self.wh.path(run)
+        run = f"r{time.strftime('%Y%m%d%H%M%S')}-{uuid.uuid4().hex[:8]}"
+        scratch = self.wh.path(f"_scratch/{run}")
         typed = staging.typed_orders(raw)
         candidates = typed.groupBy("stage_key").agg(F.min(staging.preference(typed)).alias("w"))
         candidates.withColumn("bucket", self._bucket()).write.parquet(f"{scratch}/candidates")
@@ -77,37 +108,31 @@ class OrderStore:
         if not touched:
             self._remove(scratch)
             return
+        cand_keys = cand.select("stage_key")
 
-        old = self._read_partitions("winners", "bucket", touched)
+        old = self._read("winners", "bucket", touched)
         pool = cand.withColumn("line_month", F.lit(None).cast("bigint"))
         if old is not None:
             pool = old.select("stage_key", "w", "bucket", "line_month").unionByName(pool)
         merged = pool.groupBy("stage_key", "bucket").agg(F.min("w").alias("w"))
-        old_months = (
-            old.join(cand.select("stage_key"), "stage_key", "left_semi").select(F.col("line_month").alias("m"))
-            if old is not None
-            else None
-        )
 
         # New fact lines for every candidate key, from its current winner.
-        winners_of_cand = merged.join(cand.select("stage_key"), "stage_key", "left_semi")
+        winners_of_cand = merged.join(cand_keys, "stage_key", "left_semi")
         staged = winners_of_cand.select("stage_key", *[F.col(f"w.{c}").alias(c) for c in staging.STAGED_COLUMNS])
-        resolved = facts.resolve_orders(staged, self.customers, self.products)
-        accepted, _ = facts.split_resolved(resolved, [])
+        accepted, _ = facts.split_resolved(facts.resolve_orders(staged, self.customers, self.products), [])
         new_lines = facts.fact_lines(accepted, self.cost_ratio, extra=["stage_key"]).withColumn(
             "month_key", F.floor(F.col("date_key") / 100).cast("bigint")
         )
         new_lines.write.parquet(f"{scratch}/new_lines")
         new_lines = self.spark.read.parquet(f"{scratch}/new_lines")
 
-        line_month = new_lines.select("stage_key", F.col("month_key").alias("new_month"))
-        keep_old_month = (
-            old.select("stage_key", F.col("line_month").alias("old_month")) if old is not None else None
+        # Winners keep the month of the line they produce: candidates take the new one.
+        with_month = (
+            merged.join(cand_keys.withColumn("_cand", F.lit(True)), "stage_key", "left")
+            .join(new_lines.select("stage_key", F.col("month_key").alias("new_month")), "stage_key", "left")
         )
-        with_month = merged.join(cand.select("stage_key", F.lit(True).alias("_cand")), "stage_key", "left")
-        with_month = with_month.join(line_month, "stage_key", "left")
-        if keep_old_month is not None:
-            with_month = with_month.join(keep_old_month, "stage_key", "left")
+        if old is not None:
+            with_month = with_month.join(old.select("stage_key", F.col("line_month").alias("old_month")), "stage_key", "left")
         else:
             with_month = with_month.withColumn("old_month", F.lit(None).cast("bigint"))
         winners = with_month.select(
@@ -116,24 +141,30 @@ class OrderStore:
             F.when(F.col("_cand").isNotNull(), F.col("new_month")).otherwise(F.col("old_month")).alias("line_month"),
             "bucket",
         )
-        winners.write.parquet(f"{scratch}/winners")
-        winners = self.spark.read.parquet(f"{scratch}/winners")
-
         months_df = new_lines.select(F.col("month_key").alias("m"))
-        if old_months is not None:
-            months_df = months_df.unionByName(old_months)
+        if old is not None:
+            months_df = months_df.unionByName(
+                old.join(cand_keys, "stage_key", "left_semi").select(F.col("line_month").alias("m"))
+            )
         months = [r["m"] for r in months_df.where(F.col("m").isNotNull()).distinct().collect()]
 
-        # Rewrite the touched months of lines and daily totals. A month left without
-        # lines is overwritten with one placeholder row (live = false), so no partition
-        # written by an earlier run has to be deleted.
+        entries = self._write_version(winners, "winners", "bucket", run, touched)
+        quality = self.spark.read.parquet(self.wh.path(f"winners/run={run}")).groupBy("bucket").agg(
+            F.count(F.lit(1)).alias("total_rows"),
+            F.count_if(F.col("w.order_id").isNull()).alias("missing_order_id"),
+            F.count_if(F.col("w.customer_key").isNull()).alias("missing_customer_key"),
+            F.count_if(F.col("w.net_amount").isNull() | (F.col("w.net_amount") < 0)).alias("invalid_net_amount"),
+        )
+        entries += self._write_version(quality, "quality", "bucket", run, touched)
+
+        # New versions of the touched months of lines and daily totals. A month left
+        # without lines gets one placeholder row (live = false).
         if months:
             touched_months = self.spark.createDataFrame([(int(m),) for m in months], "month_key bigint")
-            current = self._read_partitions("lines", "month_key", months)
             lines = new_lines.withColumn("live", F.lit(True))
+            current = self._read("lines", "month_key", months)
             if current is not None:
-                kept = current.where("live").join(cand.select("stage_key"), "stage_key", "left_anti")
-                lines = kept.unionByName(lines)
+                lines = current.where("live").join(cand_keys, "stage_key", "left_anti").unionByName(lines)
             lines.write.parquet(f"{scratch}/lines")
             lines = self.spark.read.parquet(f"{scratch}/lines")
             empty = touched_months.join(lines.select("month_key").distinct(), "month_key", "left_anti")
@@ -155,26 +186,19 @@ class OrderStore:
                 "month_key",
                 F.lit(False).alias("live"),
             )
-            self._write_partitions(lines.unionByName(placeholders), "lines", "month_key")
-            self._write_partitions(daily.unionByName(daily_placeholders), "daily", "month_key")
-
-        quality = winners.groupBy("bucket").agg(
-            F.count(F.lit(1)).alias("total_rows"),
-            F.count_if(F.col("w.order_id").isNull()).alias("missing_order_id"),
-            F.count_if(F.col("w.customer_key").isNull()).alias("missing_customer_key"),
-            F.count_if(F.col("w.net_amount").isNull() | (F.col("w.net_amount") < 0)).alias("invalid_net_amount"),
-        )
-        self._write_partitions(winners, "winners", "bucket")
-        self._write_partitions(quality, "quality", "bucket")
+            entries += self._write_version(lines.unionByName(placeholders), "lines", "month_key", run, months)
+            entries += self._write_version(daily.unionByName(daily_placeholders), "daily", "month_key", run, months)
+        self._commit(entries)
         self._remove(scratch)
 
     # Results ----------------------------------------------------------------------
 
     def lines(self) -> DataFrame:
         """Fact lines produced from the merged export, in fact column order."""
-        if not self.wh.exists("lines"):
+        current = self._read("lines", "month_key")
+        if current is None:
             return self.spark.createDataFrame([], FACT_SALES)
-        return self.wh.read("lines").where("live").select(*[F.col(f.name).cast(f.dataType) for f in FACT_SALES.fields])
+        return current.where("live").select(*[F.col(f.name).cast(f.dataType) for f in FACT_SALES.fields])
 
     def fact_over(self, base: DataFrame) -> DataFrame:
         """`base` fact rows whose order id the export does not produce, plus the export's
@@ -184,18 +208,18 @@ class OrderStore:
         return kept.unionByName(produced)
 
     def daily_revenue(self) -> DataFrame:
-        if not self.wh.exists("daily"):
+        current = self._read("daily", "month_key")
+        if current is None:
             return self.spark.createDataFrame([], "order_date date, lines bigint, net_revenue decimal(38,2)")
-        return self.wh.read("daily").where("live").select(
+        return current.where("live").select(
             "order_date", F.col("lines").cast("bigint"), F.col("net_revenue").cast("decimal(38,2)")
         )
 
     def quality(self) -> DataFrame:
-        counts = ["total_rows", "missing_order_id", "missing_customer_key", "invalid_net_amount"]
-        if not self.wh.exists("quality"):
-            return self.spark.createDataFrame([(0, 0, 0, 0)], ", ".join(f"{c} bigint" for c in counts))
-        q = self.wh.read("quality")
-        return q.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in counts])
+        current = self._read("quality", "bucket")
+        if current is None:
+            return self.spark.createDataFrame([(0, 0, 0, 0)], ", ".join(f"{c} bigint" for c in QUALITY_COUNTS))
+        return current.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in QUALITY_COUNTS])
 
     # File log ---------------------------------------------------------------------
 

@@ -1,4 +1,4 @@
-"""Compares a Spark result with DuckDB reference SQL over the same Parquet tables."""
+"""Compares a Spark result with DuckDB SQL of the expected result over the same Parquet tables."""
 
 from __future__ import annotations
 

@@ -9,7 +9,7 @@ from starmart.plans import access as access_plans
 from starmart.plans.measures import keeping_only
 from starmart.plans.model import StarModel, slice_measures
 
-from tests.oracle import assert_matches
+from tests.sql_check import assert_matches
 
 CASES = [
     (jobs.restrict_to_region, access_plans.RESTRICT_TO_REGION_SQL),
@@ -21,7 +21,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
-def test_matches_reference_sql(spark, request, folder, job, sql):
+def test_matches_expected_sql(spark, request, folder, job, sql):
     source = request.getfixturevalue(folder)
     assert_matches(job(spark, source), source, sql)
 

@@ -3,7 +3,7 @@ import pytest
 from starmart import jobs
 from starmart.plans import analysis
 
-from tests.oracle import assert_matches
+from tests.sql_check import assert_matches
 
 CASES = [
     (jobs.revenue_margin_by_region, analysis.REVENUE_MARGIN_BY_REGION_SQL),
@@ -16,6 +16,6 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
-def test_matches_reference_sql(spark, request, folder, job, sql):
+def test_matches_expected_sql(spark, request, folder, job, sql):
     source = request.getfixturevalue(folder)
     assert_matches(job(spark, source), source, sql)

@@ -7,12 +7,12 @@ import pytest
 from starmart import jobs
 from starmart.plans import approx, measures
 
-from tests.oracle import assert_matches, duckdb_rows
+from tests.sql_check import assert_matches, duckdb_rows
 from starmart.plans.sqlparts import FACT_DAYS
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
-def test_reconcile_and_audit_match_reference_sql(spark, request, folder):
+def test_reconcile_and_audit_match_expected_sql(spark, request, folder):
     source = request.getfixturevalue(folder)
     assert_matches(jobs.reconcile_region_revenue(spark, source), source, measures.RECONCILE_REGION_REVENUE_SQL)
     assert_matches(jobs.export_file_audit(spark, source), source, approx.EXPORT_FILE_AUDIT_SQL)
@@ -81,7 +81,7 @@ def test_forecast_matches_numpy_fit(spark, sf001):
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
-def test_added_reports_match_reference_sql(spark, request, folder):
+def test_added_reports_match_expected_sql(spark, request, folder):
     from starmart.plans import reports
 
     source = request.getfixturevalue(folder)

@@ -136,7 +136,7 @@ def test_history_queries_agree_with_brute_force(spark, sf001):
 
 
 def test_point_in_time_revenue_agrees_with_brute_force(spark, odd_dir):
-    from tests.oracle import duckdb_rows
+    from tests.sql_check import duckdb_rows
     from starmart.plans.sqlparts import FACT_DAYS
 
     hist = brute_force_history(_batches_from_tables(spark, odd_dir))

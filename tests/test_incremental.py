@@ -7,11 +7,11 @@ from starmart.sources.warehouse import Warehouse
 from starmart.streaming import incremental
 from starmart.streaming.order_store import OrderStore
 
-from tests.oracle import assert_matches
+from tests.sql_check import assert_matches
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
-def test_incremental_merge_matches_reference_sql(spark, request, folder):
+def test_incremental_merge_matches_expected_sql(spark, request, folder):
     source = request.getfixturevalue(folder)
     assert_matches(jobs.incremental_fact_merge(spark, source), source, load.INCREMENTAL_FACT_MERGE_SQL)
 
