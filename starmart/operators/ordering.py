@@ -11,8 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.sources.warehouse import ensure_checkpointing
+
 
 def _sorted_with_partition(df: DataFrame, order: list[Column]) -> DataFrame:
+    ensure_checkpointing(df.sparkSession)
     ordered = df.orderBy(*order).withColumn("_part", F.spark_partition_id())
     return ordered.checkpoint()
 

@@ -17,14 +17,27 @@ from pyspark.sql.types import StructType
 
 
 def workspace_root(spark: SparkSession) -> str:
-    """The shared folder named by `spark.checkpoint.dir` (or set on the context)."""
+    """The shared folder named by `spark.checkpoint.dir` (or set on the context).
+
+    When neither is set, a folder under the session's warehouse directory is used and
+    registered as the checkpoint directory, so `checkpoint()` works too.
+    """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(configured)
         return configured
     active = spark.sparkContext.getCheckpointDir()
     if active:
         return active
-    raise ValueError("set spark.checkpoint.dir to a shared folder for warehouse output")
+    root = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_starmart_work")
+    spark.sparkContext.setCheckpointDir(os.path.join(root, "checkpoints"))
+    return root
+
+
+def ensure_checkpointing(spark: SparkSession) -> None:
+    """Makes sure `DataFrame.checkpoint()` has a shared folder to write to."""
+    workspace_root(spark)
 
 
 @dataclass(frozen=True)

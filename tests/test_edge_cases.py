@@ -192,3 +192,14 @@ def test_product_dim_and_pricing(spark):
 def test_headers_normalize(spark):
     df = spark.createDataFrame([("1",) * 8], ", ".join(f"`{h}` string" for h in staging.EXPORT_HEADERS))
     assert staging.normalize_headers(df).columns == staging.STAGED_COLUMNS
+
+
+def test_session_settings_apply():
+    from pyspark.sql import SparkSession
+
+    from starmart.session import CLUSTER_SETTINGS, configure
+
+    builder = configure(SparkSession.builder, {"spark.sql.shuffle.partitions": "8"})
+    options = builder._options
+    assert options["spark.sql.shuffle.partitions"] == "8"
+    assert options["spark.sql.session.timeZone"] == CLUSTER_SETTINGS["spark.sql.session.timeZone"]
