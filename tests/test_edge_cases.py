@@ -199,7 +199,7 @@ def test_session_settings_apply():
 
     from starmart.session import CLUSTER_SETTINGS, configure
 
-    builder = configure(SparkSession.builder, {"spark.sql.shuffle.partitions": "8"})
+    builder = configure(SparkSession.Builder(), {"spark.sql.shuffle.partitions": "8"})
     options = builder._options
     assert options["spark.sql.shuffle.partitions"] == "8"
     assert options["spark.sql.session.timeZone"] == CLUSTER_SETTINGS["spark.sql.session.timeZone"]
