@@ -177,3 +177,43 @@ def segment_migration(history: DataFrame) -> DataFrame:
     return moves.groupBy("batch_date", "from_segment", "to_segment").agg(
         F.count_distinct(KEY).cast("bigint").alias("customers")
     )
+
+
+def scd2_close_changed(history: DataFrame, batch: DataFrame, as_of: dt.date, null_safe: bool = False) -> DataFrame:
+    """The history with current versions whose tracked attributes changed in `batch`
+    closed on `as_of`; nothing is opened."""
+    current = history.where(F.col("is_current")).select(
+        KEY, F.col("segment").alias("_cur_seg"), F.col("region_key").alias("_cur_reg")
+    )
+    changed = (
+        batch.select(KEY, "segment", "region_key")
+        .join(current, KEY)
+        .where(_changed(F.col("_cur_seg"), F.col("_cur_reg"), F.col("segment"), F.col("region_key"), null_safe))
+        .select(KEY, F.lit(True).alias("_changed"))
+        .distinct()
+    )
+    closing = F.col("is_current") & F.col("_changed").isNotNull()
+    return history.join(changed, KEY, "left").select(
+        *[
+            F.when(closing, F.lit(as_of)).otherwise(F.col("valid_to")).alias("valid_to") if c == "valid_to"
+            else F.when(closing, F.lit(False)).otherwise(F.col("is_current")).alias("is_current") if c == "is_current"
+            else F.col(c)
+            for c in HISTORY_COLUMNS
+        ]
+    )
+
+
+def scd2_new_versions(history: DataFrame, batch: DataFrame, as_of: dt.date) -> DataFrame:
+    """New current versions for every batch key without a current version, numbered from
+    the history's largest surrogate key in customer-key order."""
+    current = history.where(F.col("is_current")).select(KEY)
+    openers = batch.select(KEY, *ATTRIBUTES).join(current, KEY, "left_anti")
+    base = history.select(F.coalesce(F.max("customer_sk"), F.lit(0)).cast("bigint")).scalar()
+    return number_rows(openers, [KEY], start=base, name="customer_sk").select(
+        "customer_sk",
+        KEY,
+        *ATTRIBUTES,
+        F.lit(as_of).alias("valid_from"),
+        F.lit(OPEN_END).alias("valid_to"),
+        F.lit(True).alias("is_current"),
+    )

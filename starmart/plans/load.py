@@ -15,6 +15,7 @@ from starmart.operators import facts, quality, staging
 from starmart.operators.calendar import ORDER_SPAN, facts_in_span
 from starmart.schemas import FACT_COLUMNS, FACT_REQUIRED, FACT_SALES, STG_ORDERS_CLEAN, WAREHOUSE_TABLES
 from starmart.plans.history import load_customer_history
+from starmart.sources.files import export_csv
 from starmart.sources.warehouse import Warehouse, publish
 from starmart.plans.sqlparts import FACT_DAYS, STAGED
 
@@ -126,12 +127,19 @@ def export_orders(fact: DataFrame, limit: int = 3000, span=ORDER_SPAN) -> DataFr
 
 
 def write_export_csv(df: DataFrame, path: str, headers: list[str] = staging.EXPORT_HEADERS) -> bool:
-    """Writes UTF-8 CSV with the export's own header names to a new folder; writes
-    nothing when empty. The rows are few (a fixed-size sample), so one file is written."""
-    if df.isEmpty():
-        return False
-    df.toDF(*headers).coalesce(1).write.option("header", True).option("encoding", "UTF-8").csv(path)
-    return True
+    """Writes the flat export as UTF-8 CSV with the ERP's own header names; nothing when
+    empty. The export is a fixed-size sample, so it is written as one file."""
+    return export_csv(df.coalesce(1), path, headers)
+
+
+def write_partitioned(df: DataFrame, path: str, partition: list[str], cluster: list[str]) -> None:
+    """Writes `df` partitioned by `partition` and sorted by `cluster` within each file.
+
+    Rows are range-partitioned on partition + cluster columns first, so one busy
+    partition value is spread over many tasks, and each file holds a narrow key range.
+    """
+    keys = [*partition, *cluster]
+    df.repartitionByRange(*keys).sortWithinPartitions(*keys).write.partitionBy(*partition).parquet(path)
 
 
 def create_tables(spark: SparkSession, database: str, location: str, replace: bool = False) -> DataFrame:

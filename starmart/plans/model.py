@@ -240,3 +240,55 @@ def slice_measures(
             expr = _derived(m)[1]
             out.append((expr.cast("decimal(38,2)") if m == "gross_margin" else expr).alias(m))
     return grouped.select(*by, *out)
+
+
+def star_join(model: StarModel, columns: list[str]) -> DataFrame:
+    """Fact rows joined to just the dimensions that own `columns` (calendar columns are
+    computed from the date key; lines without a real day drop out when one is asked)."""
+    owners = {c: owner(c) for c in columns}
+    rows = model.fact
+    calendar_cols = [c for c in columns if owners[c] == "calendar"]
+    if calendar_cols:
+        rows = rows.withColumn("_day", date_from_key(F.col("date_key"))).where(F.col("_day").isNotNull())
+        for c in calendar_cols:
+            rows = rows.withColumn(c, CALENDAR[c](F.col("_day")))
+        rows = rows.drop("_day")
+    for d in sorted({o for o in owners.values() if o in DIMENSIONS}):
+        fact_key, dim_key, cols = DIMENSIONS[d]
+        wanted = [c for c in cols if c in columns]
+        dim = model.dimension(d).select(F.col(dim_key).alias(fact_key), *[F.col(cols[c]).alias(c) for c in wanted])
+        rows = rows.join(dim, fact_key)
+    return rows
+
+
+def drill_down(
+    model: StarModel, levels: list[str], measures: list[str], span: tuple[dt.date, dt.date] | None = None
+) -> DataFrame:
+    """Measures at every level of a hierarchy (`levels`, top first) with subtotals and a
+    grand total; `level` counts the grouped levels. Every level is recomputed from the
+    lines, so distinct counts and ratios are exact at each level."""
+    rows = star_join(model, levels)
+    if span is not None:
+        lo = span[0].year * 10000 + span[0].month * 100 + span[0].day
+        hi = span[1].year * 10000 + span[1].month * 100 + span[1].day
+        rows = rows.where(F.col("date_key").between(lo, hi) & date_from_key(F.col("date_key")).isNotNull())
+    base = set()
+    for m in measures:
+        base.update([m] if m in BASE_MEASURES or m in ("order_count", "line_count") else _derived(m)[0])
+    aggs = [F.sum(BASE_MEASURES[m]).alias(m) for m in sorted(base) if m in BASE_MEASURES]
+    if "order_count" in base:
+        aggs.append(F.count_distinct("order_id").cast("bigint").alias("order_count"))
+    if "line_count" in base:
+        aggs.append(F.count(F.lit(1)).cast("bigint").alias("line_count"))
+    level = (F.lit(len(levels)) - sum(F.grouping(c).cast("int") for c in levels)).cast("int")
+    rolled = rows.rollup(*levels).agg(level.alias("level"), *aggs)
+    out = []
+    for m in measures:
+        if m in BASE_MEASURES:
+            out.append(F.col(m).cast("decimal(38,2)").alias(m))
+        elif m in ("order_count", "line_count"):
+            out.append(F.col(m))
+        else:
+            expr = _derived(m)[1]
+            out.append((expr.cast("decimal(38,2)") if m == "gross_margin" else expr).alias(m))
+    return rolled.select("level", *levels, *out)

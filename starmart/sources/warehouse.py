@@ -96,3 +96,10 @@ def publish(wh: Warehouse, candidate: str, table: str) -> None:
         raise FileExistsError(f"{wh.path(table)} is already published")
     if not fs.rename(src, dst):
         raise OSError(f"could not publish {wh.path(candidate)}")
+
+
+def snapshot_batch(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Freezes a batch so later steps see the same rows: a reliable checkpoint into the
+    shared checkpoint folder, which survives the loss of an executor."""
+    ensure_checkpointing(df.sparkSession)
+    return df.select(*cols).checkpoint()
