@@ -203,3 +203,34 @@ def test_session_settings_apply():
     options = builder._options
     assert options["spark.sql.shuffle.partitions"] == "8"
     assert options["spark.sql.session.timeZone"] == CLUSTER_SETTINGS["spark.sql.session.timeZone"]
+
+
+def test_period_measures_agree_with_month_measures(spark, sf001):
+    from starmart.plans.model import StarModel
+    from starmart.sources.tables import read_source
+
+    fact = read_source(spark, sf001, "fact_sales")
+    model = StarModel(fact, regions=read_source(spark, sf001, "geo_regions"))
+    monthly = {(r.period_start.year, r.period_start.month): r for r in time_measures.period_measures(model, "month").collect()}
+    assert len(monthly) == 36
+    py = {(r.year, r.month_num): r.net_revenue_py for r in time_measures.net_revenue_prior_year(fact).collect()}
+    ytd = {(r.year, r.month_num): r.net_revenue_ytd for r in time_measures.net_revenue_ytd(fact).collect()}
+    for k, row in monthly.items():
+        assert row.net_revenue_py == py[k] and row.net_revenue_ytd == ytd[k]
+    by_continent = time_measures.period_measures(model, "month", ["continent"])
+    expected = {(r.continent, r.year, r.month_num): r.status for r in time_measures.kpi_status_by_continent_month(fact, model.regions).collect()}
+    got = {(r.continent, r.period_start.year, r.period_start.month): r.status for r in by_continent.collect()}
+    assert got == {k: v for k, v in expected.items() if k[0] in {c for c, _, _ in got}}
+    quarters = time_measures.period_measures(model, "quarter").collect()
+    assert len(quarters) == 12 and "net_revenue_mtd" not in quarters[0].asDict()
+
+
+def test_day_grain_maps_leap_day(spark):
+    fact = spark.createDataFrame(
+        [_sale(dt.date(2023, 2, 28), "10", order=1), _sale(dt.date(2024, 2, 29), "30", order=2)], FACT
+    )
+    model = StarModel(fact)
+    days = {r.period_start: r for r in time_measures.period_measures(model, "day", span=(dt.date(2023, 1, 1), dt.date(2024, 12, 31))).collect()}
+    assert len(days) == 731
+    assert days[dt.date(2024, 2, 29)].net_revenue_py == Decimal("10.00")
+    assert days[dt.date(2024, 2, 29)].net_revenue_mtd == Decimal("30.00")
