@@ -92,3 +92,14 @@ def facts_in_span(fact: DataFrame, start: dt.date, end: dt.date, date_col: str =
         .withColumn(date_col, day)
         .where(F.col(date_col).isNotNull())
     )
+
+
+def calendar_for(fact: DataFrame, fiscal_start: int = 4) -> DataFrame:
+    """The calendar dimension covering whole years from the first to the last real day
+    of the fact's date keys (two values reach the driver: the range ends)."""
+    days = fact.select(date_from_key(F.col("date_key")).alias("d")).agg(F.min("d"), F.max("d")).first()
+    if days[0] is None:
+        return build_calendar(fact.sparkSession, ORDER_SPAN[0], ORDER_SPAN[0], fiscal_start).limit(0)
+    start = dt.date(days[0].year, 1, 1)
+    end = dt.date(days[1].year, 12, 31)
+    return build_calendar(fact.sparkSession, start, end, fiscal_start)

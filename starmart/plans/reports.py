@@ -471,3 +471,23 @@ SELECT category, discount_band, CAST(COUNT(*) AS BIGINT) AS lines, CAST(SUM(net_
                  ELSE coalesce(SUM(net_amount), 0) - coalesce(SUM(cost_amount), 0) END AS DECIMAL(38,2)) AS gross_margin
 FROM b GROUP BY 1, 2
 """
+
+
+def revenue_by_region_role(model: StarModel, role: str = "customer") -> DataFrame:
+    """Net revenue per region reached either through the fact's own (customer) region
+    or through the selling rep's home region, with the region's names. The fact is
+    aggregated to the rep key before the rep dimension joins."""
+    if role == "customer":
+        per_region = model.fact.groupBy("region_key").agg(F.sum("net_amount").alias("net"))
+    elif role == "rep":
+        per_rep = model.fact.groupBy("sales_rep_key").agg(F.sum("net_amount").alias("net"))
+        per_region = (
+            per_rep.join(model.reps.select("sales_rep_key", "region_key"), "sales_rep_key")
+            .groupBy("region_key")
+            .agg(F.sum("net").alias("net"))
+        )
+    else:
+        raise ValueError(f"role must be 'customer' or 'rep', not {role!r}")
+    return per_region.join(model.regions, "region_key").select(
+        "region_key", "continent", "country", "state_or_province", money("net").alias("net_revenue")
+    )

@@ -234,3 +234,30 @@ def test_day_grain_maps_leap_day(spark):
     assert len(days) == 731
     assert days[dt.date(2024, 2, 29)].net_revenue_py == Decimal("10.00")
     assert days[dt.date(2024, 2, 29)].net_revenue_mtd == Decimal("30.00")
+
+
+def test_calendar_attributes(spark):
+    from starmart.operators.calendar import build_calendar
+
+    cal = {r.full_date: r for r in build_calendar(spark, dt.date(2023, 1, 1), dt.date(2025, 12, 31)).collect()}
+    assert len(cal) == 1096
+    first = cal[dt.date(2023, 1, 1)]
+    assert (first.date_key, first.day_of_week, first.day_num_in_week, first.week_of_year) == (20230101, "Sunday", 7, 52)
+    assert (first.month_name, first.quarter, first.fiscal_year, first.is_weekend) == ("January", "Q1", "FY2022", True)
+    april = cal[dt.date(2024, 4, 1)]
+    assert (april.fiscal_year, april.day_num_in_week, april.is_weekend, april.quarter) == ("FY2024", 1, False, "Q2")
+    assert cal[dt.date(2024, 2, 29)].day_num_in_month == 29
+
+
+def test_calendar_from_fact_and_region_roles(spark, sf001):
+    from starmart.operators.calendar import calendar_for
+    from starmart.sources.tables import read_source
+
+    fact = read_source(spark, sf001, "fact_sales")
+    assert calendar_for(fact).count() == 1096
+    model = StarModel(fact, reps=read_source(spark, sf001, "sales_reps"), regions=read_source(spark, sf001, "geo_regions"))
+    by_customer = {r.region_key: r.net_revenue for r in reports.revenue_by_region_role(model, "customer").collect()}
+    both = {r.region_key: r for r in reports.revenue_by_rep_vs_customer_region(model).collect()}
+    assert all(both[k].by_customer_region == v for k, v in by_customer.items())
+    by_rep = {r.region_key: r.net_revenue for r in reports.revenue_by_region_role(model, "rep").collect()}
+    assert all(both[k].by_rep_region == v for k, v in by_rep.items())
