@@ -79,11 +79,12 @@ class OrderStore:
             pairs = [(run, part) for run, part in pairs if part in wanted_values]
         if not pairs:
             return None
-        df = self.spark.read.parquet(self.wh.path(table))
-        keep = F.lit(False)
-        for run, part in pairs:
-            keep = keep | ((F.col("run") == run) & (F.col(partition) == part))
-        return df.where(keep).drop("run").withColumn(partition, F.col(partition).cast("bigint"))
+        # Only the live partition folders are listed and read, however many older
+        # versions the table holds.
+        base = self.wh.path(table)
+        paths = [f"{base}/run={run}/{partition}={part}" for run, part in pairs]
+        df = self.spark.read.option("basePath", base).parquet(*paths)
+        return df.drop("run").withColumn(partition, F.col(partition).cast("bigint"))
 
     def _remove(self, folder: str) -> None:
         """Deletes a scratch folder this store made during the current merge."""
