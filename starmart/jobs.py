@@ -24,8 +24,12 @@ from starmart.streaming.order_store import OrderStore
 from starmart.sources.warehouse import Warehouse
 
 
+# Extracts whose rows are parsed from text before any aggregation.
+TEXT_EXTRACTS = {"order_export_raw"}
+
+
 def _read(spark: SparkSession, source_dir: str, *names: str) -> list[DataFrame]:
-    return [read_source(spark, source_dir, name) for name in names]
+    return [read_source(spark, source_dir, name, spread=name in TEXT_EXTRACTS) for name in names]
 
 
 # Business queries ---------------------------------------------------------------------
@@ -512,7 +516,7 @@ def reconcile_region_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def export_file_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per export file: rows, distinct ids, verbatim repeats and late rows."""
-    (raw,) = _read(spark, source_dir, "order_export_raw")
+    raw = read_source(spark, source_dir, "order_export_raw")
     return approx.export_file_audit(raw)
 
 
