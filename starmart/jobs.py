@@ -572,3 +572,8 @@ def export_lateness_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 def discount_band_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines, revenue and margin per category and discount band."""
     return reports.discount_band_revenue(_model(spark, source_dir, "product"))
+
+
+def customer_rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recency, frequency and monetary scores per customer for account targeting."""
+    return reports.customer_rfm_scores(_model(spark, source_dir, "customer"))

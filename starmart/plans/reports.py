@@ -491,3 +491,65 @@ def revenue_by_region_role(model: StarModel, role: str = "customer") -> DataFram
     return per_region.join(model.regions, "region_key").select(
         "region_key", "continent", "country", "state_or_province", money("net").alias("net_revenue")
     )
+
+
+def customer_rfm_scores(model: StarModel, span=ORDER_SPAN, bands: int = 5) -> DataFrame:
+    """Recency, frequency and monetary value per known customer with sales in the span,
+    each scored 1 (weakest) to `bands` (strongest) by rank among all such customers:
+    score = bands − floor(bands × (rank − 1) ÷ customers), rank 1 being the most recent
+    last order, the most distinct orders or the highest net revenue. Ties share a rank.
+
+    Ranks come from the distributed sort-and-offset ranker, never a one-task window.
+    """
+    lines = facts_in_span(model.fact, *span)
+    per_customer = lines.groupBy("customer_key").agg(
+        F.max("order_day").alias("last_order_date"),
+        F.count_distinct("order_id").cast("bigint").alias("frequency"),
+        money(F.sum("net_amount")).alias("monetary"),
+    )
+    known = per_customer.join(model.customers.select("customer_key"), "customer_key", "left_semi")
+    rows = known.withColumn("recency_days", F.datediff(F.lit(span[1]), "last_order_date").cast("bigint"))
+    rows = rows.withColumn("_recency_score", -F.col("recency_days"))
+    rows = rank_desc(rows, "_recency_score", name="_r_rank", null_as=None)
+    rows = rank_desc(rows, "frequency", name="_f_rank", null_as=None)
+    rows = rank_desc(rows, "monetary", name="_m_rank", null_as=0)
+    n = known.select(F.count(F.lit(1))).scalar()
+
+    def score(rank: str):
+        return (F.lit(bands) - F.floor(F.lit(bands) * (F.col(rank) - 1) / n)).cast("int")
+
+    return rows.select(
+        "customer_key",
+        "last_order_date",
+        "recency_days",
+        "frequency",
+        "monetary",
+        score("_r_rank").alias("recency_score"),
+        score("_f_rank").alias("frequency_score"),
+        score("_m_rank").alias("monetary_score"),
+    )
+
+
+CUSTOMER_RFM_SCORES_SQL = f"""
+WITH {FACT_DAYS},
+c AS (
+  SELECT f.customer_key, MAX(f.d) AS last_order_date, CAST(COUNT(DISTINCT f.order_id) AS BIGINT) AS frequency,
+         CAST(SUM(f.net_amount) AS DECIMAL(38,2)) AS monetary
+  FROM fd f
+  WHERE f.d BETWEEN DATE '2023-01-01' AND DATE '2025-12-31'
+    AND f.customer_key IN (SELECT customer_key FROM customer_extract)
+  GROUP BY 1
+), r AS (
+  SELECT *, CAST(date_diff('day', last_order_date, DATE '2025-12-31') AS BIGINT) AS recency_days,
+         RANK() OVER (ORDER BY last_order_date DESC) AS rr,
+         RANK() OVER (ORDER BY frequency DESC) AS fr,
+         RANK() OVER (ORDER BY coalesce(monetary, 0) DESC) AS mr,
+         COUNT(*) OVER () AS n
+  FROM c
+)
+SELECT customer_key, last_order_date, recency_days, frequency, monetary,
+       CAST(5 - floor(5 * (rr - 1) / n) AS INTEGER) AS recency_score,
+       CAST(5 - floor(5 * (fr - 1) / n) AS INTEGER) AS frequency_score,
+       CAST(5 - floor(5 * (mr - 1) / n) AS INTEGER) AS monetary_score
+FROM r
+"""

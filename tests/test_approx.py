@@ -87,3 +87,11 @@ def test_added_reports_match_expected_sql(spark, request, folder):
     source = request.getfixturevalue(folder)
     assert_matches(jobs.export_lateness_profile(spark, source), source, approx.EXPORT_LATENESS_PROFILE_SQL)
     assert_matches(jobs.discount_band_revenue(spark, source), source, reports.DISCOUNT_BAND_REVENUE_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_rfm_scores_match_expected_sql(spark, request, folder):
+    from starmart.plans import reports
+
+    source = request.getfixturevalue(folder)
+    assert_matches(jobs.customer_rfm_scores(spark, source), source, reports.CUSTOMER_RFM_SCORES_SQL)
