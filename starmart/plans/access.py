@@ -114,9 +114,12 @@ def principal_visibility(fact: DataFrame, entitlements: DataFrame) -> DataFrame:
     both = by_rep_cells.join(regions, ["principal", "region_key"], "left_semi").groupBy("principal").agg(
         *_sum_measures(cells, "b")
     )
-    everything = fact.agg(
-        F.count(F.lit(1)).alias("a_rows"), F.sum("net_amount").alias("a_net"), F.count("net_amount").alias("a_net_rows")
-    )
+    # One scalar subquery (one scan of the fact) for the totals executives and finance see.
+    everything = fact.select(
+        F.struct(
+            F.count(F.lit(1)).alias("a_rows"), F.sum("net_amount").alias("a_net"), F.count("net_amount").alias("a_net_rows")
+        )
+    ).scalar()
     joined = flags.join(by_region, "principal", "left").join(by_rep, "principal", "left").join(both, "principal", "left")
 
     def part(name):
@@ -125,7 +128,7 @@ def principal_visibility(fact: DataFrame, entitlements: DataFrame) -> DataFrame:
     rows = part("r_rows") + part("s_rows") - part("b_rows")
     net = part("r_net") + part("s_net") - part("b_net")
     net_rows = part("r_net_rows") + part("s_net_rows") - part("b_net_rows")
-    all_rows, all_net, all_net_rows = [everything.select(c).scalar() for c in ("a_rows", "a_net", "a_net_rows")]
+    all_rows, all_net, all_net_rows = [everything.getField(c) for c in ("a_rows", "a_net", "a_net_rows")]
     visible_rows = F.when(F.col("sees_all"), all_rows).otherwise(rows)
     visible_net = F.when(F.col("sees_all"), F.when(all_net_rows > 0, all_net)).otherwise(F.when(net_rows > 0, net))
     return joined.select(
