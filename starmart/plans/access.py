@@ -17,7 +17,6 @@ from starmart.operators.access import (
     EXECUTIVE,
     FINANCE,
     MANAGER,
-    REP,
     normalized_entitlements,
     principal_regions,
     principal_reps,
