@@ -110,3 +110,12 @@ def test_spreading_a_single_split_scan_keeps_rows(spark, sf001, monkeypatch):
     spread = tables.read_source(spark, sf001, "order_export_raw", spread=True)
     assert spread.rdd.getNumPartitions() >= min(spark.sparkContext.defaultParallelism, 2)
     assert sorted(map(repr, spread.collect())) == sorted(map(repr, plain.collect()))
+
+
+def test_command_line_lists_every_job(capsys):
+    from starmart.__main__ import available_jobs, main
+
+    assert main(["--list"]) == 0
+    listed = capsys.readouterr().out
+    assert all(name in listed for name in available_jobs())
+    assert "revenue_margin_by_region" in available_jobs()
