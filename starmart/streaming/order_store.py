@@ -63,17 +63,20 @@ class OrderStore:
             "append"
         ).parquet(self.wh.path("manifest"))
 
-    def _live(self, table: str) -> list[tuple[str, int]]:
-        """(run, partition) of the latest committed version of each partition of `table`."""
+    def _manifest(self) -> dict[str, list[tuple[str, int]]]:
+        """Per table, (run, partition) of the latest committed version of each partition."""
         if not self.wh.exists("manifest"):
-            return []
-        manifest = self.wh.read("manifest").where(F.col("table") == table)
-        latest = manifest.groupBy("part").agg(F.max(F.struct("seq", "run")).getField("run").alias("run"))
-        return [(r["run"], r["part"]) for r in latest.collect()]
-
-    def _read(self, table: str, partition: str, values: list | None = None) -> DataFrame | None:
+            return {}
+        manifest = self.wh.read("manifest")
+        latest = manifest.groupBy("table", "part").agg(F.max(F.struct("seq", "run")).getField("run").alias("run"))
+        live: dict[str, list[tuple[str, int]]] = {}
+        for r in latest.collect():
+            live.setdefault(r["table"], []).append((r["run"], r["part"]))
+        return live
+
+    def _read(self, table: str, partition: str, values: list | None = None, live: dict | None = None) -> DataFrame | None:
         """The live versions of `table`: every partition, or only `values`."""
-        pairs = self._live(table)
+        pairs = (self._manifest() if live is None else live).get(table, [])
         if values is not None:
             wanted_values = {int(v) for v in values}
             pairs = [(run, part) for run, part in pairs if part in wanted_values]
@@ -110,8 +113,9 @@ class OrderStore:
             self._remove(scratch)
             return
         cand_keys = cand.select("stage_key")
+        live = self._manifest()
 
-        old = self._read("winners", "bucket", touched)
+        old = self._read("winners", "bucket", touched, live)
         pool = cand.withColumn("line_month", F.lit(None).cast("bigint"))
         if old is not None:
             pool = old.select("stage_key", "w", "bucket", "line_month").unionByName(pool)
@@ -158,36 +162,36 @@ class OrderStore:
         )
         entries += self._write_version(quality, "quality", "bucket", run, touched)
 
-        # New versions of the touched months of lines and daily totals. A month left
-        # without lines gets one placeholder row (live = false).
+        # New versions of the touched months of lines and daily totals. Every touched
+        # month also gets one placeholder row (live = false), so a month left without
+        # lines still gets a new, empty version.
         if months:
             touched_months = self.spark.createDataFrame([(int(m),) for m in months], "month_key bigint")
             lines = new_lines.withColumn("live", F.lit(True))
-            current = self._read("lines", "month_key", months)
+            current = self._read("lines", "month_key", months, live)
             if current is not None:
                 lines = current.where("live").join(cand_keys, "stage_key", "left_anti").unionByName(lines)
-            lines.write.parquet(f"{scratch}/lines")
-            lines = self.spark.read.parquet(f"{scratch}/lines")
-            empty = touched_months.join(lines.select("month_key").distinct(), "month_key", "left_anti")
-            placeholders = empty.select(
+            placeholders = touched_months.select(
                 *[F.lit(None).cast(lines.schema[c].dataType).alias(c) for c in lines.columns if c not in ("month_key", "live")],
                 "month_key",
                 F.lit(False).alias("live"),
             )
+            entries += self._write_version(lines.unionByName(placeholders), "lines", "month_key", run, months)
+            written = self.spark.read.parquet(self.wh.path(f"lines/run={run}"))
             daily = (
-                lines.withColumn("order_date", F.to_date(F.col("date_key").cast("string"), "yyyyMMdd"))
+                written.where("live")
+                .withColumn("order_date", F.to_date(F.col("date_key").cast("string"), "yyyyMMdd"))
                 .groupBy("month_key", "order_date")
                 .agg(F.count(F.lit(1)).alias("lines"), F.sum("net_amount").alias("net_revenue"))
                 .withColumn("live", F.lit(True))
             )
-            daily_placeholders = empty.select(
+            daily_placeholders = touched_months.select(
                 F.lit(None).cast("date").alias("order_date"),
                 F.lit(0).cast("bigint").alias("lines"),
                 F.lit(None).cast(daily.schema["net_revenue"].dataType).alias("net_revenue"),
                 "month_key",
                 F.lit(False).alias("live"),
             )
-            entries += self._write_version(lines.unionByName(placeholders), "lines", "month_key", run, months)
             entries += self._write_version(daily.unionByName(daily_placeholders), "daily", "month_key", run, months)
         self._commit(entries)
         self._remove(scratch)
