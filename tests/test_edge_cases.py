@@ -261,3 +261,19 @@ def test_calendar_from_fact_and_region_roles(spark, sf001):
     assert all(both[k].by_customer_region == v for k, v in by_customer.items())
     by_rep = {r.region_key: r.net_revenue for r in reports.revenue_by_region_role(model, "rep").collect()}
     assert all(both[k].by_rep_region == v for k, v in by_rep.items())
+
+
+def test_rolling_three_months_at_day_and_month_grain(spark):
+    sales = [
+        (dt.date(2024, 1, 15), "110"), (dt.date(2024, 2, 29), "190"), (dt.date(2024, 4, 1), "52"),
+    ]
+    fact = spark.createDataFrame([_sale(d, n, order=i) for i, (d, n) in enumerate(sales)], FACT)
+    model = StarModel(fact)
+    span = (dt.date(2024, 1, 1), dt.date(2024, 12, 31))
+    days = {r.period_start: r.rolling_3_month_revenue for r in time_measures.period_measures(model, "day", span=span).collect()}
+    assert days[dt.date(2024, 4, 30)] == Decimal("242.00")
+    assert days[dt.date(2024, 4, 15)] == Decimal("242.00")
+    assert days[dt.date(2024, 4, 14)] == Decimal("352.00")
+    assert days[dt.date(2024, 1, 14)] is None and days[dt.date(2024, 1, 31)] == Decimal("110.00")
+    months = {r.period_start.month: r.rolling_3_month_revenue for r in time_measures.period_measures(model, "month", span=span).collect()}
+    assert months[4] == Decimal("242.00") and months[7] is None
