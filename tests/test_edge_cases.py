@@ -222,7 +222,10 @@ def test_period_measures_agree_with_month_measures(spark, sf001):
     got = {(r.continent, r.period_start.year, r.period_start.month): r.status for r in by_continent.collect()}
     assert got == {k: v for k, v in expected.items() if k[0] in {c for c, _, _ in got}}
     quarters = time_measures.period_measures(model, "quarter").collect()
-    assert len(quarters) == 12 and "net_revenue_mtd" not in quarters[0].asDict()
+    assert len(quarters) == 12
+    for q in quarters:
+        last = (q.period_start.year, q.period_start.month + 2)
+        assert q.net_revenue_mtd == monthly[last].net_revenue_mtd and q.net_revenue_qtd == monthly[last].net_revenue_qtd
 
 
 def test_day_grain_maps_leap_day(spark):
@@ -277,3 +280,15 @@ def test_rolling_three_months_at_day_and_month_grain(spark):
     assert days[dt.date(2024, 1, 14)] is None and days[dt.date(2024, 1, 31)] == Decimal("110.00")
     months = {r.period_start.month: r.rolling_3_month_revenue for r in time_measures.period_measures(model, "month", span=span).collect()}
     assert months[4] == Decimal("242.00") and months[7] is None
+
+
+def test_to_date_at_coarser_grain_is_last_month(spark):
+    sales = [(dt.date(2024, 1, 15), "110"), (dt.date(2024, 2, 29), "190"), (dt.date(2024, 12, 1), "52")]
+    fact = spark.createDataFrame([_sale(d, n, order=i) for i, (d, n) in enumerate(sales)], FACT)
+    model = StarModel(fact)
+    span = (dt.date(2024, 1, 1), dt.date(2024, 12, 31))
+    quarters = {r.period_start.month: r for r in time_measures.period_measures(model, "quarter", span=span).collect()}
+    assert quarters[1].net_revenue_mtd is None and quarters[1].net_revenue_qtd == Decimal("300.00")
+    assert quarters[10].net_revenue_mtd == Decimal("52.00")
+    year = time_measures.period_measures(model, "year", span=span).first()
+    assert (year.net_revenue_mtd, year.net_revenue_qtd, year.net_revenue_ytd) == (Decimal("52.00"), Decimal("52.00"), Decimal("352.00"))
