@@ -76,3 +76,23 @@ def yoy_growth(current: Column, prior: Column) -> Column:
     no_prior = prior.isNull() | (prior == 0)
     diff = F.coalesce(current, F.lit(0)) - prior
     return F.when(no_prior, F.lit(0.0)).otherwise(diff.cast("double") / prior.cast("double"))
+
+
+def exact_round_ratio(a: Column | str, b: Column | str, places: int, scale: int = 2) -> Column:
+    """a ÷ b rounded half away from zero to `places`, computed exactly.
+
+    Both sides are scaled to integers (`scale` decimals at most), and the rounded
+    quotient is found with integer arithmetic on decimals (remainder and exact
+    division), so no intermediate quotient is rounded first. NULL when b is 0 or NULL.
+    """
+    a, b = _col(a), _col(b)
+    unit = F.lit(Decimal(10) ** scale)
+    big_a = F.abs(a * unit).cast("decimal(38,0)")
+    big_b = F.abs(b * unit).cast("decimal(38,0)")
+    numerator = (big_a * F.lit(2 * 10**places) + big_b).cast("decimal(38,0)")
+    denominator = (big_b * F.lit(2)).cast("decimal(38,0)")
+    whole = ((numerator - numerator % denominator) / denominator).cast("decimal(38,0)")
+    negative = (a < 0) != (b < 0)
+    signed = F.when(negative & (whole != 0), -whole).otherwise(whole)
+    value = (signed / F.lit(Decimal(10) ** places)).cast(f"decimal(38,{places})")
+    return F.when(b.isNotNull() & (b != 0) & a.isNotNull(), value)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_name
-from starmart.functions.rules import round_money
+from starmart.functions.rules import exact_round_ratio, round_money
 from starmart.operators.calendar import ORDER_SPAN, facts_in_span
 from starmart.plans.sqlparts import FACT_DAYS
 
@@ -45,7 +45,7 @@ def revenue_margin_by_region(fact: DataFrame, regions: DataFrame, fiscal_year: i
         "country",
         round_money("net").alias("net_revenue"),
         round_money("margin").alias("gross_margin"),
-        F.round(F.try_divide(F.col("margin") * 100, F.col("net")), 1).cast("double").alias("margin_pct"),
+        exact_round_ratio(F.col("margin") * 100, F.col("net"), 1).cast("double").alias("margin_pct"),
     ).orderBy(F.desc("net_revenue"))
 
 
@@ -160,7 +160,7 @@ def segment_category_performance(fact: DataFrame, customers: DataFrame, products
         "category",
         F.col("order_count").cast("bigint"),
         round_money("net").alias("net_revenue"),
-        round_money(F.try_divide(F.col("net"), F.col("n_net"))).alias("avg_order_value"),
+        exact_round_ratio(F.col("net"), F.col("n_net"), 2).cast("decimal(38,2)").alias("avg_order_value"),
     ).orderBy(F.asc_nulls_first("segment"), F.desc("net_revenue"))
 
 

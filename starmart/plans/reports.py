@@ -13,7 +13,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.rules import blank_minus, divide_or, money
+from starmart.functions.rules import blank_minus, divide_or, exact_round_ratio, money
 from starmart.operators.calendar import ORDER_SPAN, facts_in_span
 from starmart.operators.ordering import rank_desc
 from starmart.plans.model import StarModel, slice_measures
@@ -274,7 +274,7 @@ def fiscal_year_revenue_by_continent(model: StarModel) -> DataFrame:
         "fiscal_year",
         "continent",
         "net_revenue",
-        F.round(F.try_divide(margin * 100, F.col("net_revenue")), 1).cast("double").alias("margin_pct"),
+        exact_round_ratio(margin * 100, F.col("net_revenue"), 1).cast("double").alias("margin_pct"),
     )
 
 

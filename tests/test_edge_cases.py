@@ -292,3 +292,23 @@ def test_to_date_at_coarser_grain_is_last_month(spark):
     assert quarters[10].net_revenue_mtd == Decimal("52.00")
     year = time_measures.period_measures(model, "year", span=span).first()
     assert (year.net_revenue_mtd, year.net_revenue_qtd, year.net_revenue_ytd) == (Decimal("52.00"), Decimal("52.00"), Decimal("352.00"))
+
+
+def test_exact_ratio_rounding(spark):
+    from starmart.functions.rules import exact_round_ratio
+
+    rows = [
+        (Decimal("0.05"), Decimal("2"), "0.03"),
+        (Decimal("-0.05"), Decimal("2"), "-0.03"),
+        (Decimal("0.04"), Decimal("3"), "0.01"),
+        (Decimal("1.00"), Decimal("-3"), "-0.33"),
+        (Decimal("2.00"), Decimal("3"), "0.67"),
+        (Decimal("0.00"), Decimal("-7"), "0.00"),
+        (Decimal("1.00"), Decimal("0"), None),
+        (None, Decimal("3"), None),
+        # 1234567.005 / 1 sits exactly on a tie at two places: it rounds away from zero.
+        (Decimal("2469134.01"), Decimal("2"), "1234567.01"),
+    ]
+    df = spark.createDataFrame([(a, b) for a, b, _ in rows], "a decimal(28,2), b decimal(20,0)")
+    got = [r[0] for r in df.select(exact_round_ratio("a", "b", 2)).collect()]
+    assert got == [None if e is None else Decimal(e) for _, _, e in rows]
