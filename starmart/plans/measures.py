@@ -20,6 +20,7 @@ from starmart.operators.quality import reconcile
 from starmart.plans.analysis import fiscal_year_bounds, revenue_margin_by_region
 from starmart.plans.model import CORE_MEASURES, DIMENSIONS, StarModel, slice_measures
 from starmart.plans.sqlparts import FACT_DAYS
+from starmart.plans.time_measures import GRAINS, trunc_date
 
 
 def join_back(main: DataFrame, coarse: DataFrame, on: list[str], how: str = "left") -> DataFrame:
@@ -439,3 +440,39 @@ SELECT coalesce(q.continent, mm.continent) AS continent, coalesce(q.country, mm.
 FROM q FULL OUTER JOIN mm
   ON q.continent IS NOT DISTINCT FROM mm.continent AND q.country IS NOT DISTINCT FROM mm.country
 """
+
+
+def new_customers(model: StarModel, grain: str = "year", filters: dict | None = None, span=ORDER_SPAN) -> DataFrame:
+    """Customers acquired in the year of each period's last day, at any grain, counted
+    on the customer dimension whether or not they bought (NULL when none).
+
+    Filters on customer attributes (including the customer's region) apply; a filter on
+    `signup_year` is replaced by the period's year. Filters on products, reps or dates
+    do not reach the customer dimension, since filters flow one way, towards the fact.
+    """
+    unit, step, _ = GRAINS[grain]
+    customer_cols = set(DIMENSIONS["customer"][2]) | {"customer_key"}
+    kept = {c: v for c, v in (filters or {}).items() if c in customer_cols and c != "signup_year"}
+    cols = DIMENSIONS["customer"][2]
+    customers = model.customers.select("customer_key", *[F.col(src).alias(name) for name, src in cols.items()])
+    for c, values in kept.items():
+        present = [v for v in values if v is not None]
+        cond = F.col(c).isin(present) if present else F.lit(False)
+        if len(present) < len(values):
+            cond = cond | F.col(c).isNull()
+        customers = customers.where(cond)
+    per_year = customers.where(F.col("signup_year").isNotNull()).groupBy("signup_year").agg(
+        F.count_distinct("customer_key").cast("bigint").alias("new_customers")
+    )
+    first = span[0] if grain == "day" else trunc_date(span[0], unit)
+    last = span[1] if grain == "day" else trunc_date(span[1], unit)
+    periods = model.fact.sparkSession.range(1).select(
+        F.explode(F.sequence(F.lit(first), F.lit(last), F.expr(step))).alias("period_start")
+    )
+    period_end = F.col("period_start") if grain == "day" else F.date_sub(F.add_months(F.col("period_start"), {"month": 1, "quarter": 3, "year": 12}[grain]), 1)
+    periods = periods.withColumn("signup_year", F.year(period_end).cast("bigint"))
+    return (
+        periods.join(F.broadcast(per_year), "signup_year", "left")
+        .select("period_start", "new_customers")
+        .orderBy("period_start")
+    )

@@ -312,3 +312,15 @@ def test_exact_ratio_rounding(spark):
     df = spark.createDataFrame([(a, b) for a, b, _ in rows], "a decimal(28,2), b decimal(20,0)")
     got = [r[0] for r in df.select(exact_round_ratio("a", "b", 2)).collect()]
     assert got == [None if e is None else Decimal(e) for _, _, e in rows]
+
+
+def test_new_customers_at_any_grain_with_filters(spark, sliced):
+    from starmart.plans.measures import new_customers
+
+    yearly = {r.period_start.year: r.new_customers for r in new_customers(sliced, "year").collect()}
+    assert yearly == {2023: 1, 2024: 3, 2025: None}
+    monthly = {r.period_start: r.new_customers for r in new_customers(sliced, "month").collect()}
+    assert monthly[dt.date(2024, 7, 1)] == 3 and len(monthly) == 36
+    region_one = {r.period_start.year: r.new_customers for r in new_customers(
+        sliced, "year", filters={"customer_region_key": [1], "signup_year": [2023], "category": ["x"]}).collect()}
+    assert region_one == {2023: 1, 2024: 1, 2025: None}
