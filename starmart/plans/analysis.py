@@ -1,8 +1,8 @@
 """The five business queries of the sales warehouse.
 
-Each takes DataFrames and returns a DataFrame ordered as the report shows it. Growing
-dimensions (customers, reps) are joined after the fact is aggregated to their key, so
-the join shuffles one row per key instead of every order line.
+Each takes DataFrames and returns a DataFrame ordered as the report shows it. Where the
+measures are additive, growing dimensions (customers, reps) are joined after the fact is
+aggregated to their key, so the join shuffles one row per key instead of every line.
 """
 
 from __future__ import annotations
@@ -141,19 +141,19 @@ FROM m ORDER BY y, mo
 def segment_category_performance(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Orders, revenue and average line value per customer segment and product category.
 
-    The average is per line, not per order. Lines are first reduced to one row per
-    (customer, product, order) so the customer join moves far fewer rows.
+    The average is per line, not per order. The distinct order count needs every order
+    id to meet its segment, and an order id can be reused across customers, so the lines
+    cannot be pre-aggregated per customer; only the four columns used travel through the
+    joins (a hot customer's partition is split by adaptive skew-join handling).
     """
-    reduced = fact.groupBy("customer_key", "product_key", "order_id").agg(
-        F.sum("net_amount").alias("net"), F.count("net_amount").alias("n_net")
-    )
-    joined = reduced.join(customers.select("customer_key", "segment"), "customer_key").join(
+    lines = fact.select("customer_key", "product_key", "order_id", "net_amount")
+    joined = lines.join(customers.select("customer_key", "segment"), "customer_key").join(
         products.select("product_key", "category"), "product_key"
     )
     grouped = joined.groupBy("segment", "category").agg(
         F.count_distinct("order_id").alias("order_count"),
-        F.sum("net").alias("net"),
-        F.sum("n_net").alias("n_net"),
+        F.sum("net_amount").alias("net"),
+        F.count("net_amount").alias("n_net"),
     )
     return grouped.select(
         "segment",
