@@ -266,20 +266,41 @@ def drill_down(
 ) -> DataFrame:
     """Measures at every level of a hierarchy (`levels`, top first) with subtotals and a
     grand total; `level` counts the grouped levels. Every level is recomputed from the
-    lines, so distinct counts and ratios are exact at each level."""
-    rows = star_join(model, levels)
-    if span is not None:
-        lo = span[0].year * 10000 + span[0].month * 100 + span[0].day
-        hi = span[1].year * 10000 + span[1].month * 100 + span[1].day
-        rows = rows.where(F.col("date_key").between(lo, hi) & date_from_key(F.col("date_key")).isNotNull())
+    lines, so distinct counts and ratios are exact at each level.
+
+    Lines are first reduced to one row per (fact-level grouping keys, dimension keys,
+    order) with partial sums; the rollup then expands these narrow rows, not the lines.
+    """
+    owners = {c: owner(c) for c in levels}
     base = set()
     for m in measures:
         base.update([m] if m in BASE_MEASURES or m in ("order_count", "line_count") else _derived(m)[0])
-    aggs = [F.sum(BASE_MEASURES[m]).alias(m) for m in sorted(base) if m in BASE_MEASURES]
+    lines = model.fact
+    calendar_cols = [c for c in levels if owners[c] == "calendar"]
+    if span is not None or calendar_cols:
+        if span is not None:
+            lo = span[0].year * 10000 + span[0].month * 100 + span[0].day
+            hi = span[1].year * 10000 + span[1].month * 100 + span[1].day
+            lines = lines.where(F.col("date_key").between(lo, hi))
+        lines = lines.withColumn("_day", date_from_key(F.col("date_key"))).where(F.col("_day").isNotNull())
+        for c in calendar_cols:
+            lines = lines.withColumn(c, CALENDAR[c](F.col("_day")))
+    dims = sorted({o for o in owners.values() if o in DIMENSIONS})
+    grain = [c for c in levels if owners[c] in ("fact", "calendar")] + [DIMENSIONS[d][0] for d in dims]
+    grain = list(dict.fromkeys(grain + (["order_id"] if "order_count" in base else [])))
+    partial = [F.sum(BASE_MEASURES[m]).alias(m) for m in sorted(base) if m in BASE_MEASURES]
+    partial.append(F.count(F.lit(1)).alias("_lines"))
+    rows = lines.groupBy(*grain).agg(*partial)
+    for d in dims:
+        fact_key, dim_key, cols = DIMENSIONS[d]
+        wanted = [c for c in cols if c in levels]
+        dim = model.dimension(d).select(F.col(dim_key).alias(fact_key), *[F.col(cols[c]).alias(c) for c in wanted])
+        rows = rows.join(dim, fact_key)
+    aggs = [F.sum(m).alias(m) for m in sorted(base) if m in BASE_MEASURES]
     if "order_count" in base:
         aggs.append(F.count_distinct("order_id").cast("bigint").alias("order_count"))
     if "line_count" in base:
-        aggs.append(F.count(F.lit(1)).cast("bigint").alias("line_count"))
+        aggs.append(F.sum("_lines").cast("bigint").alias("line_count"))
     level = (F.lit(len(levels)) - sum(F.grouping(c).cast("int") for c in levels)).cast("int")
     rolled = rows.rollup(*levels).agg(level.alias("level"), *aggs)
     out = []

@@ -1,9 +1,9 @@
 """Datasets behind the report pages: KPI cards, charts, hierarchies and matrices.
 
-Hierarchy drill-downs use `rollup`, so every level (including the grand total) is
-recomputed from order lines: distinct order counts and ratios are never added up from
-the level below. Lines are first reduced to one row per (grouping key, order), which
-keeps the rollup's row expansion small.
+Hierarchy drill-downs use `rollup` (through `plans.model.drill_down`), so every level,
+the grand total included, is recomputed from order lines: distinct order counts and
+ratios are never added up from the level below. Lines are first reduced to one row per
+(grouping key, order), which keeps the rollup's row expansion small.
 """
 
 from __future__ import annotations
@@ -16,14 +16,10 @@ from pyspark.sql import functions as F
 from starmart.functions.rules import blank_minus, divide_or, exact_round_ratio, money
 from starmart.operators.calendar import ORDER_SPAN, facts_in_span
 from starmart.operators.ordering import rank_desc
-from starmart.plans.model import StarModel, slice_measures
+from starmart.plans.model import StarModel, drill_down, slice_measures
 from starmart.plans.sqlparts import FACT_DAYS
 
 
-def _level(cols: list[str]) -> Column:
-    return (F.lit(len(cols)) - sum(F.grouping(c).cast("int") for c in cols)).cast("int")
-
-
 def executive_kpis(model: StarModel) -> DataFrame:
     """One row: revenue, margin, margin %, orders, order value, product and rep counts."""
     kpis = slice_measures(
@@ -82,15 +78,8 @@ GROUP BY 1
 def revenue_by_geography(model: StarModel) -> DataFrame:
     """Revenue and orders at every level of continent > country > state, with subtotals
     and a grand total; a NULL state is a real value, told apart by its level."""
-    reduced = model.fact.groupBy("region_key", "order_id").agg(F.sum("net_amount").alias("net"))
     levels = ["continent", "country", "state_or_province"]
-    joined = reduced.join(model.regions.select("region_key", *levels), "region_key")
-    rolled = joined.rollup(*levels).agg(
-        _level(levels).alias("level"),
-        money(F.sum("net")).alias("net_revenue"),
-        F.count_distinct("order_id").cast("bigint").alias("order_count"),
-    )
-    return rolled.select("level", *levels, "net_revenue", "order_count").orderBy("level", *levels)
+    return drill_down(model, levels, ["net_revenue", "order_count"]).orderBy("level", *levels)
 
 
 REVENUE_BY_GEOGRAPHY_SQL = """
@@ -228,24 +217,8 @@ FROM j GROUP BY 1
 
 def drill_down_product_hierarchy(model: StarModel) -> DataFrame:
     """Revenue, margin % and orders at every level of category > subcategory > product."""
-    reduced = model.fact.groupBy("product_key", "order_id").agg(
-        F.sum("net_amount").alias("net"), F.sum("cost_amount").alias("cost")
-    )
     levels = ["category", "subcategory", "product_key"]
-    joined = reduced.join(model.products.select("product_key", "category", "subcategory"), "product_key")
-    rolled = joined.rollup(*levels).agg(
-        _level(levels).alias("level"),
-        F.sum("net").alias("n"),
-        F.sum("cost").alias("c"),
-        F.count_distinct("order_id").cast("bigint").alias("order_count"),
-    )
-    return rolled.select(
-        "level",
-        *levels,
-        money("n").alias("net_revenue"),
-        divide_or(blank_minus("n", "c"), "n").alias("gross_margin_pct"),
-        "order_count",
-    ).orderBy("level", *levels)
+    return drill_down(model, levels, ["net_revenue", "gross_margin_pct", "order_count"]).orderBy("level", *levels)
 
 
 DRILL_DOWN_PRODUCT_HIERARCHY_SQL = """
@@ -384,20 +357,8 @@ FROM g ORDER BY 1
 
 def drill_down_calendar(model: StarModel) -> DataFrame:
     """Revenue and orders at every level of year > quarter > month, with a grand total."""
-    lines = facts_in_span(model.fact, *ORDER_SPAN)
-    reduced = lines.groupBy(
-        F.year("order_day").cast("bigint").alias("year"),
-        F.concat(F.lit("Q"), F.quarter("order_day").cast("string")).alias("quarter"),
-        F.month("order_day").cast("bigint").alias("month_num"),
-        "order_id",
-    ).agg(F.sum("net_amount").alias("net"))
     levels = ["year", "quarter", "month_num"]
-    rolled = reduced.rollup(*levels).agg(
-        _level(levels).alias("level"),
-        money(F.sum("net")).alias("net_revenue"),
-        F.count_distinct("order_id").cast("bigint").alias("order_count"),
-    )
-    return rolled.select("level", *levels, "net_revenue", "order_count").orderBy("level", *levels)
+    return drill_down(model, levels, ["net_revenue", "order_count"], span=ORDER_SPAN).orderBy("level", *levels)
 
 
 DRILL_DOWN_CALENDAR_SQL = f"""
