@@ -119,3 +119,10 @@ def test_command_line_lists_every_job(capsys):
     listed = capsys.readouterr().out
     assert all(name in listed for name in available_jobs())
     assert "revenue_margin_by_region" in available_jobs()
+
+
+def test_every_job_explains_itself():
+    from starmart.__main__ import available_jobs
+
+    missing = [name for name, fn in available_jobs().items() if not (fn.__doc__ or "").strip()]
+    assert missing == []
