@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import chat, exact_dedup, licenses, mixing, packing, quality
+from starmart.llm import chat, exact_dedup, language, licenses, mixing, packing, quality
 from starmart.llm.license_texts import PHRASES, TEMPLATES
 from starmart.llm.shared import read_table
 
@@ -23,6 +23,15 @@ def vocabulary() -> str:
         return file.read()
 
 
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from two thirds of the labelled ones."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    model = language.fit(docs.where(~held_out))
+    found = language.identify(docs, model)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the document that stands for its text."""
     return exact_dedup.exact_duplicates(read_table(spark, folder, "documents"))
