@@ -8,11 +8,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.llm import exact_dedup, mixing, packing
+from starmart.llm import exact_dedup, language, mixing, packing
 from starmart.llm.queries import vocabulary
 from starmart.llm.shared import read_table, stored
 
 
+def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents in a language that the labelled ones teach."""
+    return language.keep_identified(docs, language.fit(docs))
+
+
 def one_of_each_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each text."""
     return exact_dedup.drop_exact_duplicates(docs)
@@ -29,6 +34,7 @@ def packed_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 STAGES = [
+    ("language", known_language),
     ("exact dedup", one_of_each_text),
     ("source mix", source_mix),
     ("packing", packed_sequences),
