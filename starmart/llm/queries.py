@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import chat, exact_dedup, language, licenses, mixing, packing, quality
+from starmart.llm import chat, exact_dedup, language, licenses, mixing, near_dedup, packing, quality
 from starmart.llm.license_texts import PHRASES, TEMPLATES
 from starmart.llm.shared import read_table
 
@@ -64,6 +64,12 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate class of every document, and whether the document stands for it."""
+    classes = near_dedup.near_duplicate_classes(read_table(spark, folder, "documents"))
+    return classes.withColumn("kept", F.col("doc_id") == F.col("class_id"))
+
+
 def license_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Licences that every document names or quotes.
 
