@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.llm import exact_dedup, language, mixing, packing
+from starmart.llm import exact_dedup, language, mixing, near_dedup, packing
 from starmart.llm.queries import vocabulary
 from starmart.llm.shared import read_table, stored
 
@@ -23,6 +23,11 @@ def one_of_each_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     return exact_dedup.drop_exact_duplicates(docs)
 
 
+def one_of_each_class(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """One document of each group of near-duplicates."""
+    return near_dedup.drop_near_duplicates(docs)
+
+
 def source_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as the source mix takes them."""
     return mixing.mix(docs)
@@ -36,6 +41,7 @@ def packed_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 STAGES = [
     ("language", known_language),
     ("exact dedup", one_of_each_text),
+    ("near dedup", one_of_each_class),
     ("source mix", source_mix),
     ("packing", packed_sequences),
 ]
