@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import chat, exact_dedup, language, licenses, mixing, near_dedup, packing, quality
+from starmart.llm import chat, exact_dedup, language, licenses, mixing, near_dedup, packing, quality, repeats
 from starmart.llm.license_texts import PHRASES, TEMPLATES
 from starmart.llm.shared import read_table
 
@@ -32,6 +32,15 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document loses when strings of 100 bytes that stand earlier are taken out."""
+    left = repeats.remove_repeats(read_table(spark, folder, "documents"))
+    return left.select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).cast("long").alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the document that stands for its text."""
     return exact_dedup.exact_duplicates(read_table(spark, folder, "documents"))
