@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import chat, exact_dedup, language, licenses, mixing, near_dedup, packing, quality, repeats
+from starmart.llm import chat, exact_dedup, language, licenses, line_templates, mixing, near_dedup, packing, quality, repeats
 from starmart.llm.license_texts import PHRASES, TEMPLATES
 from starmart.llm.shared import read_table
 
@@ -79,6 +79,11 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return classes.withColumn("kept", F.col("doc_id") == F.col("class_id"))
 
 
+def without_template_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that recur across documents."""
+    return line_templates.remove_template_lines(read_table(spark, folder, "documents"))
+
+
 def license_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Licences that every document names or quotes.
 
