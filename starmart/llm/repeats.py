@@ -136,7 +136,7 @@ def _contexts(batches):
 
     reach = (LENGTH - ANCHOR) // 2
     for batch in batches:
-        rows = []
+        rows, batch = [], batch.filter(batch.column(2).is_valid())
         for at, (text, runs) in enumerate(zip(batch.column(1).cast(pa.binary()).to_pylist(), batch.column(2).to_pylist())):
             for run in runs:
                 place, first, last = run["place"], run["first"], run["last"]
@@ -220,7 +220,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     dealt = runs.repartition(F.coalesce("anchor", F.xxhash64("id", "place"))).sortWithinPartitions("anchor", "run", "id", "place")
     found = stored(dealt.mapInArrow(_sorted_runs, "anchor long, id long, place int, first int, last int"), "runs")
     inner = found.where(F.col("anchor").isNotNull()).groupBy("id").agg(F.collect_list(F.struct("place", "first", "last")).alias("runs"))
-    contexts = texts.dropDuplicates(["id"]).join(inner, "id").select("id", "text", "runs").mapInArrow(
+    # The same left join as at the end, so that texts are shuffled once for both.
+    contexts = texts.join(inner, "id", "left").select("id", "text", "runs").mapInArrow(
         _contexts, "digit long, id long, first int, body binary"
     )
     windows = contexts.repartition("digit").sortWithinPartitions("digit", "id", "first").mapInArrow(_window_repeats, "id long, first int, last int")
