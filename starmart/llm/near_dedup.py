@@ -128,28 +128,31 @@ def _compared(words: int, least: float):
 
 
 def _neighbours(reach: int, places: int):
-    """Function for mapInArrow from sorted (bucket, member, class, places) to pairs (a, b) of members
-    of different classes that stand at most `reach` rows apart in a bucket and have like signatures."""
-
-    def agree(a: pa.Table, b: pa.Table) -> pa.Array:
-        left, right = (np.frombuffer(b"".join(t["places"].to_pylist()), dtype=np.uint8).reshape(-1, places) for t in (a, b))
-        return pa.array((left == right).mean(axis=1) >= LEAST_AGREEMENT)
+    """Function for mapInArrow from sorted (bucket, member, class, places) to pairs (a, b): each member
+    with the one whose signature is most like its own, among those of other classes that stand at
+    most `reach` rows above it in the bucket."""
 
     def pair(batches):
         tail = None
         for batch in batches:
             rows = pa.Table.from_batches([batch] if tail is None else [tail, batch]).combine_chunks()
-            old = 0 if tail is None else tail.num_rows
-            for step in range(1, reach + 1):
-                first = max(old - step, 0)
-                n = rows.num_rows - step - first
-                if n <= 0:
-                    continue
-                a, b = rows.slice(first, n), rows.slice(first + step, n)
-                apart = pc.and_(pc.equal(a["bucket"], b["bucket"]), pc.not_equal(a["class"], b["class"]))
-                a, b = a.filter(apart), b.filter(apart)
-                yield from pa.table({"a": a["member"], "b": b["member"]}).filter(agree(a, b)).to_batches()
-            tail = rows.slice(max(rows.num_rows - reach, 0)).combine_chunks().to_batches()[0] if rows.num_rows else tail
+            n, old = rows.num_rows, 0 if tail is None else tail.num_rows
+            if not n:
+                continue
+            signature = np.frombuffer(b"".join(rows["places"].to_pylist()), dtype=np.uint8).reshape(n, places)
+            best, partner = np.full(n, LEAST_AGREEMENT), np.full(n, -1)
+            for step in range(1, min(reach, n - 1) + 1):
+                low, high = rows.slice(0, n - step), rows.slice(step)
+                apart = pc.and_(pc.equal(low["bucket"], high["bucket"]), pc.not_equal(low["class"], high["class"])).to_numpy()
+                at = np.flatnonzero(apart)
+                at = at[at + step >= old]
+                alike = (signature[at] == signature[at + step]).mean(axis=1)
+                better = alike > best[at + step]
+                best[at[better] + step], partner[at[better] + step] = alike[better], at[better]
+            found = np.flatnonzero(partner >= 0)
+            member = rows["member"].combine_chunks()
+            yield pa.RecordBatch.from_arrays([member.take(pa.array(found)), member.take(pa.array(partner[found]))], names=["a", "b"])
+            tail = rows.slice(max(n - reach, 0)).combine_chunks().to_batches()[0]
 
     return pair
 
