@@ -87,10 +87,11 @@ def restrict_to_rep(model: StarModel, entitlements: DataFrame, principal: str) -
 
 def view_for(model: StarModel, entitlements: DataFrame, principal: str) -> StarModel:
     """The model a login may see: the union of what each of its roles reaches, masked
-    unless it holds a finance role. An unknown login sees no rows."""
+    unless it holds a finance role. Someone who is a rep only sees only their own rep row. An
+    unknown login sees no rows."""
     mine = _one(entitlements, principal)
     roles = {r["role"] for r in mine.select("role").distinct().collect()}
-    fact = model.fact
+    fact, rep_dim = model.fact, model.reps
     if not roles & {EXECUTIVE, FINANCE}:
         regions = mine.where((F.col("role") == MANAGER) & F.col("region_key").isNotNull()).select(
             "region_key", F.lit(True).alias("_by_region")
@@ -104,5 +105,7 @@ def view_for(model: StarModel, entitlements: DataFrame, principal: str) -> StarM
             .where(F.col("_by_region").isNotNull() | F.col("_by_rep").isNotNull())
             .select(*model.fact.columns)
         )
+        if MANAGER not in roles and rep_dim is not None:
+            rep_dim = rep_dim.join(reps, "sales_rep_key", "left_semi")
     role = FINANCE if FINANCE in roles else (next(iter(roles)) if roles else REP)
-    return model.with_fact(mask_confidential(fact, role))
+    return StarModel(mask_confidential(fact, role), model.customers, model.products, model.regions, rep_dim)

@@ -63,9 +63,13 @@ def rank_desc(
         .orderBy(F.col("_score").desc())
         .rowsBetween(Window.unboundedPreceding, -1)
     )
+    earlier = offsets.toDF(*[f"_o_{c}" for c in partition_cols], "_o_part", "_offset")
+    same_group = F.col("_part") == F.col("_o_part")
+    for c in partition_cols:
+        same_group = same_group & F.col(c).eqNullSafe(F.col(f"_o_{c}"))
     ranks = (
         tagged.withColumn("_before", F.coalesce(F.sum("_n").over(within), F.lit(0)))
-        .join(offsets, [*partition_cols, "_part"])
+        .join(earlier, same_group)
         .select(
             *[F.col(c).alias(f"_r_{c}") for c in partition_cols],
             F.col("_score").alias("_r_score"),

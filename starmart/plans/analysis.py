@@ -188,12 +188,15 @@ def discount_leakage(fact: DataFrame, reps: DataFrame) -> DataFrame:
     """Per rep name, lines discounted above the mean discount ratio, and that discount.
 
     The threshold is the plain (unweighted) mean of discount ÷ gross over lines with
-    positive gross. It is a scalar subquery, evaluated once and inlined into the filter,
-    so no line is paired with anything.
+    positive gross. Ratios are decimals of 16 places, and `ratio × lines > sum of ratios`
+    is tested instead of a quotient, so lines right at the mean never pass. Sum and count
+    are scalar subqueries, evaluated once and inlined into the filter.
     """
-    ratio = F.when(F.col("gross_amount") != 0, F.col("discount_amount").cast("double") / F.col("gross_amount").cast("double"))
-    threshold = fact.where(F.col("gross_amount") > 0).select(F.avg(ratio)).scalar()
-    passing = fact.where(ratio > threshold)
+    ratio = F.when(F.col("gross_amount") != 0, F.col("discount_amount") / F.col("gross_amount")).cast("decimal(22,16)")
+    counted = fact.where(F.col("gross_amount") > 0)
+    total = counted.select(F.sum(ratio)).scalar()
+    lines = counted.select(F.count(ratio).cast("decimal(13,0)")).scalar()
+    passing = fact.where(ratio * lines > total)
     per_rep = passing.groupBy("sales_rep_key").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("discount_amount").alias("discount")
     )
@@ -210,14 +213,14 @@ def discount_leakage(fact: DataFrame, reps: DataFrame) -> DataFrame:
 
 
 DISCOUNT_LEAKAGE_SQL = """
-WITH t AS (
-  SELECT AVG(CAST(discount_amount AS DOUBLE) / CAST(gross_amount AS DOUBLE)) AS m
-  FROM fact_sales WHERE gross_amount > 0
+WITH lines AS (
+  SELECT sales_rep_key, discount_amount, gross_amount,
+         CAST(discount_amount * 100 AS HUGEINT) * CAST(10000000000000000 AS HUGEINT) // CAST(gross_amount * 100 AS HUGEINT) AS ratio
+  FROM fact_sales WHERE gross_amount <> 0
+), t AS (
+  SELECT SUM(ratio) AS total, COUNT(ratio) AS n FROM lines WHERE gross_amount > 0
 ), p AS (
-  SELECT f.sales_rep_key, f.discount_amount
-  FROM fact_sales f, t
-  WHERE f.gross_amount <> 0
-    AND CAST(f.discount_amount AS DOUBLE) / CAST(f.gross_amount AS DOUBLE) > t.m
+  SELECT f.sales_rep_key, f.discount_amount FROM lines f, t WHERE f.ratio * t.n > t.total
 )
 SELECT r.rep_name, CAST(COUNT(*) AS BIGINT) AS above_avg_discount_orders,
        CAST(ROUND(SUM(p.discount_amount), 2) AS DECIMAL(38,2)) AS total_discount_given

@@ -8,6 +8,8 @@ Parquet tight min/max statistics for skipping.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -144,20 +146,22 @@ def write_partitioned(df: DataFrame, path: str, partition: list[str], cluster: l
 
 def create_tables(spark: SparkSession, database: str, location: str, replace: bool = False) -> DataFrame:
     """Creates the namespace and its nine typed, empty Parquet tables, keeping existing
-    ones unless `replace`; returns one row per table with its layout."""
+    ones unless `replace`; returns one row per table with its layout. A replaced table gets a
+    new folder, since dropping it leaves the files of the old one."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     rows = []
     for table, (schema, required) in WAREHOUSE_TABLES.items():
-        full = f"{database}.{table}"
+        full, folder = f"{database}.{table}", f"{location}/{table}"
         exists = spark.catalog.tableExists(full)
         if exists and replace:
             spark.sql(f"DROP TABLE {full}")
+            folder = f"{folder}-{uuid.uuid4().hex[:12]}"
         if replace or not exists:
             cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
             parts = " PARTITIONED BY (month_key)" if table == "fact_sales" else ""
             if parts:
                 cols += ", month_key bigint"
-            spark.sql(f"CREATE TABLE {full} ({cols}) USING parquet{parts} LOCATION '{location}/{table}'")
+            spark.sql(f"CREATE TABLE {full} ({cols}) USING parquet{parts} LOCATION '{folder}'")
         rows.append((table, len(schema.fields), ",".join(required), not (exists and not replace)))
     return spark.createDataFrame(rows, "table_name string, column_count int, required_columns string, created boolean")
 

@@ -8,40 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.schemas import SOURCE_SCHEMAS
 
-# A table at least this large that arrives in fewer scan splits than the session has
-# cores is spread over all cores before any per-row work.
-SPREAD_MIN_BYTES = 1 << 20
-
 
 def source_path(source_dir: str, name: str) -> str:
     return os.path.join(source_dir, f"{name}.parquet")
 
 
-def _size_in_bytes(spark: SparkSession, path: str) -> int:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.getContentSummary(hadoop_path).getLength()
-
-
-def spread_small_scan(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Round-robin spreads a sizeable table that Parquet can only read in a few splits
-    (one file with one row group, say), so parsing, typing and partial aggregation use
-    every core. A table read from many files is returned unchanged, with no shuffle."""
-    cores = spark.sparkContext.defaultParallelism
-    if cores <= 1 or df.rdd.getNumPartitions() >= cores:
-        return df
-    if _size_in_bytes(spark, path) < SPREAD_MIN_BYTES:
-        return df
-    return df.repartition(cores)
-
-
-def read_source(spark: SparkSession, source_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """One extract under `source_dir`, read as Parquet with its declared schema.
-
-    `spread` suits tables whose rows need heavy per-row work before the first shuffle
-    (the raw text export); aggregations of typed tables gain nothing from it.
-    """
-    path = source_path(source_dir, name)
-    df = spark.read.schema(SOURCE_SCHEMAS[name]).parquet(path)
-    return spread_small_scan(spark, df, path) if spread else df
+def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """One extract under `source_dir`, read as Parquet with its declared schema."""
+    return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(source_path(source_dir, name))

@@ -19,8 +19,7 @@ from pyspark.sql.types import StructType
 def workspace_root(spark: SparkSession) -> str:
     """The shared folder named by `spark.checkpoint.dir` (or set on the context).
 
-    When neither is set, a folder under the session's warehouse directory is used and
-    registered as the checkpoint directory, so `checkpoint()` works too.
+    It must be one that all executors share, so there is no fallback to a local one.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -30,9 +29,7 @@ def workspace_root(spark: SparkSession) -> str:
     active = spark.sparkContext.getCheckpointDir()
     if active:
         return active
-    root = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_starmart_work")
-    spark.sparkContext.setCheckpointDir(os.path.join(root, "checkpoints"))
-    return root
+    raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
 
 
 def ensure_checkpointing(spark: SparkSession) -> None:

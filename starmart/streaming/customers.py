@@ -1,8 +1,10 @@
 """Applying customer attribute batches to the Type 2 history as they stream in.
 
-A batch date is applied once it is complete, which the stream knows when a later batch
-date has arrived, or when the input ends. Applied dates are logged, so a restart never
-applies a batch twice; rows of an already applied date are ignored.
+Every row that arrives is kept. A batch date is applied on top of the history of the dates
+before it, and the log says which history that was and how many distinct rows the date had.
+If more rows of an applied date arrive, in this run or a later one, that date and those
+after it are applied again, so it never matters how a batch is split over files or runs.
+A date that is logged with the same rows and the same history before it is not repeated.
 """
 
 from __future__ import annotations
@@ -18,61 +20,58 @@ from starmart.operators import dimensions
 from starmart.schemas import CUSTOMER_BATCHES, DIM_CUSTOMER_SCD2
 from starmart.sources.warehouse import Warehouse
 
+LOG = "batch_date date, rows long, before string, history string"
+
 
 @dataclass
 class CustomerHistoryStream:
     wh: Warehouse
 
-    def _applied(self) -> DataFrame:
-        if not self.wh.exists("applied_batches"):
-            return self.wh.spark.createDataFrame([], "batch_date date, history string")
-        return self.wh.read("applied_batches")
-
-    def history(self) -> DataFrame:
-        """The history as of the latest applied batch."""
-        latest = self._applied().orderBy(F.desc("batch_date")).limit(1).collect()
-        if not latest:
-            return dimensions.empty_history(self.wh.spark)
-        return self.wh.spark.read.schema(DIM_CUSTOMER_SCD2).parquet(latest[0]["history"])
-
-    def apply(self, batch: DataFrame, as_of: dt.date) -> None:
-        """Applies one complete batch and logs it; a logged date is skipped."""
-        if not self._applied().where(F.col("batch_date") == F.lit(as_of)).isEmpty():
-            return
-        path = self.wh.path(f"history/as_of={as_of.isoformat()}/run={uuid.uuid4().hex[:12]}")
-        dimensions.scd2_apply(self.history(), batch, as_of).write.parquet(path)
-        self.wh.spark.createDataFrame([(as_of, path)], "batch_date date, history string").write.mode(
-            "append"
-        ).parquet(self.wh.path("applied_batches"))
-
-    def _pending(self) -> DataFrame:
-        if not self.wh.exists("pending"):
+    def _received(self) -> DataFrame:
+        if not self.wh.exists("received"):
             return self.wh.spark.createDataFrame([], CUSTOMER_BATCHES)
-        pending = self.wh.spark.read.schema(CUSTOMER_BATCHES).parquet(self.wh.path("pending"))
-        return pending.join(self._applied().select("batch_date"), "batch_date", "left_anti")
+        return self.wh.read("received", CUSTOMER_BATCHES).distinct()
+
+    def _applied(self) -> dict[tuple, str]:
+        """History by (date, rows, history before it); one entry per applied batch date."""
+        if not self.wh.exists("applied_batches"):
+            return {}
+        return {(r.batch_date, r.rows, r.before): r.history for r in self.wh.read("applied_batches").collect()}
 
     def receive(self, rows: DataFrame) -> None:
-        """Stores arriving rows, then applies every pending date older than the newest
-        date seen."""
-        rows.select(*CUSTOMER_BATCHES.fieldNames()).write.mode("append").parquet(self.wh.path("pending"))
-        pending = self._pending()
-        newest = pending.select(F.max("batch_date")).first()[0]
-        self._apply_pending(pending, before=newest)
+        """Keeps arriving rows, then applies every date older than the newest one."""
+        rows.select(*CUSTOMER_BATCHES.fieldNames()).write.mode("append").parquet(self.wh.path("received"))
+        self._advance(newest=False)
 
-    def finish(self) -> None:
-        """End of input: applies every remaining pending date."""
-        self._apply_pending(self._pending(), before=None)
+    def apply(self, batch: DataFrame, as_of: dt.date) -> None:
+        """Receives one complete batch and applies it."""
+        self.receive(batch.withColumn("batch_date", F.lit(as_of)))
+        self._advance()
 
-    def _apply_pending(self, pending: DataFrame, before) -> None:
-        dates = pending.select("batch_date").distinct()
-        if before is not None:
-            dates = dates.where(F.col("batch_date") < F.lit(before))
-        for (d,) in dates.orderBy("batch_date").collect():
-            self.apply(pending.where(F.col("batch_date") == F.lit(d)).drop("batch_date"), d)
+    def history(self) -> DataFrame:
+        """The history with everything received so far applied."""
+        path = self._advance()
+        if not path:
+            return dimensions.empty_history(self.wh.spark)
+        return self.wh.spark.read.schema(DIM_CUSTOMER_SCD2).parquet(path)
+
+    def _advance(self, newest: bool = True) -> str:
+        """Applies what is not applied yet, in order of date; returns where the history is."""
+        received, applied, path = self._received(), self._applied(), ""
+        dates = received.groupBy("batch_date").count().orderBy("batch_date").collect()
+        for date, rows in dates if newest else dates[:-1]:
+            before, path = path, applied.get((date, rows, path))
+            if path is None:
+                known = self.wh.spark.read.schema(DIM_CUSTOMER_SCD2).parquet(before) if before else dimensions.empty_history(self.wh.spark)
+                path = self.wh.path(f"history/as_of={date.isoformat()}/run={uuid.uuid4().hex[:12]}")
+                batch = received.where(F.col("batch_date") == F.lit(date)).drop("batch_date")
+                dimensions.scd2_apply(known, batch, date).write.parquet(path)
+                self.wh.spark.createDataFrame([(date, rows, before, path)], LOG).write.mode("append").parquet(self.wh.path("applied_batches"))
+        return path
 
 
 def run_customer_stream(spark, landing_dir: str, stream: CustomerHistoryStream, checkpoint_dir: str, files_per_trigger: int = 1):
-    """Consumes landed batch files into the history, then applies what remains."""
+    """Consumes landed batch files and returns the history with all of them applied."""
 
     def receive(batch: DataFrame, epoch_id: int) -> None:
         stream.receive(batch)
@@ -87,5 +86,4 @@ def run_customer_stream(spark, landing_dir: str, stream: CustomerHistoryStream,
         .start()
     )
     query.awaitTermination()
-    stream.finish()
     return stream.history()

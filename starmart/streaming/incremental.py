@@ -19,7 +19,7 @@ def export_year(exported_at: str = "exported_at") -> Column:
     return F.year(F.col(exported_at)).cast("string")
 
 
-def merge_export_files(store: OrderStore, raw: DataFrame, run_of: Column | None = None, max_runs: int | None = None) -> int:
+def merge_export_files(store: OrderStore, raw: DataFrame, run_of: Column | None = None) -> int:
     """Merges every export file not yet in the store's log, in export order, one run at
     a time, recording each run's files after its merge. A stop between runs (or inside
     one) resumes at the first unrecorded file; merging a file twice changes nothing.
@@ -32,8 +32,6 @@ def merge_export_files(store: OrderStore, raw: DataFrame, run_of: Column | None
     runs = pending.groupBy("run").agg(F.min(F.struct("exported_at", "source_file")).alias("first")).orderBy("first")
     done = 0
     for row in runs.select("run").collect():
-        if max_runs is not None and done >= max_runs:
-            break
         run_files = pending.where(F.col("run") == row["run"])
         store.merge(raw.join(run_files.select("source_file"), "source_file", "left_semi"))
         store.record(run_files, row["run"])

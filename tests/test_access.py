@@ -77,3 +77,10 @@ def test_rep_view_is_masked(small_model):
     seen = access.view_for(model, ent, "rep2@corp.example")
     rows = seen.fact.collect()
     assert len(rows) == 1 and rows[0]["net_amount"] is None and rows[0]["gross_amount"] == Decimal("60.00")
+
+
+def test_rep_view_shows_only_their_own_rep_row(small_model):
+    model, ent = small_model
+    reps = model.fact.sparkSession.createDataFrame([(1,), (2,)], "sales_rep_key bigint")
+    full = StarModel(model.fact, model.customers, model.products, model.regions, reps)
+    assert [r.sales_rep_key for r in access.view_for(full, ent, "rep2@corp.example").reps.collect()] == [2]

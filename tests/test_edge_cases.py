@@ -5,7 +5,8 @@ import pytest
 
 from starmart.operators import facts, quality, staging
 from starmart.operators.access import restrict_to_region
-from starmart.plans import measures, reports, time_measures
+from starmart.operators.ordering import rank_desc
+from starmart.plans import analysis, measures, reports, time_measures
 from starmart.plans.model import StarModel, slice_measures
 
 RAW = (
@@ -324,3 +325,18 @@ def test_new_customers_at_any_grain_with_filters(spark, sliced):
     region_one = {r.period_start.year: r.new_customers for r in new_customers(
         sliced, "year", filters={"customer_region_key": [1], "signup_year": [2023], "category": ["x"]}).collect()}
     assert region_one == {2023: 1, 2024: 1, 2025: None}
+
+
+def test_uniform_discounts_are_not_above_their_mean(spark):
+    """Hand-worked: all lines at 10 %, then one at 20 % more."""
+    reps = spark.createDataFrame([(1, "Ada")], "sales_rep_key long, rep_name string")
+    columns = "sales_rep_key long, gross_amount decimal(18,2), discount_amount decimal(18,2)"
+    same = [(1, Decimal(10 * k), Decimal(k)) for k in range(1, 11)]
+    assert analysis.discount_leakage(spark.createDataFrame(same, columns), reps).collect() == []
+    more = spark.createDataFrame([*same, (1, Decimal(100), Decimal(20))], columns)
+    assert [tuple(r) for r in analysis.discount_leakage(more, reps).collect()] == [("Ada", 1, Decimal("20.00"))]
+
+
+def test_null_partition_is_ranked_like_any_other(spark):
+    rows = spark.createDataFrame([(None, 5), (None, 9), ("a", 1)], "region string, v int")
+    assert {(r.region, r.v): r["rank"] for r in rank_desc(rows, "v", ["region"]).collect()} == {(None, 9): 1, (None, 5): 2, ("a", 1): 1}

@@ -2,9 +2,11 @@ import datetime as dt
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from starmart import jobs
 from starmart.operators import dimensions
-from starmart.plans import history as history_plans
+from starmart.plans import load, history as history_plans
 from starmart.sources.tables import read_source
 
 from tests.history_brute_force import ATTRS, brute_force_history
@@ -165,3 +167,13 @@ def test_create_tables_and_fill_defaults(spark, sf001):
     filled = {(r.table_name, r.column_name): r.filled_count for r in jobs.fill_missing_attributes(spark, sf001).collect()}
     extract = read_source(spark, sf001, "customer_extract")
     assert filled[("customer_extract", "segment")] == extract.where("segment IS NULL").count()
+
+
+def test_replaced_table_is_empty(spark, tmp_path):
+    load.create_tables(spark, "replace_test", str(tmp_path))
+    spark.table("replace_test.dim_region").limit(0).unionAll(
+        spark.range(1).select(*[F.lit(None).cast(f.dataType) for f in spark.table("replace_test.dim_region").schema])
+    ).write.insertInto("replace_test.dim_region")
+    assert spark.table("replace_test.dim_region").count() == 1
+    load.create_tables(spark, "replace_test", str(tmp_path), replace=True)
+    assert spark.table("replace_test.dim_region").count() == 0

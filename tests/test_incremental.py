@@ -20,13 +20,26 @@ def test_nightly_load_matches_fact_build(spark, odd_dir):
     assert_matches(jobs.nightly_warehouse_load(spark, odd_dir), odd_dir, load.NIGHTLY_WAREHOUSE_LOAD_SQL)
 
 
+class StoppingStore(OrderStore):
+    """Fails when a third run of files arrives."""
+
+    merges = 0
+
+    def merge(self, raw):
+        self.merges += 1
+        if self.merges == 3:
+            raise InterruptedError
+        return super().merge(raw)
+
+
 def test_resume_after_stop_and_redelivery(spark, odd_dir):
     raw = read_source(spark, odd_dir, "order_export_raw")
     customers = read_source(spark, odd_dir, "customer_extract")
     products = read_source(spark, odd_dir, "product_catalog")
     wh = Warehouse.for_run(spark, "resume-test")
-    store = OrderStore(wh, customers, products, buckets=8)
-    assert incremental.merge_export_files(store, raw, max_runs=2) == 2
+    store = StoppingStore(wh, customers, products, buckets=8)
+    with pytest.raises(InterruptedError):
+        incremental.merge_export_files(store, raw)
     # A new process picks up the same folder and continues at the first unrecorded file.
     resumed = OrderStore(wh, customers, products, buckets=8)
     incremental.merge_export_files(resumed, raw)

@@ -102,16 +102,6 @@ def test_partitioned_write_and_snapshot(spark, odd_dir):
     assert frozen.count() == fact.count()
 
 
-def test_spreading_a_single_split_scan_keeps_rows(spark, sf001, monkeypatch):
-    from starmart.sources import tables
-
-    monkeypatch.setattr(tables, "SPREAD_MIN_BYTES", 0)
-    plain = tables.read_source(spark, sf001, "order_export_raw")
-    spread = tables.read_source(spark, sf001, "order_export_raw", spread=True)
-    assert spread.rdd.getNumPartitions() >= min(spark.sparkContext.defaultParallelism, 2)
-    assert sorted(map(repr, spread.collect())) == sorted(map(repr, plain.collect()))
-
-
 def test_command_line_lists_every_job(capsys):
     from starmart.__main__ import available_jobs, main
 

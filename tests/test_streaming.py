@@ -65,3 +65,20 @@ def test_customer_stream_applies_each_batch_once(spark, sf001):
     assert sorted(map(tuple, result.collect())) == sorted(map(tuple, folded.collect()))
     applied = [r[0] for r in wh.read("applied_batches").orderBy("batch_date").collect()]
     assert applied == [dt.date(2023, 1, 1), *dates]
+
+
+def test_batch_split_over_two_runs_loses_no_row(spark, sf001):
+    extract = read_source(spark, sf001, "customer_extract")
+    batches = read_source(spark, sf001, "customer_batches")
+    root = tempfile.mkdtemp(prefix="starmart-csplit-", dir="/tmp")
+    landing, checkpoint = os.path.join(root, "landing"), os.path.join(root, "checkpoint")
+    wh = Warehouse(spark, os.path.join(root, "wh"))
+    CustomerHistoryStream(wh).apply(extract, history.EXTRACT_AS_OF)
+    last = batches.select(F.max("batch_date")).first()[0]
+    late = (F.col("batch_date") == F.lit(last)) & (F.col("customer_key") % 2 == 0)
+    batches.where(~late).coalesce(1).write.parquet(landing)
+    run_customer_stream(spark, landing, CustomerHistoryStream(wh), checkpoint)
+    batches.where(late).coalesce(1).write.mode("append").parquet(landing)
+    result = run_customer_stream(spark, landing, CustomerHistoryStream(wh), checkpoint)
+    folded = history.customer_history(extract, batches)
+    assert sorted(map(tuple, result.collect())) == sorted(map(tuple, folded.collect()))
