@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.shared import free_name
+from starmart.llm.shared import free_name, stored
 
 FIELD = "<*>"
 
@@ -39,10 +39,13 @@ def remove_template_lines(
         .select("doc", "place", F.transform("words", lambda w: F.when(w.rlike("[0-9]"), FIELD).otherwise(w)).alias("words"))
         .select("doc", "place", "words", F.xxhash64("words").alias("line"), F.xxhash64(F.size("words"), F.slice("words", 1, leading_words)).alias("leaf"))
     )
-    per_doc = parsed.groupBy("leaf", "line", "doc").agg(F.any_value("words").alias("words"))
-    distinct = per_doc.groupBy("leaf", "line").agg(F.count("*").alias("docs"), F.any_value("words").alias("words"))
-    busy = distinct.groupBy("leaf").agg(F.sum("docs").alias("n")).where(F.col("n") >= least_docs).select("leaf")
-    cells = distinct.join(busy, "leaf").select("leaf", "line", "docs", F.posexplode("words").alias("at", "word"))
+    placed = stored(parsed.drop("words"), "lines")
+    distinct = placed.select("leaf", "line", "doc").distinct().groupBy("leaf", "line").agg(F.count("*").alias("docs"))
+    # Written first, so that Spark knows its size when it plans the join: only lines in
+    # leaves that enough documents reach are spelled out, and no others are moved.
+    busy = stored(distinct.groupBy("leaf").agg(F.sum("docs").alias("n")).where(F.col("n") >= least_docs).select("leaf"), "leaves")
+    spelled = parsed.join(busy, "leaf").groupBy("leaf", "line").agg(F.any_value("words").alias("words"))
+    cells = spelled.join(distinct, ["leaf", "line"]).select("leaf", "line", "docs", F.posexplode("words").alias("at", "word"))
     constant = cells.groupBy("leaf", "at", "word").agg(F.sum("docs").alias("n")).where((F.col("n") >= least_docs) & (F.col("word") != FIELD))
     field = F.when(F.col("n").isNull(), FIELD).otherwise(F.col("word"))
     followed = cells.join(constant, ["leaf", "at", "word"], "left").groupBy("leaf", "line").agg(
@@ -56,7 +59,7 @@ def remove_template_lines(
     )
     many = recurring.groupBy("template").agg(F.sum("docs").alias("n")).where(F.col("n") >= least_docs).select("template")
     recurring = recurring.join(many, "template").select("line").distinct()
-    removed = parsed.select("doc", "place", "line").join(recurring, "line").groupBy("doc").agg(F.collect_set("place").alias("places"))
+    removed = placed.select("doc", "place", "line").join(recurring, "line").groupBy("doc").agg(F.collect_set("place").alias("places"))
     doc, places = free_name(docs, "doc"), free_name(docs, "places")
     joined = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), key.alias(doc)).join(
         removed.toDF(doc, places), doc, "left"
