@@ -8,24 +8,21 @@ from pyspark.sql import functions as F
 from starmart.llm.shared import stored
 
 
-def components(links: DataFrame) -> DataFrame:
-    """(node, root) for every node of the links (a, b); the root is the smallest node it reaches.
+def hang_lower(edges: DataFrame) -> DataFrame:
+    """One large-star and one small-star step on edges (u, v) with u > v.
 
-    Large-star and small-star steps alternate: each links nodes to the smallest one they
-    know, until all of a component hang on its root. No step gathers the neighbours of a
-    node, and each result is written, so a lost executor costs one step at most.
+    Each links nodes to the smallest one they know. Repeated until `state` stays the same,
+    they leave every node of a component on its smallest one. No step gathers the
+    neighbours of a node, and each result is written, so a lost executor costs one step.
     """
-    edges, before = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u <> v").distinct(), None
-    while True:
-        both = edges.unionAll(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        large = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        parent = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = large.join(parent, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        edges = stored(small.unionAll(parent.select("u", F.col("m").alias("v"))).distinct(), "component-links")
-        now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()
-        if now == before:
-            break
-        before = now
-    roots = edges.select(F.col("v").alias("node")).distinct()
-    return edges.select(F.col("u").alias("node"), F.col("v").alias("root")).unionAll(roots.select("node", F.col("node").alias("root")))
+    both = edges.unionAll(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    large = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+    parent = large.groupBy("u").agg(F.min("v").alias("m"))
+    small = large.join(parent, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return stored(small.unionAll(parent.select("u", F.col("m").alias("v"))).distinct(), "component-links")
+
+
+def state(edges: DataFrame) -> tuple:
+    """Number and hash of the edges."""
+    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first())

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.bags import HASH_BITS, chunks, mix, shingle_bags, whole
-from starmart.llm.components import components
+from starmart.llm.components import hang_lower, state
 from starmart.llm.shared import keep_listed, stored
 
 SHINGLE_WORDS, SIMILARITY = 5, 0.8
@@ -28,6 +28,8 @@ SHINGLE_WORDS, SIMILARITY = 5, 0.8
 BANDS, ROWS = 25, 5
 #: Places that order a bucket, and how far apart neighbours may stand.
 SORTED_PLACES, REACH = 40, 8
+#: Orders of a bucket grow by one a round up to this number, as fewer buckets stay open.
+MOST_ORDERS = 4
 #: Share of places in which neighbours must agree to be compared; a pair at the similarity
 #: limit has less once in 50,000 times.
 LEAST_AGREEMENT = 0.65
@@ -110,7 +112,7 @@ def _signed(bands: int, rows: int, words: int):
 
 
 def _compared(words: int, least: float):
-    """Function for mapInArrow from (a, b, text of a, text of b) to the pairs (a, b) that are alike."""
+    """Function for mapInArrow from (a, b, text of a, text of b) to (a, b, alike)."""
 
     def compare(batches):
         for batch in batches:
@@ -122,7 +124,7 @@ def _compared(words: int, least: float):
                 total = sum(np.bincount((k >> np.uint64(HASH_BITS)).astype(np.int64), c, minlength=n) for k, c in ((keys, counts), (others, times)))
                 shared = np.bincount((common >> np.uint64(HASH_BITS)).astype(np.int64), np.minimum(counts[left], times[right]), minlength=n)
                 alike = pa.array(shared >= least * (total - shared) - 1e-9)
-                yield pa.RecordBatch.from_arrays([batch.column(k).slice(first, n) for k in (0, 1)], names=["a", "b"]).filter(alike)
+                yield pa.RecordBatch.from_arrays([*(batch.column(k).slice(first, n) for k in (0, 1)), alike], names=["a", "b", "alike"])
 
     return compare
 
@@ -157,13 +159,13 @@ def _neighbours(reach: int, places: int):
     return pair
 
 
-def _links(pairs: DataFrame, texts: DataFrame, words: int, least: float) -> DataFrame:
-    """Those of the pairs (a, b) whose texts are at least as similar as `least`."""
+def _judged(pairs: DataFrame, texts: DataFrame, words: int, least: float) -> DataFrame:
+    """The pairs (a, b), and whether their texts are at least as similar as `least`."""
     left = texts.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
     right = texts.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
     kind = texts.schema["id"].dataType.simpleString()
     joined = pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b")
-    return joined.mapInArrow(_compared(words, least), f"a {kind}, b {kind}")
+    return joined.mapInArrow(_compared(words, least), f"a {kind}, b {kind}, alike boolean")
 
 
 def near_duplicate_classes(
@@ -195,35 +197,38 @@ def near_duplicate_classes(
     candidates = stored(keep_listed(texts, [F.col("id")], listed).dropDuplicates(["id"]), "candidates")
     pairs = members.where("member <> least").select(F.col("member").alias("a"), F.col("least").alias("b"))
     members = stored(members.drop("least").join(single.select("member", "places"), "member"), "members")
-    found, tried, turn = None, None, 0
+    edges, merged, tried, turn = None, None, None, 0
     while True:
         pairs = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-        pairs = stored(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
-        tried = pairs if tried is None else tried.unionAll(pairs)
-        links = stored(_links(pairs, candidates, words, least), "links")
-        if links.isEmpty() and turn:
+        pairs = pairs if tried is None else pairs.join(tried.select("a", "b"), ["a", "b"], "left_anti")
+        judged = stored(_judged(pairs, candidates, words, least), "judged-pairs")
+        tried = judged if tried is None else tried.unionAll(judged)
+        links = judged.where("alike").select(F.col("a").alias("u"), F.col("b").alias("v"))
+        edges = hang_lower(links if edges is None else edges.unionAll(links))
+        before, merged = merged, state(edges)
+        if turn and merged == before and links.isEmpty():
             break
-        found = links if found is None else found.unionAll(links)
-        merged = components(found)
-        classed = members.join(merged, members["member"] == merged["node"], "left").select(
-            "bucket", "member", "places", F.coalesce("root", "member").alias("class")
+        parents = edges.groupBy("u").agg(F.min("v").alias("parent"))
+        classed = members.join(parents, members["member"] == parents["u"], "left").select(
+            "bucket", "member", "places", F.coalesce("parent", "member").alias("class")
         )
         open_ = classed.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high")
         members = stored(classed.join(open_.select("bucket"), "bucket"), "members")
-        # Another stretch of the signature decides the order in each bucket and round.
-        start = F.pmod(F.xxhash64("bucket", F.lit(turn)), F.lit(bands * rows - SORTED_PLACES)).cast("int") + 1
-        order = F.substring("places", start, F.lit(SORTED_PLACES))
+        # Another stretch of the signature decides each order of each bucket.
+        turn += 1
+        orders = [F.xxhash64("bucket", F.lit(turn), F.lit(k)) for k in range(min(turn, MOST_ORDERS))]
+        start = F.pmod("bucket", F.lit(bands * rows - SORTED_PLACES)).cast("int") + 1
         pairs = (
-            members.select("bucket", order.alias("order"), "member", "class", "places")
+            members.withColumn("bucket", F.explode(F.array(*orders)))
+            .withColumn("order", F.substring("places", start, F.lit(SORTED_PLACES)))
             .repartitionByRange("bucket", "order", "member")
             .sortWithinPartitions("bucket", "order", "member")
             .select("bucket", "member", "class", "places")
             .mapInArrow(_neighbours(REACH, bands * rows), f"a {kind}, b {kind}")
         )
-        turn += 1
     firsts = same.select("bag", "member")
     known = signed.join(firsts, "bag", "left").select("id", F.coalesce("member", "id").alias("member")).distinct()
-    known = known.join(merged, known["member"] == merged["node"], "left").select("id", F.coalesce("root", "member").alias("member"))
+    known = known.join(edges, known["member"] == edges["u"], "left").select("id", F.coalesce("v", "member").alias("member"))
     ids = docs.select(F.col(id_col).alias("doc_id"))
     return ids.join(known, ids["doc_id"] == known["id"], "left").select("doc_id", F.col("member").alias("class_id"))
 
