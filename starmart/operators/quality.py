@@ -78,14 +78,14 @@ def not_null_violations(df: DataFrame, cols: list[str] = FACT_REQUIRED) -> DataF
 def grain_violations(df: DataFrame, key: str = "order_id") -> DataFrame:
     """Keys held by more than one row, with row and distinct-row counts.
 
-    Rows are first collapsed to (row, multiplicity), so the second grouping sees each
-    distinct row once however often it repeats.
+    Keys are counted first, on the key column alone; whole rows are compared only for the
+    few keys that repeat.
     """
-    rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    per_key = rows.where(F.col(key).isNotNull()).groupBy(key).agg(
+    repeated = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    rows = df.join(repeated.select(key), key, "left_semi").groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    return rows.groupBy(key).agg(
         F.sum("_copies").cast("bigint").alias("row_count"), F.count(F.lit(1)).cast("bigint").alias("distinct_rows")
     )
-    return per_key.where(F.col("row_count") > 1)
 
 
 def batch_key_conflicts(batches: DataFrame, keys: list[str] = ("batch_date", "customer_key")) -> DataFrame:
