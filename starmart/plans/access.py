@@ -1,10 +1,10 @@
 """What each login may see: rows and revenue per principal.
 
 Visibility is decided per principal before anything is summed, but the sums are formed
-from small aggregates rather than by copying fact rows per viewer: the fact is reduced
-once to (region, rep) cells, and a principal's visible rows are its regions' rows plus
-its reps' rows minus the rows reached both ways (inclusion-exclusion). Many managers of
-one region therefore cost one row each, not one copy of the region's facts each.
+from small aggregates rather than by copying fact rows per viewer: a principal's visible
+rows are its regions' totals plus its reps' totals minus the rows reached both ways
+(inclusion-exclusion). Many managers of one region therefore cost one row each, not one
+copy of the region's facts or reps each.
 """
 
 from __future__ import annotations
@@ -104,14 +104,17 @@ def principal_visibility(fact: DataFrame, entitlements: DataFrame) -> DataFrame:
     )
     regions = principal_regions(entitlements)
     reps = principal_reps(entitlements)
+    per_region, per_rep = _totals(fact, ["region_key"]), _totals(fact, ["sales_rep_key"])
+    by_region = regions.join(per_region, "region_key").groupBy("principal").agg(*_sum_measures(per_region, "r"))
+    by_rep = reps.join(per_rep, "sales_rep_key").groupBy("principal").agg(*_sum_measures(per_rep, "s"))
+    # Rows reached both ways: only logins that hold a region and a rep key have any.
     cells = _totals(fact, ["region_key", "sales_rep_key"])
-    by_region = (
-        regions.join(cells, "region_key").groupBy("principal").agg(*_sum_measures(cells, "r"))
-    )
-    by_rep_cells = reps.join(cells, "sales_rep_key")
-    by_rep = by_rep_cells.groupBy("principal").agg(*_sum_measures(cells, "s"))
-    both = by_rep_cells.join(regions, ["principal", "region_key"], "left_semi").groupBy("principal").agg(
-        *_sum_measures(cells, "b")
+    both = (
+        reps.join(regions, "principal", "left_semi")
+        .join(cells, "sales_rep_key")
+        .join(regions, ["principal", "region_key"], "left_semi")
+        .groupBy("principal")
+        .agg(*_sum_measures(cells, "b"))
     )
     # One scalar subquery (one scan of the fact) for the totals executives and finance see.
     everything = fact.select(
