@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from starmart.operators import access, dimensions, facts, quality, staging
 from starmart.operators.calendar import ORDER_SPAN
 from starmart.plans import access as access_plans
-from starmart.plans import analysis, approx, history, load, measures, reports, time_measures
+from starmart.plans import analysis, approx, history, load, measures, profile, reports, restatement, retention, sales_force, time_measures
 from starmart.plans.model import StarModel
+from starmart.schemas import SOURCE_SCHEMAS
 from starmart.sources.tables import read_source
 from starmart.streaming import incremental
 from starmart.streaming.order_store import OrderStore
@@ -573,3 +574,41 @@ def discount_band_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 def customer_rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Recency, frequency and monetary scores per customer for account targeting."""
     return reports.customer_rfm_scores(_model(spark, source_dir, "customer"))
+
+
+# Sales force, retention and restatements ----------------------------------------------
+
+
+def rep_quota_attainment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per sales rep and quarter against the rep's quota."""
+    (quotas,) = _read(spark, source_dir, "rep_quotas")
+    return sales_force.rep_quota_attainment(_model(spark, source_dir, "rep"), quotas)
+
+
+def rep_league_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, rank and share of every rep per fiscal year and continent."""
+    return sales_force.rep_league_table(_model(spark, source_dir, "rep", "region"))
+
+
+def customer_churn_by_segment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers of all channels lost and retained per segment and year."""
+    fact, shop, known, shoppers = _read(spark, source_dir, "fact_sales", "shop_sales", "customer_extract", "shop_customers")
+    return retention.customer_churn_by_segment([fact, shop], [known, shoppers])
+
+
+def revenue_restatement_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per order month as known at each month's end, beside the final figure."""
+    raw, customers, products = _read(spark, source_dir, "order_export_raw", "customer_extract", "product_catalog")
+    return restatement.revenue_restatement_by_month(raw, customers, products)
+
+
+def sliced_time_measures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Time measures per category for Enterprise customers in Europe, shown for FY2024."""
+    model = _model(spark, source_dir, "customer", "product", "region")
+    shown = (dt.date(2024, 4, 1), dt.date(2025, 3, 31))
+    return time_measures.sliced_time_measures(model, {"continent": ["Europe"], "segment": ["Enterprise"]}, shown)
+
+
+def profile_source_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Missing, blank and distinct values and the range of every source column."""
+    return profile.profile_tables({name: read_source(spark, source_dir, name) for name in SOURCE_SCHEMAS})

@@ -132,6 +132,36 @@ class StarModel:
     def with_fact(self, fact: DataFrame) -> "StarModel":
         return StarModel(fact, self.customers, self.products, self.regions, self.reps)
 
+    def where(self, filters: dict[str, list]) -> "StarModel":
+        """The model under dashboard slicers, for any report or measure to run on.
+
+        `filters` maps model columns to allowed values (None allows NULL). A dimension
+        filter restricts its dimension and, through it, the fact; lines that match no row
+        of a filtered dimension drop out. Dimensions never restrict each other.
+        """
+        by_owner: dict[str, dict[str, list]] = {}
+        for column, values in filters.items():
+            by_owner.setdefault(owner(column), {})[column] = values
+        fact, dims = self.fact, {}
+        for column, values in by_owner.pop("fact", {}).items():
+            fact = fact.where(_value_filter(F.col(column), values))
+        for column, values in by_owner.pop("calendar", {}).items():
+            day = date_from_key(F.col("date_key"))
+            fact = fact.where(day.isNotNull() & _value_filter(CALENDAR[column](day), values))
+        for name, chosen in by_owner.items():
+            fact_key, dim_key, columns = DIMENSIONS[name]
+            dims[name] = self.dimension(name)
+            for column, values in chosen.items():
+                dims[name] = dims[name].where(_value_filter(F.col(columns[column]), values))
+            fact = fact.join(dims[name].select(F.col(dim_key).alias(fact_key)), fact_key, "left_semi")
+        return StarModel(
+            fact.select(*self.fact.columns),
+            dims.get("customer", self.customers),
+            dims.get("product", self.products),
+            dims.get("region", self.regions),
+            dims.get("rep", self.reps),
+        )
+
 
 def owner(column: str) -> str:
     if column in FACT_OWN:

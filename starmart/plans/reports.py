@@ -18,6 +18,7 @@ from starmart.operators.calendar import ORDER_SPAN, facts_in_span
 from starmart.operators.ordering import rank_desc
 from starmart.plans.model import StarModel, drill_down, slice_measures
 from starmart.plans.sqlparts import FACT_DAYS
+from starmart.sources.warehouse import ensure_checkpointing
 
 
 def executive_kpis(model: StarModel) -> DataFrame:
@@ -460,15 +461,17 @@ def customer_rfm_scores(model: StarModel, span=ORDER_SPAN, bands: int = 5) -> Da
     score = bands − floor(bands × (rank − 1) ÷ customers), rank 1 being the most recent
     last order, the most distinct orders or the highest net revenue. Ties share a rank.
 
-    Ranks come from the distributed sort-and-offset ranker, never a one-task window.
+    Ranks come from the distributed sort-and-offset ranker, never a one-task window. The
+    fact is read once: the figures per customer are checkpointed before they are ranked.
     """
+    ensure_checkpointing(model.fact.sparkSession)
     lines = facts_in_span(model.fact, *span)
     per_customer = lines.groupBy("customer_key").agg(
         F.max("order_day").alias("last_order_date"),
         F.count_distinct("order_id").cast("bigint").alias("frequency"),
         money(F.sum("net_amount")).alias("monetary"),
     )
-    known = per_customer.join(model.customers.select("customer_key"), "customer_key", "left_semi")
+    known = per_customer.join(model.customers.select("customer_key"), "customer_key", "left_semi").checkpoint()
     rows = known.withColumn("recency_days", F.datediff(F.lit(span[1]), "last_order_date").cast("bigint"))
     rows = rows.withColumn("_recency_score", -F.col("recency_days"))
     rows = rank_desc(rows, "_recency_score", name="_r_rank", null_as=None)

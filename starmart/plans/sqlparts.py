@@ -9,8 +9,8 @@ fd AS (
   FROM fact_sales
 )"""
 
-# The raw export typed and deduplicated as staging does, with the trimmed id as k.
-STAGED = r"""
+# The raw export typed as staging does, with the trimmed id as k.
+PARSED = r"""
 typed AS (
   SELECT *,
     trim(order_id, ' ' || chr(9) || chr(13) || chr(10)) AS k,
@@ -35,12 +35,18 @@ typed AS (
     CASE WHEN regexp_full_match(t_price, '-?[0-9]+(\.[0-9]{1,2})?') THEN TRY_CAST(t_price AS DECIMAL(18,2)) END AS unit_price,
     CASE WHEN regexp_full_match(t_net, '-?[0-9]+(\.[0-9]{1,2})?') THEN TRY_CAST(t_net AS DECIMAL(18,2)) END AS net_amount
   FROM typed
-), staged AS (
+)"""
+
+# Which row of an id staging prefers.
+STAGING_ORDER = """order_date ASC NULLS FIRST, exported_at, source_file,
+        r1 NULLS FIRST, r2 NULLS FIRST, r3 NULLS FIRST, r4 NULLS FIRST, r5 NULLS FIRST, r6 NULLS FIRST,
+        r7 NULLS FIRST, r8 NULLS FIRST"""
+
+# The typed export deduplicated, resolved and built into fact lines.
+STAGED = f"""{PARSED}, staged AS (
   SELECT * FROM (
     SELECT *, ROW_NUMBER() OVER (
-      PARTITION BY k ORDER BY order_date ASC NULLS FIRST, exported_at, source_file,
-        r1 NULLS FIRST, r2 NULLS FIRST, r3 NULLS FIRST, r4 NULLS FIRST, r5 NULLS FIRST, r6 NULLS FIRST,
-        r7 NULLS FIRST, r8 NULLS FIRST) AS rn
+      PARTITION BY k ORDER BY {STAGING_ORDER}) AS rn
     FROM parsed) WHERE rn = 1
 ), resolved AS (
   SELECT s.*, c.region_key AS customer_region_key,

@@ -82,6 +82,20 @@ ENTITLEMENTS = _schema(
     ("sales_rep_key", LongType()),
     ("region_key", LongType()),
 )
+REP_QUOTAS = _schema(
+    ("sales_rep_key", LongType()),
+    ("year", LongType()),
+    ("quarter", StringType()),
+    ("quota", MONEY),
+)
+SHOP_SALES = _schema(
+    ("order_id", LongType()),
+    ("date_key", LongType()),
+    ("customer_key", LongType()),
+    ("product_key", LongType()),
+    ("quantity", LongType()),
+    ("net_amount", MONEY),
+)
 PRODUCT_CATALOG = _schema(
     ("product_key", LongType()),
     ("product_name", StringType()),
@@ -103,6 +117,9 @@ SOURCE_SCHEMAS: dict[str, StructType] = {
     "customer_batches": CUSTOMER_BATCHES,
     "sales_reps": SALES_REPS,
     "entitlements": ENTITLEMENTS,
+    "rep_quotas": REP_QUOTAS,
+    "shop_customers": CUSTOMER_EXTRACT,
+    "shop_sales": SHOP_SALES,
     "product_catalog": PRODUCT_CATALOG,
     "geo_regions": GEO_REGIONS,
 }

@@ -16,6 +16,9 @@ TABLES = [
     "customer_batches",
     "sales_reps",
     "entitlements",
+    "rep_quotas",
+    "shop_customers",
+    "shop_sales",
     "product_catalog",
     "geo_regions",
 ]
