@@ -352,12 +352,19 @@ FROM c
 """
 
 
-def pct_of_total_revenue(model: StarModel) -> DataFrame:
-    """Each customer segment's share of all net revenue, unknown customers included in
-    the total."""
-    per_segment = slice_measures(model, ["net_revenue"], ["segment"])
+def revenue_rank(model: StarModel, by: list[str], within: list[str] = ()) -> DataFrame:
+    """Groups of any model columns `by`, ranked by net revenue among the groups that share
+    the `within` columns. Only groups with sales are listed."""
+    cells = slice_measures(model, ["net_revenue"], [*within, *by])
+    return rank_desc(cells, "net_revenue", within, name="revenue_rank")
+
+
+def pct_of_total_revenue(model: StarModel, by: list[str] = ("segment",)) -> DataFrame:
+    """Each group's share of all net revenue, by customer segment unless `by` names other
+    columns. Lines that match no dimension row count in the total."""
+    cells = slice_measures(model, ["net_revenue"], by)
     total = model.fact.select(F.sum("net_amount")).scalar()
-    return per_segment.select("segment", "net_revenue", divide_or(F.col("net_revenue"), total).alias("pct_of_total"))
+    return cells.select(*by, "net_revenue", divide_or(F.col("net_revenue"), total).alias("pct_of_total"))
 
 
 PCT_OF_TOTAL_REVENUE_SQL = """

@@ -58,6 +58,13 @@ def test_slicers_restrict_every_report(small):
     assert {r["segment"] for r in measures.pct_of_total_revenue(smb).collect()} == {"SMB"}
 
 
+def test_ranks_and_shares_of_any_grouping(small):
+    ranks = measures.revenue_rank(small, ["category"], within=["rep_name"]).collect()
+    assert {tuple(r) for r in ranks} == {("Cy", "Tools", 30, 1), ("Cy", "Cloud", 10, 2), ("Di", "Cloud", 7, 1), ("Di", "Tools", 5, 2)}
+    shares = measures.pct_of_total_revenue(small, ["category"]).collect()
+    assert {r["category"]: round(r["pct_of_total"] * 52) for r in shares} == {"Cloud": 17, "Tools": 35}
+
+
 def test_slicers_take_nulls_and_dates(small):
     assert [r["order_id"] for r in small.where({"segment": [None]}).fact.collect()] == [2]
     assert {r["order_id"] for r in small.where({"year": [2024], "category": ["Cloud"]}).fact.collect()} == {1}
