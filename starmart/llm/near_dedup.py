@@ -4,11 +4,11 @@ A text is a bag of word shingles, each weighted by how often it occurs. Signatur
 a place with the probability of the bags' weighted Jaccard similarity. Texts that agree in
 a whole band of places meet in a bucket, and true overlaps are counted from the texts.
 
-Buckets are not expanded into pairs. First every member is compared with the smallest one.
-Then each bucket is sorted by further places of the signatures, which brings the most
-similar members together, and neighbours of different classes are compared. Classes that
-turn out linked are merged, buckets of one class are done, and the others are sorted by
-other places, until a round finds no link.
+Buckets are not expanded into rows of pairs. First every member is compared with the
+smallest one, and what is linked becomes a class. Buckets that still hold several classes
+are then dealt out in blocks, and every two blocks meet in a task that compares all of their
+texts, unless both are of one class. So no link within a bucket is missed, and rows grow
+with the number of blocks, not of pairs.
 """
 
 from __future__ import annotations
@@ -26,13 +26,10 @@ from starmart.llm.shared import keep_listed, stored
 SHINGLE_WORDS, SIMILARITY = 5, 0.8
 #: A pair at the similarity limit misses all bands once in 20,000 times.
 BANDS, ROWS = 25, 5
-#: Places that order a bucket, and how far apart neighbours may stand.
-SORTED_PLACES, REACH = 40, 8
-#: Orders of a bucket grow by one a round up to this number, as fewer buckets stay open.
-MOST_ORDERS = 4
-#: Share of places in which neighbours must agree to be compared; a pair at the similarity
-#: limit has less once in 50,000 times.
-LEAST_AGREEMENT = 0.65
+#: Bytes of text in a block, and what each text counts on top, which bounds their number.
+BLOCK_BYTES, TEXT_BYTES = 4 << 20, 4096
+#: Shingles that more texts of a task share are counted by matrix products, so many at once.
+COMMON, COLUMNS = 48, 1024
 
 _ELEMENT = np.uint64((1 << HASH_BITS) - 1)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -82,9 +79,9 @@ def bag_signatures(keys: np.ndarray, counts: np.ndarray, texts: int, places: int
 
 
 def _signed(bands: int, rows: int, words: int):
-    """Function for mapInArrow from (id, text) to (id, bag, bands, places).
+    """Function for mapInArrow from (id, text) to (id, bag, bands, load).
 
-    A bag is known by 16 bytes of hash, and every place of the signature by one.
+    A bag is known by 16 bytes of hash; the load is what the text adds to a block.
     """
 
     def sign(batches):
@@ -103,10 +100,8 @@ def _signed(bands: int, rows: int, words: int):
                 empty = np.bincount(text, minlength=n) == 0
                 lists = pa.ListArray.from_arrays(pa.array(np.arange(0, n * bands + 1, bands, dtype=np.int32)), pa.array(band.reshape(-1).view(np.int64)))
                 bags = pa.array([None if none else b.tobytes() for none, b in zip(empty, bag)], pa.binary())
-                places = [row.tobytes() for row in (mix(signature.reshape(n, -1)) >> np.uint64(56)).astype(np.uint8)]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, n), bags, lists, pa.array(places, pa.binary())], names=["id", "bag", "bands", "places"]
-                )
+                load = pa.array(np.diff(offsets) + TEXT_BYTES, pa.int64())
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, n), bags, lists, load], names=["id", "bag", "bands", "load"])
 
     return sign
 
@@ -129,34 +124,101 @@ def _compared(words: int, least: float):
     return compare
 
 
-def _neighbours(reach: int, places: int):
-    """Function for mapInArrow from sorted (bucket, member, class, places) to pairs (a, b): each member
-    with the one whose signature is most like its own, among those of other classes that stand at
-    most `reach` rows above it in the bucket."""
-
-    def pair(batches):
-        tail = None
+def _overlaps(column: np.ndarray, row: np.ndarray, n: int) -> np.ndarray:
+    """How many columns each two of `n` rows share, above the diagonal. Columns ascend, and rows within them."""
+    shared = np.zeros(n * n, dtype=np.float32)
+    starts = np.flatnonzero(np.append(True, column[1:] != column[:-1]))
+    sizes = np.diff(np.append(starts, len(column)))
+    size = np.repeat(sizes, sizes)
+    few = size <= COMMON
+    at, of = row[few], column[few]
+    for step in range(1, min(COMMON, len(at))):
+        same = of[step:] == of[:-step]
+        if not same.any():
+            break
+        shared += np.bincount(at[:-step][same] * n + at[step:][same], minlength=n * n)
+    shared = shared.reshape(n, n)
+    at, of = row[~few], np.repeat(np.cumsum(sizes > COMMON) - 1, sizes)[~few]
+    for first in range(0, int(of[-1]) + 1 if of.size else 0, COLUMNS):
+        low, high = np.searchsorted(of, [first, first + COLUMNS])
+        there = np.zeros((n, COLUMNS), dtype=np.float32)
+        there[at[low:high], of[low:high] - first] = 1
+        shared += there @ there.T
+    return np.triu(shared, 1)
+
+
+def _links(rows: pa.Table, words: int, least: float) -> pa.RecordBatch:
+    """From whole tasks (task, member, text) to links (a, b) that connect what is alike within a task."""
+    n, task = rows.num_rows, rows["task"].to_numpy().view(np.uint64)
+    elements, texts = [], []
+    for first, body, offsets in chunks(rows["text"].combine_chunks()):
+        keys, times = shingle_bags(body, offsets, words)
+        # The second, third and further occurrence of a shingle are elements of their own.
+        nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+        elements.append(mix(np.repeat(keys & _ELEMENT, times) + nth.astype(np.uint64) * _STEP))
+        texts.append(np.repeat((keys >> np.uint64(HASH_BITS)).astype(np.int64) + first, times))
+    text = np.concatenate(texts)
+    column = mix(np.concatenate(elements) ^ mix(task)[text])
+    order = np.argsort(column, kind="stable")
+    shared = _overlaps(column[order], text[order], n)
+    a, b = np.nonzero(shared)
+    both, weight = shared[a, b].astype(np.float64), np.bincount(text, minlength=n)
+    alike = both >= least * (weight[a] + weight[b] - both) - 1e-9
+    a, b, label = a[alike], b[alike], np.arange(n)
+    while (label[a] != label[b]).any():
+        low = np.minimum(label[a], label[b])
+        np.minimum.at(label, a, low)
+        np.minimum.at(label, b, low)
+    linked, member = np.flatnonzero(label != np.arange(n)), rows["member"].combine_chunks()
+    return pa.RecordBatch.from_arrays([member.take(pa.array(linked)), member.take(pa.array(label[linked]))], names=["a", "b"])
+
+
+def _linked(words: int, least: float):
+    """Function for mapInArrow from (task, member, text), sorted by task, to links (a, b)."""
+
+    def link(batches):
+        held = None
         for batch in batches:
-            rows = pa.Table.from_batches([batch] if tail is None else [tail, batch]).combine_chunks()
-            n, old = rows.num_rows, 0 if tail is None else tail.num_rows
-            if not n:
+            rows = pa.Table.from_batches([batch] if held is None else [*held.to_batches(), batch])
+            if not rows.num_rows:
                 continue
-            signature = np.frombuffer(b"".join(rows["places"].to_pylist()), dtype=np.uint8).reshape(n, places)
-            best, partner = np.full(n, LEAST_AGREEMENT), np.full(n, -1)
-            for step in range(1, min(reach, n - 1) + 1):
-                low, high = rows.slice(0, n - step), rows.slice(step)
-                apart = pc.and_(pc.equal(low["bucket"], high["bucket"]), pc.not_equal(low["class"], high["class"])).to_numpy()
-                at = np.flatnonzero(apart)
-                at = at[at + step >= old]
-                alike = (signature[at] == signature[at + step]).mean(axis=1)
-                better = alike > best[at + step]
-                best[at[better] + step], partner[at[better] + step] = alike[better], at[better]
-            found = np.flatnonzero(partner >= 0)
-            member = rows["member"].combine_chunks()
-            yield pa.RecordBatch.from_arrays([member.take(pa.array(found)), member.take(pa.array(partner[found]))], names=["a", "b"])
-            tail = rows.slice(max(n - reach, 0)).combine_chunks().to_batches()[0]
-
-    return pair
+            task = rows["task"].to_numpy()
+            size = np.cumsum(pc.binary_length(rows["text"]).fill_null(0).to_numpy() + TEXT_BYTES)
+            first = 0
+            # Small tasks are worked on together; the last one may go on in the next batch.
+            for end in np.flatnonzero(task[1:] != task[:-1]) + 1:
+                if size[end - 1] - size[first] >= BLOCK_BYTES // 4 or end == np.searchsorted(task, task[-1]):
+                    yield _links(rows.slice(first, end - first), words, least)
+                    first = end
+            held = rows.slice(first)
+        if held is not None:
+            yield _links(held, words, least)
+
+    return link
+
+
+def _blocks(classed: DataFrame) -> DataFrame:
+    """From (bucket, member, class, load) to (task, member): tasks in which all members of a bucket meet
+    that are not of one class. Large classes have blocks of their own."""
+    loads = classed.groupBy("bucket", "class").agg(F.sum("load").alias("of_class"))
+    large = F.col("of_class") > BLOCK_BYTES
+    several = loads.groupBy("bucket").agg(F.count("*").alias("classes"), F.sum(F.when(~large, F.col("of_class"))).alias("rest")).where("classes > 1")
+    parts = lambda load: F.ceil(F.col(load) / BLOCK_BYTES)
+    block = F.when(large, F.xxhash64("class", F.pmod(F.xxhash64("member"), parts("of_class")))).otherwise(F.pmod(F.xxhash64("class"), parts("rest")))
+    placed = stored(classed.join(loads.join(several, "bucket"), ["bucket", "class"]).select("bucket", block.alias("block"), "member", "class"), "blocks")
+    blocks = placed.groupBy("bucket", "block").agg(F.min("class").alias("low"), F.max("class").alias("high"))
+    others = blocks.toDF("bucket", "other", "other_low", "other_high")
+    meeting = blocks.join(others, "bucket").where("block <= other AND least(low, other_low) <> greatest(high, other_high)")
+    tasks = meeting.select("bucket", F.xxhash64("bucket", "block", "other").alias("task"), F.explode(F.array_distinct(F.array("block", "other"))).alias("block"))
+    return placed.join(tasks, ["bucket", "block"]).select("task", "member")
+
+
+def _settled(links: DataFrame) -> DataFrame:
+    """Links (u, v) from every node of a component to its smallest one."""
+    before, edges = None, hang_lower(links)
+    while (now := state(edges)) != before:
+        before, edges = now, hang_lower(edges)
+    return edges
 
 
 def _judged(pairs: DataFrame, texts: DataFrame, words: int, least: float) -> DataFrame:
@@ -183,49 +245,27 @@ def near_duplicate_classes(
     kind = texts.schema["id"].dataType.simpleString()
     signed = stored(
         texts.where(F.col("id").isNotNull()).mapInArrow(
-            _signed(bands, rows, words), f"id {kind}, bag binary, bands array<long>, places binary"
+            _signed(bands, rows, words), f"id {kind}, bag binary, bands array<long>, load long"
         ),
         "signatures",
     )
     # Texts with the same bag are one from here on, however many there are.
     same = signed.where(F.col("bag").isNotNull()).groupBy("bag").agg(F.min("id").alias("member"))
-    single = stored(signed.join(same, (signed["bag"] == same["bag"]) & (signed["id"] == same["member"])).select("member", "bands", "places"), "singles")
-    met = single.select("member", F.explode("bands").alias("bucket"))
-    shared = met.groupBy("bucket").agg(F.count("*").alias("n"), F.min("member").alias("least")).where("n > 1")
-    members = stored(met.join(shared, "bucket").select("bucket", "member", "least", F.col("member").alias("class")), "members")
-    listed = members.select("member").distinct()
-    candidates = stored(keep_listed(texts, [F.col("id")], listed).dropDuplicates(["id"]), "candidates")
-    pairs = members.where("member <> least").select(F.col("member").alias("a"), F.col("least").alias("b"))
-    members = stored(members.drop("least").join(single.select("member", "places"), "member"), "members")
-    edges, merged, tried, turn = None, None, None, 0
-    while True:
-        pairs = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-        pairs = pairs if tried is None else pairs.join(tried.select("a", "b"), ["a", "b"], "left_anti")
-        judged = stored(_judged(pairs, candidates, words, least), "judged-pairs")
-        tried = judged if tried is None else tried.unionAll(judged)
-        links = judged.where("alike").select(F.col("a").alias("u"), F.col("b").alias("v"))
-        edges = hang_lower(links if edges is None else edges.unionAll(links))
-        before, merged = merged, state(edges)
-        if turn and merged == before and links.isEmpty():
-            break
-        parents = edges.groupBy("u").agg(F.min("v").alias("parent"))
-        classed = members.join(parents, members["member"] == parents["u"], "left").select(
-            "bucket", "member", "places", F.coalesce("parent", "member").alias("class")
-        )
-        open_ = classed.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high")
-        members = stored(classed.join(open_.select("bucket"), "bucket"), "members")
-        # Another stretch of the signature decides each order of each bucket.
-        turn += 1
-        orders = [F.xxhash64("bucket", F.lit(turn), F.lit(k)) for k in range(min(turn, MOST_ORDERS))]
-        start = F.pmod("bucket", F.lit(bands * rows - SORTED_PLACES)).cast("int") + 1
-        pairs = (
-            members.withColumn("bucket", F.explode(F.array(*orders)))
-            .withColumn("order", F.substring("places", start, F.lit(SORTED_PLACES)))
-            .repartitionByRange("bucket", "order", "member")
-            .sortWithinPartitions("bucket", "order", "member")
-            .select("bucket", "member", "class", "places")
-            .mapInArrow(_neighbours(REACH, bands * rows), f"a {kind}, b {kind}")
-        )
+    single = stored(signed.join(same, (signed["bag"] == same["bag"]) & (signed["id"] == same["member"])).select("member", "bands", "load"), "singles")
+    met = single.select("member", "load", F.explode("bands").alias("bucket"))
+    shared = met.groupBy("bucket").agg(
+        F.count("*").alias("n"), F.min("member").alias("least"), *(F.bit_xor(F.xxhash64("member", F.lit(k))).alias(f"all{k}") for k in (0, 1))
+    )
+    # Of buckets with the same members, one is enough.
+    shared = shared.where("n > 1").groupBy("n", "least", "all0", "all1").agg(F.min("bucket").alias("bucket")).select("bucket", "least")
+    members = stored(met.join(shared, "bucket").select("bucket", "member", "least", "load"), "members")
+    candidates = stored(keep_listed(texts, [F.col("id")], members.select("member").distinct()).dropDuplicates(["id"]), "candidates")
+    pairs = members.where("member <> least").select(F.col("member").alias("a"), F.col("least").alias("b")).distinct()
+    edges = _settled(_judged(pairs, candidates, words, least).where("alike").select(F.col("a").alias("u"), F.col("b").alias("v")))
+    classed = members.join(edges, members["member"] == edges["u"], "left").select("bucket", "member", F.coalesce("v", "member").alias("class"), "load")
+    meeting = _blocks(classed).join(candidates, F.col("member") == F.col("id")).select("task", "member", "text")
+    links = meeting.repartition("task").sortWithinPartitions("task", "member").mapInArrow(_linked(words, least), f"a {kind}, b {kind}")
+    edges = _settled(edges.unionAll(stored(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")), "links")))
     firsts = same.select("bag", "member")
     known = signed.join(firsts, "bag", "left").select("id", F.coalesce("member", "id").alias("member")).distinct()
     known = known.join(edges, known["member"] == edges["u"], "left").select("id", F.coalesce("v", "member").alias("member"))

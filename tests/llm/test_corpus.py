@@ -76,6 +76,19 @@ def test_near_duplicate_classes(spark, texts):
     assert left.columns == docs.columns and {r.doc_id for r in left.collect()} == set(root)
 
 
+@pytest.mark.parametrize("block", [near_dedup.BLOCK_BYTES, 600_000])
+def test_near_duplicates_within_a_family(spark, monkeypatch, block):
+    # All texts are about 0.75 alike; only numbers 2k and 2k + 1 are over 0.8.
+    monkeypatch.setattr(near_dedup, "BLOCK_BYTES", block)
+    words = lambda kind, n: " ".join(f"{kind}{i}" for i in range(n))
+    family = [f"{words('all', 180)} {words(f'pair{i // 2}x', 9)} {words(f'own{i}x', 17)}" for i in range(600)]
+    bags = [_bag(t) for t in family[:3]]
+    alike = [(bags[0] & b).total() / (bags[0] | b).total() for b in bags[1:]]
+    assert alike[0] > 0.8 > alike[1] > 0.7
+    got = {r.doc_id: r.class_id for r in near_dedup.near_duplicate_classes(_table(spark, family)).collect()}
+    assert got == {i: i - i % 2 for i in range(600)}
+
+
 def test_repeated_strings(spark, texts):
     seen, want = set(), {}
     for i, text in enumerate(texts):
