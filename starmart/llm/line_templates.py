@@ -11,40 +11,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.shared import free_name, stored
+from starmart.llm.shared import WORD, free_name, stored
 
 FIELD = "<*>"
 
 
 def remove_template_lines(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-    least_docs: int = 10, leading_words: int = 3, longest_line: int = 40, least_constant: float = 0.6,
+    least_docs: int = 10, leading_words: int = 3, least_constant: float = 0.6,
 ) -> DataFrame:
     """One row per row of `docs`: doc_id, text without template lines, n_lines, n_removed.
 
     A template recurs if lines of at least `least_docs` documents follow it and at least
     `least_constant` of its words are constant. Words with a digit are fields from the
-    start. Lines of more than `longest_line` words are paragraphs, and are left to document
-    deduplication, as are lines without a word. Null text stays null and has no lines. Rows
-    alike in id and text are one document. Other columns are ignored.
+    start. Lines may be of any length; those without a word stay. Null text stays null and
+    has no lines. Rows alike in id and text are one document. Other columns are ignored.
     """
     key = F.xxhash64(F.col(id_col).cast("string"), text_col)
     lines = F.split(F.coalesce(F.col(text_col), F.lit("")), "\n")
     placed = docs.select(key.alias("doc"), F.posexplode(lines).alias("place", "body"))
     words = F.filter(F.split("body", "[\\x20\\x09-\\x0D]+"), lambda w: w != "")
+    plain = lambda w: F.when(w.rlike("[0-9]"), FIELD).otherwise(w)
+    leading = F.transform(F.slice("words", 1, leading_words), plain)
     parsed = (
-        placed.where(F.length("body") <= longest_line * 40)
+        placed.where(F.col("body").rlike(WORD))
         .select("doc", "place", words.alias("words"))
-        .where(F.size("words").between(1, longest_line))
-        .select("doc", "place", F.transform("words", lambda w: F.when(w.rlike("[0-9]"), FIELD).otherwise(w)).alias("words"))
-        .select("doc", "place", "words", F.xxhash64("words").alias("line"), F.xxhash64(F.size("words"), F.slice("words", 1, leading_words)).alias("leaf"))
+        .select("doc", "place", "words", F.xxhash64(F.size("words"), leading).alias("leaf"))
     )
-    placed = stored(parsed.drop("words"), "lines")
-    distinct = placed.select("leaf", "line", "doc").distinct().groupBy("leaf", "line").agg(F.count("*").alias("docs"))
     # Written first, so that Spark knows its size when it plans the join: only lines in
-    # leaves that enough documents reach are spelled out, and no others are moved.
-    busy = stored(distinct.groupBy("leaf").agg(F.sum("docs").alias("n")).where(F.col("n") >= least_docs).select("leaf"), "leaves")
-    spelled = parsed.join(busy, "leaf").groupBy("leaf", "line").agg(F.any_value("words").alias("words"))
+    # leaves that enough lines reach are spelled out, and no others are moved.
+    busy = stored(parsed.groupBy("leaf").agg(F.count("*").alias("n")).where(F.col("n") >= least_docs).select("leaf"), "leaves")
+    spelled = parsed.join(busy, "leaf").select("doc", "place", "leaf", F.transform("words", plain).alias("words"))
+    placed = stored(spelled.withColumn("line", F.xxhash64("words")), "lines")
+    distinct = placed.select("leaf", "line", "doc").distinct().groupBy("leaf", "line").agg(F.count("*").alias("docs"))
+    spelled = placed.groupBy("leaf", "line").agg(F.any_value("words").alias("words"))
     cells = spelled.join(distinct, ["leaf", "line"]).select("leaf", "line", "docs", F.posexplode("words").alias("at", "word"))
     constant = cells.groupBy("leaf", "at", "word").agg(F.sum("docs").alias("n")).where((F.col("n") >= least_docs) & (F.col("word") != FIELD))
     field = F.when(F.col("n").isNull(), FIELD).otherwise(F.col("word"))

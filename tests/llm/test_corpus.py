@@ -158,6 +158,15 @@ def test_template_lines_go_and_prose_stays(spark):
     assert {r.doc_id: r.text for r in got} == {i: t.split("\n")[0] for i, t in enumerate(texts)} | {12: None, 13: ""}
 
 
+def test_long_template_lines_go(spark):
+    passage = " ".join(f"word{chr(97 + i % 26) * (1 + i // 26)}" for i in range(60))
+    wide = f"see {'x' * 2000} here"
+    texts = [f"Text {chr(97 + i)} is its own.\n{passage}\n{wide}" for i in range(12)]
+    own = " ".join(["An", "own", "paragraph", *(f"w{'y' * i}" for i in range(60))])
+    got = line_templates.remove_template_lines(_table(spark, [*texts, own])).collect()
+    assert {r.doc_id: r.text for r in got} == {i: t.split("\n")[0] for i, t in enumerate(texts)} | {12: own}
+
+
 def test_license_templates(spark):
     mit = dict(TEMPLATES)["mit-text"].replace("[[including the next paragraph]]", "").replace("{{1-20}}", "the authors or copyright holders")
     docs = _table(spark, [f"(c) me. {mit}", mit.replace("sublicense", "resell"), "The MIT  License; the mit-license", None])
