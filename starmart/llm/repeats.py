@@ -7,8 +7,8 @@ digits, so groups that reach the full depth are exactly the repeated windows.
 Not every suffix is sorted. Windows whose smallest 32-byte string is the same one form a
 run, and one row stands for the run. The first digit is that string, the second the whole
 run. Runs seen before are repeats as they are. Only where the string is known but the run
-is not, further digits (the string with 34 bytes before or after it) and last the windows
-themselves decide.
+is not, the windows themselves are the last digit. Equal digits are combined before they are
+dealt out, and then read in order, so no group of them is held in memory.
 """
 
 from __future__ import annotations
@@ -94,90 +94,78 @@ def _runs(batches):
 
 
 def _sorted_runs(batches):
-    """From rows of RUN in order: windows of repeated runs (anchor null) and runs to look into."""
-    held = None
+    """From rows of RUN in order: windows of repeated runs (anchor null) and runs to look into.
+
+    Only the first row of the latest run is kept from batch to batch."""
+    held, told = None, False
     for batch in batches:
-        rows = pa.Table.from_batches([batch] if held is None else [*held.to_batches(), batch]).combine_chunks()
-        anchor = rows["anchor"].combine_chunks()
-        known = anchor.is_null().to_numpy(zero_copy_only=False)
-        values = anchor.fill_null(0).to_numpy()
-        whole = int(np.flatnonzero((values != values[-1]) | (known != known[-1]))[-1]) + 1 if rows.num_rows and (values != values[-1]).any() | (known != known[-1]).any() else 0
-        if known.size and known[-1]:
-            whole = rows.num_rows
-        yield from _judged(rows.slice(0, whole))
-        held = rows.slice(whole)
-    if held is not None:
-        yield from _judged(held)
-
-
-def _judged(rows: pa.Table):
-    if not rows.num_rows:
-        return
-    known = rows["anchor"].combine_chunks().is_null().to_numpy(zero_copy_only=False)
-    anchor, run = (rows[c].combine_chunks().fill_null(0).to_numpy() for c in ("anchor", "run"))
-    ids, place = rows["id"].to_numpy(), rows["place"].to_numpy()
-    same_anchor = np.append(False, (anchor[1:] == anchor[:-1]) & ~known[1:] & ~known[:-1])
-    same_run = same_anchor & np.append(False, run[1:] == run[:-1])
-    starts = np.flatnonzero(~same_run)
-    leader = starts[np.cumsum(~same_run) - 1]
-    repeat = known | (same_run & ((ids != ids[leader]) | (place != place[leader])))
-    # A first run is looked into if its anchor has another run.
-    group = np.cumsum(~same_anchor) - 1
-    open_ = ~same_run & ~known & (np.bincount(group[~same_run], minlength=group[-1] + 1)[group] > 1)
-    chosen = np.flatnonzero(repeat | open_)
-    out = rows.select(["anchor", "id", "place", "first", "last"]).take(pa.array(chosen))
-    yield from out.set_column(0, "anchor", pa.array(anchor[chosen], mask=repeat[chosen])).combine_chunks().to_batches()
-
-
-def _contexts(batches):
-    """From (id, text, runs to look into) to (digit, id, first, bytes): windows that reach 34 bytes
-    past the anchor on one side, under that longer string."""
-    import xxhash
-
-    reach = (LENGTH - ANCHOR) // 2
+        if not batch.num_rows:
+            continue
+        old = held is not None
+        rows = pa.Table.from_batches([*(held.to_batches() if old else []), batch]).combine_chunks()
+        known = rows["anchor"].combine_chunks().is_null().to_numpy(zero_copy_only=False)
+        anchor, run = (rows[c].combine_chunks().fill_null(0).to_numpy() for c in ("anchor", "run"))
+        ids, place = rows["id"].to_numpy(), rows["place"].to_numpy()
+        same_anchor = np.append(False, (anchor[1:] == anchor[:-1]) & ~known[1:] & ~known[:-1])
+        same_run = same_anchor & np.append(False, run[1:] == run[:-1])
+        starts = np.flatnonzero(~same_run)
+        leader = starts[np.cumsum(~same_run) - 1]
+        repeat = known | (same_run & ((ids != ids[leader]) | (place != place[leader])))
+        # A first run is looked into if its anchor has another run.
+        group = np.cumsum(~same_anchor) - 1
+        several = np.bincount(group[~same_run]) > 1
+        several[0] |= told
+        open_ = ~same_run & ~known & several[group]
+        if old:
+            repeat[0], open_[0] = False, open_[0] and not told
+        chosen = np.flatnonzero(repeat | open_)
+        out = rows.select(["anchor", "id", "first", "last"]).take(pa.array(chosen))
+        yield from out.set_column(0, "anchor", pa.array(anchor[chosen], mask=repeat[chosen])).combine_chunks().to_batches()
+        held, told = rows.take(pa.array(leader[-1:])), bool(several[-1])
+
+
+def _windows(batches):
+    """From (id, text, runs to look into) to (digit, id, first, last), a row for each window.
+
+    Within a chunk only the earliest of equal windows keeps its digit; the others are known
+    repeats, their digits are null, and those in a row are one."""
     for batch in batches:
-        rows, batch = [], batch.filter(batch.column(2).is_valid())
-        for at, (text, runs) in enumerate(zip(batch.column(1).cast(pa.binary()).to_pylist(), batch.column(2).to_pylist())):
-            for run in runs:
-                place, first, last = run["place"], run["first"], run["last"]
-                middle = min(max(place - reach, first), last + 1)
-                if first < middle:
-                    digit = xxhash.xxh3_64_intdigest(text[place - reach : place + ANCHOR], seed=1)
-                    rows.append((digit - (1 << 63), at, first, text[first : middle - 1 + LENGTH]))
-                if middle <= last:
-                    digit = xxhash.xxh3_64_intdigest(text[place : place + ANCHOR + reach])
-                    rows.append((digit - (1 << 63), at, middle, text[middle : last + LENGTH]))
-        if rows:
-            digit, at, first, body = zip(*rows)
+        batch = batch.filter(batch.column(2).is_valid())
+        for row, body, offsets in chunks(batch.column(1)):
+            n = len(offsets) - 1
+            ids, runs = batch.column(0).slice(row, n).to_numpy(), batch.column(2).slice(row, n)
+            first, last = (c.to_numpy().astype(np.int64) for c in runs.flatten().flatten())
+            count = last - first + 1
+            text = np.repeat(np.repeat(np.arange(n), runs.value_lengths().to_numpy()), count)
+            window = np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)
+            order = np.lexsort((window, text))
+            text, window = text[order], window[order]
+            at = window + offsets[text]
+            sums = np.append(np.uint64(0), np.cumsum(_BYTE[body] * _powers(_BASE, len(body))))
+            digit = mix((sums[at + LENGTH] - sums[at]) * _powers(_INVERSE, len(body))[at])
+            order = np.lexsort((window, ids[text], digit))
+            again = np.zeros(len(at), dtype=bool)
+            again[order[1:]] = digit[order[1:]] == digit[order[:-1]]
+            joined = np.append(False, again[1:] & again[:-1] & (text[1:] == text[:-1]) & (window[1:] == window[:-1] + 1))[: len(at)]
+            starts = np.flatnonzero(~joined)
+            ends = np.append(starts[1:], len(at))[: len(starts)] - 1
             yield pa.RecordBatch.from_arrays(
-                [pa.array(digit, pa.int64()), batch.column(0).take(pa.array(at)), pa.array(first, pa.int32()), pa.array(body, pa.binary())],
-                names=["digit", "id", "first", "body"],
+                [pa.array(digit[starts].view(np.int64), mask=again[starts]), pa.array(ids[text[starts]]), *(pa.array(window[x].astype(np.int32)) for x in (starts, ends))],
+                names=["digit", "id", "first", "last"],
             )
 
 
 def _window_repeats(batches):
-    """From rows of _contexts in order to (id, first, last): windows that an earlier row has."""
-    digit, seen = None, {}
+    """From rows of _windows in order to (id, first, last): windows that an earlier row has."""
+    latest = None
     for batch in batches:
-        rows = []
-        for at, (key, id_, first, body) in enumerate(zip(*(c.to_pylist() for c in batch.columns))):
-            if key != digit:
-                digit, seen = key, {}
-            start = None
-            for k in range(len(body) - LENGTH + 1):
-                where = seen.setdefault(hash(body[k : k + LENGTH]), (id_, first + k))
-                if where != (id_, first + k):
-                    start = k if start is None else start
-                elif start is not None:
-                    rows.append((at, first + start, first + k - 1))
-                    start = None
-            if start is not None:
-                rows.append((at, first + start, first + len(body) - LENGTH))
-        if rows:
-            at, first, last = zip(*rows)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(1).take(pa.array(at)), pa.array(first, pa.int32()), pa.array(last, pa.int32())], names=["id", "first", "last"]
-            )
+        if not batch.num_rows:
+            continue
+        known = batch.column(0).is_null().to_numpy(zero_copy_only=False)
+        digit = batch.column(0).fill_null(0).to_numpy()
+        same = np.append(latest is not None and latest == digit[0], (digit[1:] == digit[:-1]) & ~known[:-1])
+        latest = None if known[-1] else digit[-1]
+        yield pa.RecordBatch.from_arrays([c.filter(pa.array(known | same)) for c in batch.columns[1:]], names=["id", "first", "last"])
 
 
 def _removed(batches):
@@ -218,13 +206,12 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     )
     # Known repeats have no digits to meet by; their id deals them out.
     dealt = runs.repartition(F.coalesce("anchor", F.xxhash64("id", "place"))).sortWithinPartitions("anchor", "run", "id", "place")
-    found = stored(dealt.mapInArrow(_sorted_runs, "anchor long, id long, place int, first int, last int"), "runs")
-    inner = found.where(F.col("anchor").isNotNull()).groupBy("id").agg(F.collect_list(F.struct("place", "first", "last")).alias("runs"))
+    found = stored(dealt.mapInArrow(_sorted_runs, "anchor long, id long, first int, last int"), "runs")
+    inner = found.where(F.col("anchor").isNotNull()).groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
     # The same left join as at the end, so that texts are shuffled once for both.
-    contexts = texts.join(inner, "id", "left").select("id", "text", "runs").mapInArrow(
-        _contexts, "digit long, id long, first int, body binary"
-    )
-    windows = contexts.repartition("digit").sortWithinPartitions("digit", "id", "first").mapInArrow(_window_repeats, "id long, first int, last int")
+    windows = texts.join(inner, "id", "left").select("id", "text", "runs").mapInArrow(_windows, "digit long, id long, first int, last int")
+    dealt = windows.repartition(F.coalesce("digit", F.xxhash64("id", "first"))).sortWithinPartitions("digit", "id", "first")
+    windows = dealt.mapInArrow(_window_repeats, "id long, first int, last int")
     repeats = found.where(F.col("anchor").isNull()).select("id", "first", "last").unionAll(windows)
     by_text = repeats.groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("windows"))
     schema = T.StructType(

@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -101,6 +102,21 @@ def test_repeated_strings(spark, texts):
     assert {r.doc_id: bytes(r.kept) for r in repeats.remove_repeats(_table(spark, texts)).collect()} == want
 
 
+def test_runs_around_one_string_are_not_held():
+    def rows():
+        for i in range(50):
+            taken.append(i)
+            columns = [[7] * 4, [4 * i + k for k in range(4)], [4 * i + k for k in range(4)], *[[0] * 4] * 3]
+            kinds = [pa.int64()] * 3 + [pa.int32()] * 3
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=repeats.RUN)
+
+    taken = []
+    found = repeats._sorted_runs(rows())
+    first = next(found)
+    assert len(taken) == 1
+    assert [i for batch in [first, *found] for i in batch.column("id").to_pylist()] == list(range(200))
+
+
 def test_mixture_comes_near_its_targets(spark):
     rng = random.Random(1)
     sources = [rng.choice(["a", "a", "a", "b", "c", None]) for _ in range(600)]
