@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import chat, exact_dedup, language, licenses, line_templates, mixing, near_dedup, packing, quality, repeats
+from starmart.llm import chat, exact_dedup, language, licenses, line_templates, mixing, near_dedup, packing, phrases, quality, repeats
 from starmart.llm.license_texts import PHRASES, TEMPLATES
 from starmart.llm.shared import read_table
 
@@ -92,18 +92,23 @@ def license_labels(spark: SparkSession, folder: str) -> DataFrame:
     """
     base = [f"phrase {label}" for _, label in PHRASES]
     found = licenses.license_spans(read_table(spark, folder, "documents"), [(f"phrase {label}", phrase) for phrase, label in PHRASES] + TEMPLATES)
-    phrases = F.filter("spans", lambda s: s["label"].isin(base))
+    named = F.filter("spans", lambda s: s["label"].isin(base))
     names = lambda spans: F.concat_ws(",", F.array_sort(F.array_distinct(F.transform(spans, lambda s: F.regexp_replace(s["label"], "^phrase ", "")))))
-    starts = F.transform(phrases, lambda s: s["start"])
+    starts = F.transform(named, lambda s: s["start"])
     return found.select(
         "doc_id", "n_words",
-        F.size(phrases).cast("long").alias("n_base"),
+        F.size(named).cast("long").alias("n_base"),
         F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
-        names(phrases).alias("base_labels"), names(F.col("spans")).alias("labels"),
-        F.when(F.size("spans") > F.size(phrases), 1.0).when(F.size(phrases) > 0, 0.5).otherwise(0.0).alias("score"),
+        names(named).alias("base_labels"), names(F.col("spans")).alias("labels"),
+        F.when(F.size("spans") > F.size(named), 1.0).when(F.size(named) > 0, 0.5).otherwise(0.0).alias("score"),
     )
 
 
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words attract each other most."""
+    return phrases.collocations(read_table(spark, folder, "documents"))
+
+
 def conversation_digests(conversations: DataFrame) -> DataFrame:
     """Formats all turns, reads them back and sums up every conversation.
 
