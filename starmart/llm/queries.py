@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import chat, exact_dedup, language, licenses, line_templates, mixing, near_dedup, packing, phrases, quality, repeats
+from starmart.llm import chat, exact_dedup, language, licenses, line_templates, main_text, mixing, near_dedup, packing, phrases, quality, repeats
 from starmart.llm.license_texts import PHRASES, TEMPLATES
 from starmart.llm.shared import read_table
 
@@ -104,6 +104,12 @@ def license_labels(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page, without what stands around it."""
+    found = main_text.main_text(read_table(spark, folder, "pages").select("page_id", "url", "html"), name="text")
+    return found.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
 def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
     """The 2000 phrases of each language whose words attract each other most."""
     return phrases.collocations(read_table(spark, folder, "documents"))
