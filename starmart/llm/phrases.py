@@ -7,8 +7,8 @@ for one task, it is split by the second word, then the third, until every prefix
 are then dealt into groups of a bounded number of suffixes, and each group's subtrees are
 built on their own: its suffixes are sorted, and a node is a run that shares its first words.
 
-Words that are too rare to be part of any phrase end a suffix. A fixed-size bitmap tells tasks
-which words are frequent; the few rare words it lets through only cost time.
+Words, and pairs of words, that are too rare to be part of any phrase end a suffix. Bitmaps of
+a fixed size tell tasks which are frequent; the few rare ones they let through only cost time.
 """
 
 from __future__ import annotations
@@ -32,6 +32,8 @@ GROUP, SMALL_GROUP, SHARE = 1 << 20, 10_000, 512
 BLOCK = 1 << 20
 #: Bits of the bitmap of frequent words, a power of two, in buckets of 4 KB.
 BITS, BUCKET = 1 << 25, 1 << 15
+#: Pairs are counted by hashes of so many bits, in parts of 2^24; the bitmap of frequent ones has 2^PAIR_BITS bits.
+HASH_BITS, PAIR_BITS = 30, 27
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BYTE = mix(np.arange(1, 257, dtype=np.uint64))
@@ -100,31 +102,89 @@ def _count_words(batches):
         yield pa.RecordBatch.from_arrays(columns, names=["symbol", "lang", "word", "n"])
 
 
-def _suffixes(batches, frequent: np.ndarray):
-    """Suffixes of two words or more, as rows of LONGEST symbols with 0 for none; rare words end them."""
-    held, size = [], 0
+def _marked(bits: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Whether the bits at some places are set."""
+    return (bits[(at >> np.uint64(3)).astype(np.int64)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
-    def suffixes():
-        symbols, follows = (np.concatenate(c) for c in zip(*held))
-        n = len(symbols)
-        rows = np.zeros((n, LONGEST), dtype=np.uint64)
-        rows[:, 0], there = symbols, np.ones(n, dtype=bool)
-        for k in range(1, LONGEST):
-            there[: n - k] &= follows[k:]
-            there[max(n - k, 0) :] = False
-            rows[: n - k, k] = np.where(there[: n - k], symbols[k:], np.uint64(0))
-        return rows[rows[:, 1] > 0]
 
+def _runs(batches, words: np.ndarray):
+    """(symbols, follows) of BLOCK words or more at a time, without the rare ones."""
+    held, size = [], 0
     for symbols, follows, *_ in _words(batches):
-        at = (symbols % np.uint64(BITS)).astype(np.int64)
-        known = (frequent[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
+        known = _marked(words, symbols % np.uint64(BITS))
         held.append((symbols[known], (follows & known & np.append(False, known[:-1]))[known]))
         size += len(held[-1][0])
         if size >= BLOCK:
-            yield suffixes()
+            yield tuple(map(np.concatenate, zip(*held)))
             held, size = [], 0
     if size:
-        yield suffixes()
+        yield tuple(map(np.concatenate, zip(*held)))
+
+
+def _pairs(symbols: np.ndarray, follows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where a word follows another, and HASH_BITS bits of hash of the two."""
+    at = np.flatnonzero(follows)
+    return at, mix(symbols[at - 1] * (_BASE | np.uint64(1)) + symbols[at]) >> np.uint64(64 - HASH_BITS)
+
+
+def _count_pairs(words, least: int):
+    """Function for mapInArrow from texts to (part, block): how often pairs occur, by their hash.
+
+    A part holds the hashes with the same first bits, in order, as distances.
+    """
+
+    def count(batches):
+        for run in _runs(batches, np.frombuffer(words.value, np.uint8)):
+            pairs, n = np.unique(_pairs(*run)[1], return_counts=True)
+            part = (pairs >> np.uint64(24)).astype(np.int64)
+            edges = np.flatnonzero(np.append(True, np.diff(part) != 0)) if part.size else part
+            blocks = []
+            for some in np.split(np.arange(len(pairs)), edges[1:]) if part.size else []:
+                steps = np.diff(pairs[some] & np.uint64(0xFFFFFF), prepend=np.uint64(0))
+                blocks.append(_squeezed(np.concatenate([steps, np.minimum(n[some], least)]).astype(np.uint32).tobytes()))
+            yield pa.RecordBatch.from_arrays([pa.array(part[edges]), pa.array(blocks, pa.binary())], names=["part", "block"])
+
+    return count
+
+
+def _frequent_pairs(least: int):
+    """Function for mapInArrow from (part, block), sorted by part, to (part, bitmap of its frequent pairs).
+
+    The counters of a part take 64 MB, however many pairs there are.
+    """
+
+    def bits(counts: np.ndarray) -> bytes:
+        return np.packbits((counts >= least).reshape(-1, 1 << HASH_BITS - PAIR_BITS).any(axis=1), bitorder="little").tobytes()
+
+    def add(batches):
+        part, counts = None, None
+        for batch in batches:
+            for of, block in zip(*(c.to_pylist() for c in batch.columns)):
+                if of != part:
+                    if part is not None:
+                        yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([bits(counts)])], names=["part", "bits"])
+                    part, counts = of, np.zeros(1 << 24, np.uint32)
+                steps, n = np.frombuffer(_expanded(block), np.uint32).reshape(2, -1)
+                counts[np.cumsum(steps)] += n
+        if part is not None:
+            yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([bits(counts)])], names=["part", "bits"])
+
+    return add
+
+
+def _suffixes(batches, words, pairs):
+    """Suffixes of two words or more, as rows of LONGEST symbols with 0 for none; rare words and pairs end them."""
+    words, pairs = (np.frombuffer(b.value, np.uint8) for b in (words, pairs))
+    for symbols, follows in _runs(batches, words):
+        at, pair = _pairs(symbols, follows)
+        follows[at] = _marked(pairs, pair >> np.uint64(HASH_BITS - PAIR_BITS))
+        starts = np.flatnonzero(follows) - 1
+        rows, there = np.zeros((len(starts), LONGEST), dtype=np.uint64), np.ones(len(starts), dtype=bool)
+        for k in range(LONGEST):
+            at = np.minimum(starts + k, len(symbols) - 1)
+            there &= (starts + k < len(symbols)) & (follows[at] | (k == 0))
+            rows[:, k] = np.where(there, symbols[at], np.uint64(0))
+        yield rows
 
 
 def _paths(rows: np.ndarray) -> np.ndarray:
@@ -142,11 +202,11 @@ def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
     return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
 
 
-def _prefixes(words: int, busy: np.ndarray, bitmap):
+def _prefixes(words: int, busy: np.ndarray, bitmaps):
     """Function for mapInArrow that counts the prefixes of `words` words whose first words are busy."""
 
     def count(batches):
-        for rows in _suffixes(batches, np.frombuffer(bitmap.value, np.uint8)):
+        for rows in _suffixes(batches, *bitmaps):
             paths = _paths(rows)
             chosen = np.flatnonzero((rows[:, words - 1] > 0) & _among(paths[:, words - 2], busy))
             _, at, n = np.unique(paths[chosen, words - 1], return_index=True, return_counts=True)
@@ -157,17 +217,24 @@ def _prefixes(words: int, busy: np.ndarray, bitmap):
     return count
 
 
+def _squeezed(data: bytes) -> bytes:
+    return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
+
+
+def _expanded(block: bytes) -> bytes:
+    return pa.decompress(block[8:], int.from_bytes(block[:8], "little"), codec="zstd", asbytes=True)
+
+
 def _packed(rows: np.ndarray, n: np.ndarray, root: np.ndarray) -> bytes:
     """Suffixes of one group in few bytes: distinct symbols once, then their numbers."""
     symbols, codes = np.unique(rows, return_inverse=True)
     small = np.uint16 if len(symbols) <= 1 << 16 else np.uint32
     parts = [np.array([len(symbols), len(rows)], np.int64), symbols, n.astype(np.int64), root.astype(np.uint8), codes.reshape(rows.shape).T.astype(small)]
-    data = b"".join(p.tobytes() for p in parts)
-    return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
+    return _squeezed(b"".join(p.tobytes() for p in parts))
 
 
 def _unpacked(block: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    data = pa.decompress(block[8:], int.from_bytes(block[:8], "little"), codec="zstd", asbytes=True)
+    data = _expanded(block)
     symbols, rows = np.frombuffer(data, np.int64, 2).tolist()
     at = 16 + 8 * symbols
     root, codes = at + 8 * rows, at + 9 * rows
@@ -176,14 +243,14 @@ def _unpacked(block: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint64, symbols, 16)[numbers], np.frombuffer(data, np.int64, rows, at), np.frombuffer(data, np.uint8, rows, root)
 
 
-def _deal(groups: int, busy: list[np.ndarray], bitmap):
+def _deal(groups: int, busy: list[np.ndarray], bitmaps):
     """Function for mapInArrow from texts to (group, block of suffixes).
 
     The root of a suffix is its shortest prefix that is not busy; it decides the group.
     """
 
     def deal(batches):
-        for rows in _suffixes(batches, np.frombuffer(bitmap.value, np.uint8)):
+        for rows in _suffixes(batches, *bitmaps):
             paths = _paths(rows)
             _, at, n = np.unique(paths[:, -1], return_index=True, return_counts=True)
             rows, paths, root = rows[at], paths[at], np.ones(len(at), dtype=np.int64)
@@ -192,7 +259,7 @@ def _deal(groups: int, busy: list[np.ndarray], bitmap):
             kept = np.flatnonzero((root <= LONGEST) & (rows[np.arange(len(rows)), np.minimum(root, LONGEST) - 1] > 0))
             rows, n, root = rows[kept], n[kept], root[kept]
             group = (mix(paths[kept, root - 1]) % np.uint64(groups)).astype(np.int64)
-            order = np.argsort(group, kind="stable")
+            order = np.lexsort((rows[:, 1], rows[:, 0], group))
             edges = np.flatnonzero(np.append(True, np.diff(group[order]) != 0)) if order.size else order
             blocks = [_packed(rows[o], n[o], root[o]) for o in np.split(order, edges[1:])] if order.size else []
             yield pa.RecordBatch.from_arrays([pa.array(group[order][edges]), pa.array(blocks, pa.binary())], names=["group", "block"])
@@ -252,7 +319,12 @@ def phrase_counts(docs: DataFrame, least: int = LEAST) -> tuple[DataFrame, DataF
     bitmap = np.zeros((BITS // BUCKET, BUCKET // 8), dtype=np.uint8)
     for bucket, bits in buckets.toLocalIterator():
         bitmap[bucket] = np.frombuffer(bits, np.uint8)
-    bitmap = spark.sparkContext.broadcast(bitmap.tobytes())
+    frequent_words = spark.sparkContext.broadcast(bitmap.tobytes())
+    paired = texts.mapInArrow(_count_pairs(frequent_words, least), "part long, block binary").repartition("part").sortWithinPartitions("part")
+    bitmap = np.zeros((1 << HASH_BITS - 24, 1 << PAIR_BITS - HASH_BITS + 21), dtype=np.uint8)
+    for part, bits in paired.mapInArrow(_frequent_pairs(least), "part long, bits binary").toLocalIterator():
+        bitmap[part] = np.frombuffer(bits, np.uint8)
+    bitmaps = frequent_words, spark.sparkContext.broadcast(bitmap.tobytes())
 
     total = frequent.agg(F.sum("n")).first()[0] or 0
     group = min(GROUP, max(total // SHARE, SMALL_GROUP))
@@ -267,10 +339,10 @@ def phrase_counts(docs: DataFrame, least: int = LEAST) -> tuple[DataFrame, DataF
         rows = np.array([r.words for r in large], dtype=np.int64).view(np.uint64)
         busy.append(np.sort(_paths(rows)[:, -1]))
         if length < LONGEST:
-            prefixes = texts.mapInArrow(_prefixes(length + 1, busy[-1], bitmap), "words array<long>, n long").groupBy("words").agg(F.sum("n").alias("n"))
+            prefixes = texts.mapInArrow(_prefixes(length + 1, busy[-1], bitmaps), "words array<long>, n long").groupBy("words").agg(F.sum("n").alias("n"))
 
     groups = max(1, -(-total // group))
-    dealt = texts.mapInArrow(_deal(groups, busy, bitmap), "group long, block binary").repartition("group").sortWithinPartitions("group")
+    dealt = texts.mapInArrow(_deal(groups, busy, bitmaps), "group long, block binary").repartition("group").sortWithinPartitions("group")
     phrases = dealt.mapInArrow(_subtrees(least), "words array<long>, n long")
     known = spark.createDataFrame(split, "words array<long>, n long")
     single = frequent.select(F.array("symbol").alias("words"), "n")
