@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from starmart.operators import access, dimensions, facts, quality, staging
 from starmart.operators.calendar import ORDER_SPAN
 from starmart.plans import access as access_plans
-from starmart.plans import analysis, approx, history, load, measures, profile, reports, restatement, retention, sales_force, time_measures
+from starmart.plans import analysis, approx, deliveries, history, load, measures, profile, reports, restatement, retention, sales_force, time_measures
 from starmart.plans.model import StarModel
 from starmart.schemas import SOURCE_SCHEMAS
 from starmart.sources.tables import read_source
@@ -547,6 +547,14 @@ def nightly_warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return load.nightly_load(wh, raw, extract, batches, products, reps)
 
 
+def quarterly_warehouse_loads(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Twelve quarterly deliveries loaded into one warehouse, and the state each run leaves."""
+    raw, extract, batches, products, reps = _read(
+        spark, source_dir, "order_export_raw", "customer_extract", "customer_batches", "product_catalog", "sales_reps"
+    )
+    return deliveries.load_periods(Warehouse.for_run(spark, "quarterly_warehouse_loads"), raw, extract, batches, products, reps)
+
+
 def incremental_fact_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """The loaded fact extract with every export file merged in, run by run, upserting
     by staged order id."""

@@ -34,14 +34,12 @@ def write_fact(wh: Warehouse, fact: DataFrame, table: str = "fact_sales") -> Dat
         .repartitionByRange("month_key", "customer_key", "product_key")
         .sortWithinPartitions("month_key", "customer_key", "product_key")
     )
-    wh.replace(laid_out, table, partition_by=["month_key"])
+    wh.replace(laid_out, table, partition_by="month_key")
     return read_fact(wh, table)
 
 
 def read_fact(wh: Warehouse, table: str = "fact_sales") -> DataFrame:
-    return wh.spark.read.parquet(wh.path(table)).select(
-        *[F.col(f.name).cast(f.dataType) for f in FACT_SALES.fields]
-    )
+    return wh.read(table, FACT_SALES)
 
 
 def stage(wh: Warehouse, raw: DataFrame) -> DataFrame:
@@ -303,6 +301,18 @@ FROM product_catalog
 """
 
 
+def load_checked_fact(wh: Warehouse, staged: DataFrame, extract: DataFrame, products: DataFrame, reps: DataFrame) -> DataFrame:
+    """Quarantines staged rows, builds the fact from the rest as a candidate, and makes it the fact table
+    if it passes the integrity gate. Customer regions on the fact come from the extract."""
+    accepted, _ = quarantine(wh, staged, extract, products)
+    candidate = write_fact(wh, facts.fact_lines(accepted), "fact_sales_candidate")
+    wh.replace(quality.fact_orphan_report(candidate, extract, products, reps), "fact_orphan_report")
+    wh.replace(quality.load_gate(candidate, extract, products), "fact_load_gate")
+    quality.enforce_gate(wh.read("fact_load_gate"))
+    publish(wh, "fact_sales_candidate", "fact_sales")
+    return read_fact(wh, "fact_sales")
+
+
 def nightly_load(
     wh: Warehouse,
     raw: DataFrame,
@@ -312,19 +322,14 @@ def nightly_load(
     reps: DataFrame,
 ) -> DataFrame:
     """The whole load in one call: stage and publish staging quality, version the
-    customers, quarantine, build the fact as a candidate, check it, and publish it only
-    when the integrity gate passes. Customer regions on the fact come from the extract.
-    Every step is deterministic, so a rerun on the same input gives the same tables."""
+    customers, quarantine, build the fact as a candidate, check it, and publish all tables
+    together only when the integrity gate passes. Every step is deterministic, so a rerun on
+    the same input gives the same tables."""
     staged = stage(wh, raw)
     load_customer_history(wh, extract, batches)
-    accepted, _ = quarantine(wh, staged, extract, products)
-    candidate = write_fact(wh, facts.fact_lines(accepted), "fact_sales_candidate")
-    wh.replace(quality.fact_orphan_report(candidate, extract, products, reps), "fact_orphan_report")
-    gate = quality.load_gate(candidate, extract, products)
-    wh.replace(gate, "fact_load_gate")
-    quality.enforce_gate(wh.read("fact_load_gate"))
-    publish(wh, "fact_sales_candidate", "fact_sales")
-    return read_fact(wh, "fact_sales")
+    fact = load_checked_fact(wh, staged, extract, products, reps)
+    wh.commit("nightly load")
+    return fact
 
 
 INCREMENTAL_FACT_MERGE_SQL = f"""
