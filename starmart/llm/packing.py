@@ -23,48 +23,56 @@ from starmart.llm.tokens import ByteBPE
 Plan = list[tuple[tuple[int, ...], int]]
 
 
-def _pair(stock: np.ndarray, total: int, most: int) -> tuple[int, int] | None:
-    """Two lengths in stock, neither over `most`, that add up to `total`; the longer is as long as can be."""
-    a = np.arange((total + 1) // 2, min(most, total - 1) + 1)
-    b = total - a
-    fits = a[(stock[a] > 0) & (stock[b] > (a == b))]
-    return (int(fits[-1]), total - int(fits[-1])) if fits.size else None
-
-
-def _complement(stock: np.ndarray, gap: int) -> tuple[int, ...] | None:
-    """One, two or three lengths in stock that fill `gap` exactly."""
-    if stock[gap]:
-        return (gap,)
-    if found := _pair(stock, gap, gap):
-        return found
-    for a in np.flatnonzero(stock[:gap])[::-1].tolist():
-        if a * 3 < gap:
-            break
-        stock[a] -= 1
-        rest = _pair(stock, gap - a, a)
-        stock[a] += 1
-        if rest:
-            return (a, *rest)
-    return None
+class _Stock:
+    """How many pieces there are of each length, with an index of the pairs that add up to each sum."""
+
+    def __init__(self, counts: dict[int, int], capacity: int) -> None:
+        self.left = np.zeros(capacity + 1, dtype=np.int64)
+        for length, n in counts.items():
+            self.left[length] = n
+        lengths = np.flatnonzero(self.left)
+        longer, shorter = np.meshgrid(lengths, lengths, indexing="ij")
+        chosen = (longer >= shorter) & (longer + shorter <= capacity)
+        total, longer = (longer + shorter)[chosen], longer[chosen]
+        order = np.lexsort((longer, total))
+        self.pairs = np.split(longer[order], np.searchsorted(total[order], np.arange(1, capacity + 1)))
+
+    def pair(self, stock: np.ndarray, total: int, most: int) -> tuple[int, int] | None:
+        """Two lengths in stock, neither over `most`, that add up to `total`; the longer is as long as can be."""
+        a = self.pairs[total]
+        fits = a[(a <= most) & (stock[a] > 0) & (stock[total - a] > (2 * a == total))]
+        return (int(fits[-1]), total - int(fits[-1])) if fits.size else None
+
+    def complement(self, stock: np.ndarray, gap: int) -> tuple[int, ...] | None:
+        """One, two or three lengths in stock that fill `gap` exactly; a triple is a length and an indexed pair."""
+        if stock[gap]:
+            return (gap,)
+        if found := self.pair(stock, gap, gap):
+            return found
+        for a in np.flatnonzero(stock[:gap])[::-1].tolist():
+            if a * 3 < gap:
+                break
+            stock[a] -= 1
+            rest = self.pair(stock, gap - a, a)
+            stock[a] += 1
+            if rest:
+                return (a, *rest)
+        return None
 
 
-def plan_sequences(counts: dict[int, int], capacity: int) -> Plan:
-    """(lengths in one sequence, number of such sequences) that use up `counts`.
-
-    From the longest length down, combinations of up to four pieces that fill a sequence
-    exactly are taken as often as the stock allows. What is left is packed best fit: the
-    longest piece that fits, until a complement closes the gap or nothing fits.
-    """
-    left = np.zeros(capacity + 1, dtype=np.int64)
-    for length, n in counts.items():
-        left[length] = n
+def exact_complements(counts: dict[int, int], capacity: int) -> Plan:
+    """From the longest length down, pieces that fill a sequence exactly, up to four together, as often
+    as the stock allows; what is left of the length is packed best fit, until a complement closes the
+    gap or nothing fits. Lengths over half a sequence come first, so they have the choice."""
+    index = _Stock(counts, capacity)
+    left = index.left
 
     def filled(longest: int, exactly: bool) -> list[int] | None:
         stock = left.copy()
         stock[longest] -= 1
         lengths, gap = [longest], capacity - longest
         while gap:
-            if rest := _complement(stock, gap):
+            if rest := index.complement(stock, gap):
                 return [*lengths, *rest]
             fits = np.flatnonzero(stock[: gap + 1])
             if exactly:
@@ -77,17 +85,45 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> Plan:
         return lengths
 
     plan: Plan = []
-    for exactly in (True, False):
-        for longest in range(capacity, 0, -1):
-            while left[longest] and (lengths := filled(longest, exactly)):
-                uses = Counter(lengths)
-                times = min(int(left[x]) // n for x, n in uses.items())
-                for x, n in uses.items():
-                    left[x] -= n * times
-                plan.append((tuple(sorted(lengths, reverse=True)), times))
+    for lengths in (range(capacity, capacity // 2, -1), range(capacity // 2, 0, -1)):
+        for exactly in (True, False):
+            for longest in lengths:
+                while left[longest] and (found := filled(longest, exactly)):
+                    uses = Counter(found)
+                    times = min(int(left[x]) // n for x, n in uses.items())
+                    for x, n in uses.items():
+                        left[x] -= n * times
+                    plan.append((tuple(sorted(found, reverse=True)), times))
     return plan
 
 
+def best_fit(counts: dict[int, int], capacity: int) -> Plan:
+    """From the longest length down, each piece goes where it leaves the smallest gap."""
+    open_: list[list[tuple[tuple[int, ...], int]]] = [[] for _ in range(capacity)] + [[((), sum(counts.values()))]]
+    for length in sorted(counts, reverse=True):
+        n, gap = counts[length], length
+        while n:
+            while not open_[gap]:
+                gap += 1
+            lengths, times = open_[gap].pop()
+            # A sequence takes pieces of this length until no further one fits.
+            each = min(gap // length, n)
+            taken = min(n // each, times)
+            if times > taken:
+                open_[gap].append((lengths, times - taken))
+            open_[gap - each * length].append((lengths + (length,) * each, taken))
+            n -= taken * each
+            gap = length
+    return [sequence for sequences in open_ for sequence in sequences if sequence[0]]
+
+
+def plan_sequences(counts: dict[int, int], capacity: int) -> Plan:
+    """(lengths in one sequence, number of such sequences) that use up `counts`, by exact complements,
+    unless plain best fit needs fewer sequences."""
+    plans = exact_complements(counts, capacity), best_fit(counts, capacity)
+    return min(plans, key=lambda plan: sum(times for _, times in plan))
+
+
 def token_pieces(
     docs: DataFrame, vocabulary: str, capacity: int = 1024, end_id: int = 2, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:

@@ -30,14 +30,15 @@ def _byte_of_char() -> dict[str, int]:
 
 
 class ByteBPE:
-    """Encoder for one vocabulary. Strings of special tokens in a text are ordinary text."""
+    """Encoder for one vocabulary. Strings of its added tokens in a text become these tokens."""
 
     def __init__(self, vocabulary: str) -> None:
         import tiktoken
 
         file, byte = json.loads(vocabulary), _byte_of_char()
-        special = {t["content"] for t in file["added_tokens"]}
-        ranks = {bytes(map(byte.__getitem__, token)): i for token, i in file["model"]["vocab"].items() if token not in special}
+        self.added = {t["content"]: np.array([t["id"]], "<u4").tobytes() for t in file["added_tokens"]}
+        self.split = re.compile(f"({'|'.join(map(re.escape, sorted(self.added, key=len, reverse=True))) or '(?!)'})").split
+        ranks = {bytes(map(byte.__getitem__, token)): i for token, i in file["model"]["vocab"].items() if token not in self.added}
         self.encoding = tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.units: dict[str, bytes] = {}
 
@@ -53,6 +54,10 @@ class ByteBPE:
         return np.array(self.encoding.encode_ordinary(text), dtype="<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
+        parts = self.split(text) if any(token in text for token in self.added) else [text]
+        return b"".join(self.added.get(part) or self._plain(part) for part in parts)
+
+    def _plain(self, text: str) -> bytes:
         if _SPACE_AFTER_SPACE.search(text):
             return self._ids(text)
         first, *rest = text.split(" ")
