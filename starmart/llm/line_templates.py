@@ -43,23 +43,32 @@ def remove_template_lines(
     busy = stored(parsed.groupBy("leaf").agg(F.count("*").alias("n")).where(F.col("n") >= least_docs).select("leaf"), "leaves")
     spelled = parsed.join(busy, "leaf").select("doc", "place", "leaf", F.transform("words", plain).alias("words"))
     placed = stored(spelled.withColumn("line", F.xxhash64("words")), "lines")
-    distinct = placed.select("leaf", "line", "doc").distinct().groupBy("leaf", "line").agg(F.count("*").alias("docs"))
+    met = stored(placed.select("leaf", "line", "doc").distinct(), "met")
+    # A document with several lines in a leaf counts once for a word or template that they share.
+    # The others are counted by line, so that few rows are left even of a very common one.
+    several = met.groupBy("leaf", "doc").agg(F.count("*").alias("n")).where("n > 1").select("leaf", "doc")
+    often = stored(met.join(several, ["leaf", "doc"]), "met-often")
+    once = stored(met.join(several, ["leaf", "doc"], "left_anti").groupBy("leaf", "line").agg(F.count("*").alias("n")), "met-once")
+
+    def recurring(lines: DataFrame, by: list[str]) -> DataFrame:
+        """Values of `by` that lines of at least `least_docs` documents have."""
+        counted = lines.join(once, ["leaf", "line"]).groupBy(*by).agg(F.sum("n").alias("n"))
+        distinct = lines.join(often, ["leaf", "line"]).select(*by, "doc").distinct().groupBy(*by).agg(F.count("*").alias("n"))
+        return counted.unionByName(distinct).groupBy(*by).agg(F.sum("n").alias("n")).where(F.col("n") >= least_docs).select(*by)
+
     spelled = placed.groupBy("leaf", "line").agg(F.any_value("words").alias("words"))
-    cells = spelled.join(distinct, ["leaf", "line"]).select("leaf", "line", "docs", F.posexplode("words").alias("at", "word"))
-    constant = cells.groupBy("leaf", "at", "word").agg(F.sum("docs").alias("n")).where((F.col("n") >= least_docs) & (F.col("word") != FIELD))
-    field = F.when(F.col("n").isNull(), FIELD).otherwise(F.col("word"))
+    cells = stored(spelled.select("leaf", "line", F.posexplode("words").alias("at", "word")), "cells")
+    constant = recurring(cells.where(F.col("word") != FIELD), ["leaf", "at", "word"]).withColumn("constant", F.lit(True))
+    field = F.when(F.col("constant"), F.col("word")).otherwise(FIELD)
     followed = cells.join(constant, ["leaf", "at", "word"], "left").groupBy("leaf", "line").agg(
-        F.first("docs").alias("docs"),
-        F.transform(F.array_sort(F.collect_list(F.struct("at", field.alias("word")))), lambda c: c["word"]).alias("template"),
+        F.transform(F.array_sort(F.collect_list(F.struct("at", field.alias("word")))), lambda c: c["word"]).alias("template")
     )
     constants = F.size(F.filter("template", lambda w: w != FIELD))
-    recurring = (
-        followed.where(constants >= least_constant * F.size("template"))
-        .select("line", "docs", F.xxhash64("leaf", "template").alias("template"))
+    templates = stored(
+        followed.where(constants >= least_constant * F.size("template")).select("leaf", "line", F.xxhash64("leaf", "template").alias("template")), "templates"
     )
-    many = recurring.groupBy("template").agg(F.sum("docs").alias("n")).where(F.col("n") >= least_docs).select("template")
-    recurring = recurring.join(many, "template").select("line").distinct()
-    removed = placed.select("doc", "place", "line").join(recurring, "line").groupBy("doc").agg(F.collect_set("place").alias("places"))
+    shared = templates.join(recurring(templates, ["template"]), "template").select("line").distinct()
+    removed = placed.select("doc", "place", "line").join(shared, "line").groupBy("doc").agg(F.collect_set("place").alias("places"))
     doc, places = free_name(docs, "doc"), free_name(docs, "places")
     joined = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), key.alias(doc)).join(
         removed.toDF(doc, places), doc, "left"

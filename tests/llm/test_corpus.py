@@ -141,11 +141,33 @@ def test_packing_has_every_token_once_and_no_gap(spark, texts, vocabulary):
     assert rows.groupby("sequence_id").length.sum().max() <= 64
 
 
+def test_plans_use_every_piece_and_beat_best_fit():
+    rng = random.Random(2)
+    for capacity, longest in ((64, 64), (1024, 1024), (1024, 400)):
+        counts = collections.Counter(rng.randint(1, longest) for _ in range(3000))
+        plan = packing.plan_sequences(counts, capacity)
+        used = collections.Counter()
+        for lengths, times in plan:
+            assert sum(lengths) <= capacity
+            for length in lengths:
+                used[length] += times
+        assert used == counts
+        # Best fit decreasing, one piece after the other.
+        gaps = []
+        for length in sorted(counts.elements(), reverse=True):
+            fits = [gap for gap in gaps if gap >= length]
+            gap = min(fits) if fits else capacity
+            if fits:
+                gaps.remove(gap)
+            gaps.append(gap - length)
+        assert sum(times for _, times in plan) <= len(gaps)
+
+
 def test_token_ids_of_odd_spacing(vocabulary):
     from tokenizers import Tokenizer
 
     plain, own = Tokenizer.from_str(vocabulary), ByteBPE(vocabulary)
-    for text in ["", " ", "  a  b", "a \n b", "a  b", "I'm  it's\t\t x", " lead", "trail ", "a\x1c b", "é 中文 12 3"]:
+    for text in ["a <|endoftext|> b", "<|endoftext|><|endoftext|>  x", "<|endof", "", " ", "  a  b", "a \n b", "a  b", "I'm  it's\t\t x", " lead", "trail ", "a\x1c b", "é 中文 12 3"]:
         assert np.frombuffer(own.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
@@ -174,6 +196,36 @@ def test_template_lines_go_and_prose_stays(spark):
     assert {r.doc_id: r.text for r in got} == {i: t.split("\n")[0] for i, t in enumerate(texts)} | {12: None, 13: ""}
 
 
+def test_lines_of_one_document_stay(spark):
+    # Twelve lines of one form in one document, and two more in others, are no page furniture.
+    items = "flour sugar milk water butter honey salt yeast cocoa cream rice oats".split()
+    steps = [f"Then add one more cup of {item}" for item in items]
+    got = line_templates.remove_template_lines(_table(spark, ["\n".join(steps), "\n".join(steps[:3]), steps[4]])).collect()
+    assert {r.doc_id: r.n_removed for r in got} == {0: 0, 1: 0, 2: 0}
+
+
+def test_templates_equal_brute_force(spark):
+    rng = random.Random(4)
+    line = lambda: " ".join(["see", "the", rng.choice(["page", "list"]), *(rng.choice(["of", "for", "x", "7", "all"]) for _ in range(rng.randint(2, 3)))])
+    texts = ["\n".join(line() for _ in range(rng.randint(1, 6))) for _ in range(60)]
+    plain = lambda text: [tuple("<*>" if re.search("[0-9]", w) else w for w in row.split()) for row in text.split("\n")]
+    leaf = lambda words: (len(words), words[:3])
+    having = collections.defaultdict(set)
+    for doc, text in enumerate(texts):
+        for words in plain(text):
+            for at, word in enumerate(words):
+                having[leaf(words), at, word].add(doc)
+    form = lambda words: (leaf(words), tuple(w if w != "<*>" and len(having[leaf(words), at, w]) >= 10 else "<*>" for at, w in enumerate(words)))
+    following = collections.defaultdict(set)
+    for doc, text in enumerate(texts):
+        for words in plain(text):
+            following[form(words)].add(doc)
+    gone = {f for f, docs in following.items() if len(docs) >= 10 and sum(w != "<*>" for w in f[1]) >= 0.6 * len(f[1])}
+    want = {doc: sum(form(words) in gone for words in plain(text)) for doc, text in enumerate(texts)}
+    assert 0 < sum(want.values()) < sum(len(plain(t)) for t in texts)
+    assert {r.doc_id: r.n_removed for r in line_templates.remove_template_lines(_table(spark, texts)).collect()} == want
+
+
 def test_long_template_lines_go(spark):
     passage = " ".join(f"word{chr(97 + i % 26) * (1 + i // 26)}" for i in range(60))
     wide = f"see {'x' * 2000} here"
