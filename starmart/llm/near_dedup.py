@@ -5,12 +5,10 @@ a place with the probability of the bags' weighted Jaccard similarity. Texts tha
 a whole band of places meet in a bucket, and true overlaps are counted from the texts.
 
 Buckets are not expanded into rows of pairs. First every member is compared with the
-smallest one, and what is linked becomes a class. Large buckets that still hold several
-classes, such as texts of one form filled in differently, are split by rare shingles: two
-texts that are alike share one of the few that each has first when shingles of the smallest
-member, the common ones, come last. What still holds several classes is dealt out in blocks,
-and every two blocks meet in a task that compares all of their texts, unless both are of one
-class. So no link within a bucket is missed, and texts move once for each small group.
+smallest one, and what is linked becomes a class. Buckets that still hold several classes
+are then dealt out in blocks, and every two blocks meet in a task that compares all of their
+texts, unless both are of one class. So no link within a bucket is missed, and rows grow
+with the number of blocks, not of pairs.
 """
 
 from __future__ import annotations
@@ -126,41 +124,6 @@ def _compared(words: int, least: float):
     return compare
 
 
-def _occurrences(keys: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all shingles and their texts; the second, third and further occurrence of a shingle
-    in a text are elements of their own."""
-    nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
-    return mix(np.repeat(keys & _ELEMENT, times) + nth.astype(np.uint64) * _STEP), np.repeat((keys >> np.uint64(HASH_BITS)).astype(np.int64), times)
-
-
-def _rare(words: int, least: float):
-    """Function for mapInArrow from (a, b, text of a, text of b) to (a, b, rare), the shingles of a
-    that come first when those of b come last.
-
-    Of n shingles it takes n - least * n + 1: if two texts shared none of these, too few
-    others would be left for them to be alike.
-    """
-
-    def first(batches):
-        for batch in batches:
-            for start, body, offsets in chunks(batch.column(2)):
-                n = len(offsets) - 1
-                element, text = _occurrences(*shingle_bags(body, offsets, words))
-                other, of = _occurrences(*shingle_bags(*whole(batch.column(3).slice(start, n)), words))
-                at = mix(text.astype(np.uint64))
-                common = np.isin(element ^ at, other ^ mix(of.astype(np.uint64)))
-                order = np.lexsort((element, common, text))
-                size = np.bincount(text, minlength=n)
-                nth = np.arange(len(order)) - np.repeat(np.cumsum(size) - size, size)
-                taken = size - np.ceil(least * size - 1e-9).astype(np.int64) + 1
-                kept = order[nth < taken[text[order]]]
-                ends = np.concatenate([[0], np.cumsum(np.bincount(text[kept], minlength=n))])
-                lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(element[kept].view(np.int64)))
-                yield pa.RecordBatch.from_arrays([*(batch.column(k).slice(start, n) for k in (0, 1)), lists], names=["a", "b", "rare"])
-
-    return first
-
-
 def _overlaps(column: np.ndarray, row: np.ndarray, n: int) -> np.ndarray:
     """How many columns each two of `n` rows share, above the diagonal. Columns ascend, and rows within them."""
     shared = np.zeros(n * n, dtype=np.float32)
@@ -189,9 +152,11 @@ def _links(rows: pa.Table, words: int, least: float) -> pa.RecordBatch:
     n, task = rows.num_rows, rows["task"].to_numpy().view(np.uint64)
     elements, texts = [], []
     for first, body, offsets in chunks(rows["text"].combine_chunks()):
-        element, of = _occurrences(*shingle_bags(body, offsets, words))
-        elements.append(element)
-        texts.append(of + first)
+        keys, times = shingle_bags(body, offsets, words)
+        # The second, third and further occurrence of a shingle are elements of their own.
+        nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+        elements.append(mix(np.repeat(keys & _ELEMENT, times) + nth.astype(np.uint64) * _STEP))
+        texts.append(np.repeat((keys >> np.uint64(HASH_BITS)).astype(np.int64) + first, times))
     text = np.concatenate(texts)
     column = mix(np.concatenate(elements) ^ mix(task)[text])
     order = np.argsort(column, kind="stable")
@@ -256,40 +221,14 @@ def _settled(links: DataFrame) -> DataFrame:
     return edges
 
 
-def _side_by_side(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (a, b) with their texts."""
+def _judged(pairs: DataFrame, texts: DataFrame, words: int, least: float) -> DataFrame:
+    """The pairs (a, b), and whether their texts are at least as similar as `least`."""
     left = texts.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
     right = texts.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b")
-
-
-def _once(members: DataFrame) -> DataFrame:
-    """`members` (bucket, member, load) without buckets of one member and those with the members of another;
-    adds the smallest member as `least`."""
-    shared = members.groupBy("bucket").agg(
-        F.count("*").alias("n"), F.min("member").alias("least"), *(F.bit_xor(F.xxhash64("member", F.lit(k))).alias(f"all{k}") for k in (0, 1))
-    )
-    shared = shared.where("n > 1").groupBy("n", "least", "all0", "all1").agg(F.min("bucket").alias("bucket")).select("bucket", "least")
-    return members.join(shared, "bucket").select("bucket", "member", "least", "load")
-
-
-def _with_class(members: DataFrame, edges: DataFrame) -> DataFrame:
-    return members.join(edges, members["member"] == edges["u"], "left").select("bucket", "member", "least", F.coalesce("v", "member").alias("class"), "load")
-
-
-def _split(classed: DataFrame, texts: DataFrame, words: int, least: float) -> DataFrame:
-    """Members (bucket, member, class, load) of several classes, with large buckets split by rare shingles."""
-    sizes = classed.groupBy("bucket").agg(F.sum("load").alias("size"), F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high")
-    open_ = stored(classed.join(sizes.select("bucket", "size"), "bucket"), "open")
-    large = open_.where(F.col("size") > BLOCK_BYTES)
-    pairs = large.where("member <> least").select(F.col("member").alias("a"), F.col("least").alias("b")).distinct()
     kind = texts.schema["id"].dataType.simpleString()
-    rare = _side_by_side(pairs, texts).mapInArrow(_rare(words, least), f"a {kind}, b {kind}, rare array<long>")
-    groups = stored(rare.select(F.col("a").alias("member"), "b", F.explode("rare").alias("shingle")).select("member", F.xxhash64("b", "shingle").alias("bucket")), "rare-shingles")
-    parts = _once(groups.select("bucket", "member", F.lit(0).alias("load"))).select("bucket", "member")
-    known = large.select("member", "class", "load").distinct()
-    columns = ["bucket", "member", "class", "load"]
-    return open_.where(F.col("size") <= BLOCK_BYTES).select(*columns).unionByName(parts.join(known, "member").select(*columns))
+    # Texts are never broadcast: however few they are now, they grow with the data.
+    joined = pairs.join(left.hint("merge"), "a").join(right.hint("merge"), "b").select("a", "b", "text_a", "text_b")
+    return joined.mapInArrow(_compared(words, least), f"a {kind}, b {kind}, alike boolean")
 
 
 def near_duplicate_classes(
@@ -314,15 +253,21 @@ def near_duplicate_classes(
     # Texts with the same bag are one from here on, however many there are.
     same = signed.where(F.col("bag").isNotNull()).groupBy("bag").agg(F.min("id").alias("member"))
     single = stored(signed.join(same, (signed["bag"] == same["bag"]) & (signed["id"] == same["member"])).select("member", "bands", "load"), "singles")
-    members = stored(_once(single.select("member", "load", F.explode("bands").alias("bucket"))), "members")
+    met = single.select("member", "load", F.explode("bands").alias("bucket"))
+    shared = met.groupBy("bucket").agg(
+        F.count("*").alias("n"), F.min("member").alias("least"), *(F.bit_xor(F.xxhash64("member", F.lit(k))).alias(f"all{k}") for k in (0, 1))
+    )
+    # Of buckets with the same members, one is enough.
+    shared = shared.where("n > 1").groupBy("n", "least", "all0", "all1").agg(F.min("bucket").alias("bucket")).select("bucket", "least")
+    members = stored(met.join(shared, "bucket").select("bucket", "member", "least", "load"), "members")
     candidates = stored(keep_listed(texts, [F.col("id")], members.select("member").distinct()).dropDuplicates(["id"]), "candidates")
     pairs = members.where("member <> least").select(F.col("member").alias("a"), F.col("least").alias("b")).distinct()
-    judged = _side_by_side(pairs, candidates).mapInArrow(_compared(words, least), f"a {kind}, b {kind}, alike boolean")
-    edges = _settled(judged.where("alike").select(F.col("a").alias("u"), F.col("b").alias("v")))
-    classed = _split(_with_class(members, edges), candidates, words, least)
-    meeting = _blocks(stored(classed, "groups")).join(candidates, F.col("member") == F.col("id")).select("task", "member", "text")
+    alike = _judged(pairs, candidates, words, least).where("alike").select(F.col("a").alias("u"), F.col("b").alias("v"))
+    edges = _settled(stored(alike, "first-links"))
+    classed = members.join(edges, members["member"] == edges["u"], "left").select("bucket", "member", F.coalesce("v", "member").alias("class"), "load")
+    meeting = _blocks(classed).join(candidates.hint("merge"), F.col("member") == F.col("id")).select("task", "member", "text")
     links = meeting.repartition("task").sortWithinPartitions("task", "member").mapInArrow(_linked(words, least), f"a {kind}, b {kind}")
-    edges = _settled(edges.unionAll(stored(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")), "links")))
+    edges = _settled(stored(edges.unionAll(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))), "links"))
     firsts = same.select("bag", "member")
     known = signed.join(firsts, "bag", "left").select("id", F.coalesce("member", "id").alias("member")).distinct()
     known = known.join(edges, known["member"] == edges["u"], "left").select("id", F.coalesce("v", "member").alias("member"))
