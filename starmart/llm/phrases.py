@@ -202,14 +202,16 @@ def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
     return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
 
 
-def _prefixes(words: int, busy: np.ndarray, bitmaps):
-    """Function for mapInArrow that counts the prefixes of `words` words whose first words are busy."""
+def _prefixes(words: int, busy: np.ndarray, bitmaps, share: float):
+    """Function for mapInArrow from texts to (words, n): prefixes of `words` words whose first words are
+    busy, and that make up `share` or more of the suffixes read together."""
 
     def count(batches):
         for rows in _suffixes(batches, *bitmaps):
             paths = _paths(rows)
             chosen = np.flatnonzero((rows[:, words - 1] > 0) & _among(paths[:, words - 2], busy))
             _, at, n = np.unique(paths[chosen, words - 1], return_index=True, return_counts=True)
+            at, n = at[n >= share * len(rows)], n[n >= share * len(rows)]
             flat = pa.array(rows[chosen[at], :words].reshape(-1).view(np.int64))
             lists = pa.ListArray.from_arrays(pa.array(np.arange(0, len(flat) + 1, words, dtype=np.int32)), flat)
             yield pa.RecordBatch.from_arrays([lists, pa.array(n)], names=["words", "n"])
@@ -246,9 +248,19 @@ def _unpacked(block: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _deal(groups: int, busy: list[np.ndarray], bitmaps):
     """Function for mapInArrow from texts to (group, block of suffixes).
 
-    The root of a suffix is its shortest prefix that is not busy; it decides the group.
+    The root of a suffix is its shortest prefix that is not busy; it decides the group. Busy
+    prefixes of k words are counted here and go to a group of their own, -k.
     """
 
+    def split(rows: np.ndarray, paths: np.ndarray, n: np.ndarray):
+        for k, known in list(enumerate(busy))[1:]:
+            chosen = np.flatnonzero((rows[:, k] > 0) & _among(paths[:, k], known))
+            if chosen.size:
+                _, at, of = np.unique(paths[chosen, k], return_index=True, return_inverse=True)
+                prefixes = rows[chosen[at]].copy()
+                prefixes[:, k + 1 :] = 0
+                yield -k - 1, _packed(prefixes, np.bincount(of, n[chosen]), np.full(len(at), k + 1))
+
     def deal(batches):
         for rows in _suffixes(batches, *bitmaps):
             paths = _paths(rows)
@@ -256,13 +268,15 @@ def _deal(groups: int, busy: list[np.ndarray], bitmaps):
             rows, paths, root = rows[at], paths[at], np.ones(len(at), dtype=np.int64)
             for k, known in enumerate(busy):
                 root += (root == k + 1) & _among(paths[:, k], known)
+            whole = list(split(rows, paths, n))
             kept = np.flatnonzero((root <= LONGEST) & (rows[np.arange(len(rows)), np.minimum(root, LONGEST) - 1] > 0))
             rows, n, root = rows[kept], n[kept], root[kept]
             group = (mix(paths[kept, root - 1]) % np.uint64(groups)).astype(np.int64)
             order = np.lexsort((rows[:, 1], rows[:, 0], group))
             edges = np.flatnonzero(np.append(True, np.diff(group[order]) != 0)) if order.size else order
             blocks = [_packed(rows[o], n[o], root[o]) for o in np.split(order, edges[1:])] if order.size else []
-            yield pa.RecordBatch.from_arrays([pa.array(group[order][edges]), pa.array(blocks, pa.binary())], names=["group", "block"])
+            numbers = [*group[order][edges].tolist(), *(k for k, _ in whole)]
+            yield pa.RecordBatch.from_arrays([pa.array(numbers, pa.int64()), pa.array([*blocks, *(b for _, b in whole)], pa.binary())], names=["group", "block"])
 
     return deal
 
@@ -328,25 +342,25 @@ def phrase_counts(docs: DataFrame, least: int = LEAST) -> tuple[DataFrame, DataF
 
     total = frequent.agg(F.sum("n")).first()[0] or 0
     group = min(GROUP, max(total // SHARE, SMALL_GROUP))
-    # Busy prefixes number no more than the suffixes divided by a group's size.
-    busy, split = [], []
+    # A prefix is busy if it begins more suffixes than a group holds, or nearly so: where it is rare among
+    # those read together, it is not counted. Busy ones are fewer than twice all suffixes by a group's size.
+    busy = []
     prefixes = frequent.select(F.array("symbol").alias("words"), "n")
     for length in range(1, LONGEST + 1):
-        large = prefixes.where(F.col("n") > group).collect()
+        large = prefixes.where(F.col("n") > group / 2).collect()
         if not large:
             break
-        split += [(r.words, r.n) for r in large if length > 1 and r.n >= least]
         rows = np.array([r.words for r in large], dtype=np.int64).view(np.uint64)
         busy.append(np.sort(_paths(rows)[:, -1]))
         if length < LONGEST:
-            prefixes = texts.mapInArrow(_prefixes(length + 1, busy[-1], bitmaps), "words array<long>, n long").groupBy("words").agg(F.sum("n").alias("n"))
+            found = texts.mapInArrow(_prefixes(length + 1, busy[-1], bitmaps, group / total / 2), "words array<long>, n long")
+            prefixes = found.groupBy("words").agg(F.sum("n").alias("n"))
 
     groups = max(1, -(-total // group))
     dealt = texts.mapInArrow(_deal(groups, busy, bitmaps), "group long, block binary").repartition("group").sortWithinPartitions("group")
     phrases = dealt.mapInArrow(_subtrees(least), "words array<long>, n long")
-    known = spark.createDataFrame(split, "words array<long>, n long")
     single = frequent.select(F.array("symbol").alias("words"), "n")
-    return words, stored(phrases.unionAll(known).unionAll(single), "phrases")
+    return words, stored(phrases.unionAll(single), "phrases")
 
 
 def collocations(docs: DataFrame, least: int = LEAST, top: int = 2000) -> DataFrame:
