@@ -16,12 +16,11 @@ from pyspark.sql import functions as F
 from starmart.operators import access, dimensions, facts, quality, staging
 from starmart.operators.calendar import ORDER_SPAN
 from starmart.plans import access as access_plans
-from starmart.plans import analysis, approx, deliveries, history, load, measures, profile, reports, restatement, retention, sales_force, time_measures
+from starmart.plans import analysis, approx, baskets, deliveries, history, load, measures, merging, profile, reports, restatement, retention, sales_force, time_measures
 from starmart.plans.model import StarModel
 from starmart.schemas import SOURCE_SCHEMAS
 from starmart.sources.tables import read_source
 from starmart.streaming import incremental
-from starmart.streaming.order_store import OrderStore
 from starmart.sources.warehouse import Warehouse
 
 
@@ -547,6 +546,27 @@ def nightly_warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return load.nightly_load(wh, raw, extract, batches, products, reps)
 
 
+def publish_checked_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fact extract published without faulty lines, which are returned with their reasons."""
+    fact, customers, products = _read(spark, source_dir, "fact_sales", "customer_extract", "product_catalog")
+    return load.publish_checked_fact(Warehouse.for_run(spark, "publish_checked_fact"), fact, customers, products)
+
+
+def product_cross_sell(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product pairs bought by the same customers, and how much more often than chance."""
+    return baskets.product_cross_sell(*_read(spark, source_dir, "fact_sales", "product_catalog"))
+
+
+def dashboard_slicer_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Executive figures for every setting of year, continent, segment and category."""
+    return baskets.dashboard_slicer_cube(*_read(spark, source_dir, "fact_sales", "customer_extract", "product_catalog", "geo_regions"))
+
+
+def slicer_selection_measures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rank, share and Enterprise revenue for every single selection of rep, customer or segment."""
+    return measures.slicer_selection_measures(_model(spark, source_dir, "customer", "rep"))
+
+
 def quarterly_warehouse_loads(spark: SparkSession, source_dir: str) -> DataFrame:
     """Twelve quarterly deliveries loaded into one warehouse, and the state each run leaves."""
     raw, extract, batches, products, reps = _read(
@@ -555,17 +575,21 @@ def quarterly_warehouse_loads(spark: SparkSession, source_dir: str) -> DataFrame
     return deliveries.load_periods(Warehouse.for_run(spark, "quarterly_warehouse_loads"), raw, extract, batches, products, reps)
 
 
+def _merged(spark: SparkSession, source_dir: str, job: str) -> tuple[Warehouse, DataFrame]:
+    fact, raw, customers, products = _read(spark, source_dir, "fact_sales", "order_export_raw", "customer_extract", "product_catalog")
+    wh = Warehouse.for_run(spark, job)
+    return wh, merging.merge_files(wh, fact, raw, customers, products, incremental.export_year())
+
+
 def incremental_fact_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """The loaded fact extract with every export file merged in, run by run, upserting
     by staged order id."""
-    fact, raw, customers, products = _read(
-        spark, source_dir, "fact_sales", "order_export_raw", "customer_extract", "product_catalog"
-    )
-    wh = Warehouse.for_run(spark, "incremental_fact_merge")
-    base = load.load_fact_extract(wh, fact)
-    store = OrderStore(wh, customers, products)
-    incremental.merge_export_files(store, raw, run_of=incremental.export_year())
-    return store.fact_over(base)
+    return _merged(spark, source_dir, "incremental_fact_merge")[1]
+
+
+def sales_mart_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The monthly summary of the fact, refreshed for the months that each merge touches."""
+    return _merged(spark, source_dir, "sales_mart_refresh")[0].read("sales_mart").drop("month_key")
 
 
 def export_lateness_profile(spark: SparkSession, source_dir: str) -> DataFrame:

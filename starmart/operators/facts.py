@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_from_key, date_key_of
-from starmart.schemas import FACT_REQUIRED
+from starmart.schemas import FACT_COLUMNS, FACT_REQUIRED
 
 # Reasons a staged row cannot become a fact line, in report order.
 REJECT_REASONS = ["missing_order_id", "missing_order_date", "unknown_customer", "unknown_product"]
@@ -121,6 +121,29 @@ def build_product_dim(catalog: DataFrame) -> DataFrame:
     )
 
 
+def check_lines(lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Distinct fact lines with the integrity rules each breaks, in `reasons`. An order id that different
+    lines share holds back all of them."""
+    distinct = lines.select(*FACT_COLUMNS).distinct()
+    reused = distinct.where("order_id IS NOT NULL").groupBy("order_id").agg(F.count("*").alias("_lines")).where("_lines > 1")
+    joined = (
+        distinct.join(customers.select("customer_key", F.lit(True).alias("_customer")).distinct(), "customer_key", "left")
+        .join(products.select("product_key", F.lit(True).alias("_product")).distinct(), "product_key", "left")
+        .join(reused, "order_id", "left")
+    )
+    missing = F.lit(False)
+    for c in FACT_REQUIRED:
+        missing = missing | F.col(c).isNull()
+    broken = {
+        "missing_required": missing,
+        "unknown_customer": F.col("_customer").isNull(),
+        "unknown_product": F.col("_product").isNull(),
+        "reused_order_id": F.col("_lines").isNotNull(),
+    }
+    reasons = F.array_compact(F.array(*(F.when(rule, F.lit(name)) for name, rule in broken.items())))
+    return joined.select(*FACT_COLUMNS, reasons.alias("reasons"))
+
+
 def fill_missing(df: DataFrame, defaults: dict) -> DataFrame:
     """Replaces NULLs with per-column defaults (texts, numbers or money)."""
     return df.select(
@@ -128,11 +151,6 @@ def fill_missing(df: DataFrame, defaults: dict) -> DataFrame:
     )
 
 
-def mask_columns(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Replaces the values of `cols` with typed NULLs, keeping the schema."""
-    return df.select(*[F.lit(None).cast(df.schema[c].dataType).alias(c) if c in cols else F.col(c) for c in df.columns])
-
-
 def flatten_orders(fact: DataFrame) -> DataFrame:
     """Fact lines as a source-style export row with an ISO order date."""
     return fact.select(

@@ -79,6 +79,34 @@ def load_fact_extract(wh: Warehouse, extract: DataFrame) -> DataFrame:
     return write_fact(wh, loaded)
 
 
+def publish_checked_fact(wh: Warehouse, extract: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Publishes the lines of a fact extract that pass every integrity rule, and returns the others, which
+    go to quarantine with their reasons. Nothing is published if the new fact fails a check."""
+    wh.replace(facts.check_lines(extract, customers, products), "fact_sales_checked")
+    checked = wh.read("fact_sales_checked")
+    wh.replace(checked.where(F.size("reasons") > 0), "fact_sales_quarantine")
+    candidate = write_fact(wh, checked.where(F.size("reasons") == 0).drop("reasons"), "fact_sales_candidate")
+    quality.enforce_gate(quality.load_gate(candidate, customers, products))
+    if not quality.not_null_violations(candidate).where("null_count > 0").isEmpty() or not quality.grain_violations(candidate).isEmpty():
+        raise quality.QualityGateError("the checked fact has missing keys or repeated order ids")
+    publish(wh, "fact_sales_candidate", "fact_sales")
+    wh.commit("checked fact")
+    return wh.read("fact_sales_quarantine")
+
+
+PUBLISH_CHECKED_FACT_SQL = """
+WITH l AS (SELECT DISTINCT * FROM fact_sales),
+r AS (SELECT order_id FROM l WHERE order_id IS NOT NULL GROUP BY 1 HAVING COUNT(*) > 1)
+SELECT * FROM (
+  SELECT l.*, list_filter([
+    CASE WHEN order_id IS NULL OR date_key IS NULL OR customer_key IS NULL OR product_key IS NULL
+              OR sales_rep_key IS NULL OR region_key IS NULL THEN 'missing_required' END,
+    CASE WHEN customer_key IS NULL OR customer_key NOT IN (SELECT customer_key FROM customer_extract) THEN 'unknown_customer' END,
+    CASE WHEN product_key IS NULL OR product_key NOT IN (SELECT product_key FROM product_catalog) THEN 'unknown_product' END,
+    CASE WHEN order_id IN (SELECT order_id FROM r) THEN 'reused_order_id' END], lambda x: x IS NOT NULL) AS reasons
+  FROM l) WHERE len(reasons) > 0
+"""
+
 # Extract name -> (warehouse table, required columns).
 STAR_EXTRACTS = {
     "fact_sales": ("fact_sales", FACT_REQUIRED),

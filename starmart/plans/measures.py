@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.dates import date_from_key
 from starmart.functions.rules import divide_or, money
 from starmart.operators.calendar import ORDER_SPAN
 from starmart.operators.ordering import rank_desc
@@ -57,7 +58,7 @@ def ignoring(
     main = slice_measures(model, [measure], by, filters, span)
     coarse_by = [c for c in by if c not in dropped]
     coarse_filters = {c: v for c, v in filters.items() if c not in dropped}
-    coarse = slice_measures(model, [measure], coarse_by, coarse_filters, span).withColumnRenamed(
+    coarse = slice_measures(model.lifted(dropped), [measure], coarse_by, coarse_filters, span).withColumnRenamed(
         measure, name or f"{measure}_all"
     )
     return join_back(main, coarse, coarse_by)
@@ -80,7 +81,7 @@ def keeping_only(
     main = slice_measures(model, [measure], by, filters, span, require=(table,))
     coarse_by = [c for c in by if c not in dropped]
     coarse_filters = {c: v for c, v in filters.items() if c not in dropped}
-    coarse = slice_measures(model, [measure], coarse_by, coarse_filters, span, require=(table,))
+    coarse = slice_measures(model.lifted(dropped), [measure], coarse_by, coarse_filters, span, require=(table,))
     return join_back(main, coarse.withColumnRenamed(measure, name or f"{measure}_kept"), coarse_by)
 
 
@@ -100,7 +101,7 @@ def overriding(
     coarse_by = [c for c in by if c != column]
     coarse_filters = {c: v for c, v in filters.items() if c != column}
     coarse_filters[column] = [value]
-    coarse = slice_measures(model, [measure], coarse_by, coarse_filters, span)
+    coarse = slice_measures(model.lifted({column}), [measure], coarse_by, coarse_filters, span)
     return join_back(main, coarse.withColumnRenamed(measure, name or f"{measure}_override"), coarse_by)
 
 
@@ -304,18 +305,19 @@ FROM g LEFT JOIN g e ON e.continent = g.continent AND e.segment = 'Enterprise'
 """
 
 
+def _ranked_names(reps: DataFrame, per_rep: DataFrame) -> DataFrame:
+    """Every rep name with the sum of `net` over the reps who share it, and its rank."""
+    per_name = reps.select("sales_rep_key", "rep_name").join(per_rep, "sales_rep_key", "left").groupBy("rep_name").agg(money(F.sum("net")).alias("net_revenue"))
+    return rank_desc(per_name, "net_revenue", name="rep_revenue_rank")
+
+
 def rep_revenue_rank(model: StarModel) -> DataFrame:
     """Every rep name ranked by net revenue; reps sharing a name are merged, reps
-    without sales rank with zero revenue."""
-    per_rep = model.fact.groupBy("sales_rep_key").agg(F.sum("net_amount").alias("net"))
-    names = model.reps.select("sales_rep_key", "rep_name")
-    per_name = (
-        names.join(per_rep, "sales_rep_key", "left")
-        .groupBy("rep_name")
-        .agg(F.sum("net").alias("net_revenue"))
-        .select("rep_name", money("net_revenue").alias("net_revenue"))
-    )
-    return rank_desc(per_name, "net_revenue", name="rep_revenue_rank")
+    without sales rank with zero revenue. A slicer on the name limits what is listed, not
+    what is ranked."""
+    everyone = model.lifted({"rep_name"})
+    ranked = _ranked_names(everyone.reps, everyone.fact.groupBy("sales_rep_key").agg(F.sum("net_amount").alias("net")))
+    return ranked if everyone is model else ranked.join(model.reps.select("rep_name").distinct(), "rep_name", "left_semi")
 
 
 REP_REVENUE_RANK_SQL = """
@@ -331,13 +333,16 @@ FROM n
 
 
 def revenue_rank_within_region(model: StarModel) -> DataFrame:
-    """Each customer with sales ranked by net revenue among its region's customers."""
-    per_customer = model.fact.groupBy("customer_key").agg(F.sum("net_amount").alias("net"))
-    customers = model.customers.select("customer_key", "region_key")
+    """Each customer with sales ranked by net revenue among its region's customers. Slicers on
+    customers, but for their region, limit what is listed, not what is ranked."""
+    everyone = model.lifted(table_columns("customer") - {"customer_region_key"})
+    per_customer = everyone.fact.groupBy("customer_key").agg(F.sum("net_amount").alias("net"))
+    customers = everyone.customers.select("customer_key", "region_key")
     rows = per_customer.join(customers, "customer_key").select(
         "customer_key", "region_key", money("net").alias("net_revenue")
     )
-    return rank_desc(rows, "net_revenue", ["region_key"], name="region_rank")
+    ranked = rank_desc(rows, "net_revenue", ["region_key"], name="region_rank")
+    return ranked if everyone is model else ranked.join(model.fact.select("customer_key").distinct(), "customer_key", "left_semi")
 
 
 REVENUE_RANK_WITHIN_REGION_SQL = """
@@ -361,9 +366,10 @@ def revenue_rank(model: StarModel, by: list[str], within: list[str] = ()) -> Dat
 
 def pct_of_total_revenue(model: StarModel, by: list[str] = ("segment",)) -> DataFrame:
     """Each group's share of all net revenue, by customer segment unless `by` names other
-    columns. Lines that match no dimension row count in the total."""
+    columns. Lines that match no dimension row count in the total, and no slicer on customers
+    limits it."""
     cells = slice_measures(model, ["net_revenue"], by)
-    total = model.fact.select(F.sum("net_amount")).scalar()
+    total = model.lifted(table_columns("customer")).fact.select(F.sum("net_amount")).scalar()
     return cells.select(*by, "net_revenue", divide_or(F.col("net_revenue"), total).alias("pct_of_total"))
 
 
@@ -483,3 +489,61 @@ def new_customers(model: StarModel, grain: str = "year", filters: dict | None =
         .select("period_start", "new_customers")
         .orderBy("period_start")
     )
+
+
+def slicer_selection_measures(model: StarModel, fiscal_year: int = 2024, segment: str = "Enterprise") -> DataFrame:
+    """What rank, share and segment revenue show when one rep name, customer or segment is selected.
+
+    Every selection is computed at once: the page's lines are summed up by rep and customer, and
+    each measure reads the sums at the grain that its own filters leave.
+    """
+    lo, hi = (d.year * 10000 + d.month * 100 + d.day for d in fiscal_year_bounds(fiscal_year))
+    page = model.fact.where(F.col("date_key").between(lo, hi) & date_from_key("date_key").isNotNull())
+    customers = model.customers.select("customer_key", "segment", "region_key")
+    sums = page.groupBy("sales_rep_key", "customer_key").agg(F.sum("net_amount").alias("net"))
+    known = sums.join(customers.select("customer_key", "segment"), "customer_key", "left")
+    chosen = F.col("segment") == segment
+    total, of_segment = (known.agg(money(F.sum(c))).scalar() for c in (F.col("net"), F.when(chosen, F.col("net"))))
+    columns = lambda slicer, selected, rank, share, special: [
+        F.lit(slicer).alias("slicer"), selected.cast("string").alias("selected"), "net_revenue",
+        rank.cast("int").alias("revenue_rank"), share.alias("pct_of_total"), special.alias("enterprise_revenue"),
+    ]
+    share = lambda whole: divide_or(F.col("net_revenue"), whole)
+
+    per_rep = known.groupBy("sales_rep_key").agg(F.sum("net").alias("net"), F.sum(F.when(chosen, F.col("net"))).alias("special"))
+    special = model.reps.select("sales_rep_key", "rep_name").join(per_rep, "sales_rep_key").groupBy("rep_name").agg(money(F.sum("special")).alias("special"))
+    reps = _ranked_names(model.reps, per_rep).join(special, "rep_name")
+
+    per_customer = customers.join(known.groupBy("customer_key").agg(money(F.sum("net")).alias("net_revenue")), "customer_key", "left")
+    ranked = rank_desc(per_customer, "net_revenue", ["region_key"]).where("net_revenue IS NOT NULL")
+    segments = known.where("segment IS NOT NULL").groupBy("segment").agg(money(F.sum("net")).alias("net_revenue"))
+    return (
+        reps.select(*columns("rep_name", F.col("rep_name"), F.col("rep_revenue_rank"), share(F.col("net_revenue")), F.col("special")))
+        .unionByName(ranked.select(*columns("customer_key", F.col("customer_key"), F.col("rank"), share(total), F.when(chosen, F.col("net_revenue")))))
+        .unionByName(segments.select(*columns("segment", F.col("segment"), F.lit(None), share(total), of_segment)))
+    )
+
+
+SLICER_SELECTION_MEASURES_SQL = f"""
+WITH {FACT_DAYS},
+p AS (SELECT f.*, c.segment, c.customer_key IS NOT NULL AS known, c.region_key AS home
+      FROM fd f LEFT JOIN customer_extract c ON c.customer_key = f.customer_key
+      WHERE f.d BETWEEN DATE '2024-04-01' AND DATE '2025-03-31'),
+t AS (SELECT SUM(net_amount) AS total, SUM(net_amount) FILTER (WHERE segment = 'Enterprise') AS special FROM p),
+r AS (SELECT rep_name, SUM(net_amount) AS n, SUM(net_amount) FILTER (WHERE segment = 'Enterprise') AS special, COUNT(order_id) AS lines
+      FROM sales_reps s LEFT JOIN p ON p.sales_rep_key = s.sales_rep_key GROUP BY 1),
+c AS (SELECT x.customer_key, x.region_key, x.segment, SUM(net_amount) AS n, COUNT(order_id) AS lines
+      FROM customer_extract x LEFT JOIN p ON p.customer_key = x.customer_key GROUP BY 1, 2, 3),
+u AS (
+  SELECT 'rep_name' AS slicer, rep_name AS selected, n, RANK() OVER (ORDER BY coalesce(n, 0) DESC) AS k, n AS whole, special, lines FROM r
+  UNION ALL
+  SELECT 'customer_key', CAST(customer_key AS VARCHAR), n, RANK() OVER (PARTITION BY region_key ORDER BY coalesce(n, 0) DESC), total,
+         CASE WHEN segment = 'Enterprise' THEN n END, lines FROM c, t
+  UNION ALL
+  SELECT 'segment', segment, SUM(net_amount), NULL, any_value(total), any_value(special), COUNT(*) FROM p, t WHERE segment IS NOT NULL GROUP BY 2
+)
+SELECT slicer, selected, CAST(n AS DECIMAL(38,2)) AS net_revenue, CAST(k AS INTEGER) AS revenue_rank,
+       CASE WHEN coalesce(whole, 0) = 0 THEN 0.0 ELSE CAST(n AS DOUBLE) / CAST(whole AS DOUBLE) END AS pct_of_total,
+       CAST(special AS DECIMAL(38,2)) AS enterprise_revenue
+FROM u WHERE lines > 0
+"""

@@ -11,7 +11,7 @@ check.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -122,6 +122,9 @@ class StarModel:
     products: DataFrame | None = None
     regions: DataFrame | None = None
     reps: DataFrame | None = None
+    #: Slicers in force, and the model without any, so that a measure can look past some of them.
+    filters: dict[str, list] = field(default_factory=dict)
+    whole: StarModel | None = None
 
     def dimension(self, name: str) -> DataFrame:
         df = {"customer": self.customers, "product": self.products, "region": self.regions, "rep": self.reps}[name]
@@ -137,8 +140,10 @@ class StarModel:
 
         `filters` maps model columns to allowed values (None allows NULL). A dimension
         filter restricts its dimension and, through it, the fact; lines that match no row
-        of a filtered dimension drop out. Dimensions never restrict each other.
+        of a filtered dimension drop out. Dimensions never restrict each other. Measures that
+        ignore or replace a slicer still do: they take it off with `lifted`.
         """
+        known = {c: [v for v in values if v in filters.get(c, values)] for c, values in self.filters.items()}
         by_owner: dict[str, dict[str, list]] = {}
         for column, values in filters.items():
             by_owner.setdefault(owner(column), {})[column] = values
@@ -160,8 +165,17 @@ class StarModel:
             dims.get("product", self.products),
             dims.get("region", self.regions),
             dims.get("rep", self.reps),
+            {**filters, **known},
+            self.whole or self,
         )
 
+    def lifted(self, columns: set[str]) -> StarModel:
+        """The model without the slicers on `columns`; the others stay."""
+        kept = {c: values for c, values in self.filters.items() if c not in columns}
+        if len(kept) == len(self.filters):
+            return self
+        return self.whole.where(kept) if kept else self.whole
+
 
 def owner(column: str) -> str:
     if column in FACT_OWN:
