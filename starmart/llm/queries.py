@@ -127,9 +127,9 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
         return conv, state["turns"], state["all"].hexdigest(), state["loss_chars"], state["loss"].hexdigest(), state["chars"]
 
     def read_back(batches):
-        conv, state = None, None
+        conv, state, kind = None, None, None
         for batch in batches:
-            rows = []
+            rows, kind = [], batch.schema.field(0).type
             for key, _, formatted, loss in zip(*(c.to_pylist() for c in batch.columns)):
                 if state is None or key != conv:
                     if state:
@@ -142,9 +142,9 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
                 state["loss_chars"] += len(trained)
                 state["all"].update(f"{role}\n{text}\n".encode())
                 state["loss"].update(trained.encode())
-            yield from pack(rows, batch.schema.field(0).type)
+            yield from pack(rows, kind)
         if state:
-            yield from pack([row(conv, state)], None)
+            yield from pack([row(conv, state)], kind)
 
     def pack(rows, kind):
         if rows:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm import chat, exact_dedup, language, licenses, line_templates, mixing, near_dedup, packing, quality, repeats
 from starmart.llm.license_texts import PHRASES, TEMPLATES
+from starmart.llm.queries import conversation_digests
 from starmart.llm.tokens import ByteBPE
 
 SCHEMA = "doc_id long, text string, source string, lang string, kept boolean, size long, owner string"
@@ -275,3 +276,11 @@ def test_language_of_held_out_texts(spark):
 )
 def test_empty_tables(spark, operator):
     assert operator(_table(spark, ["a"]).limit(0)).count() == 0
+
+
+def test_digests_of_conversations_with_small_ids(spark):
+    # Made-up turns; ids are of the type int here, and a null text is empty.
+    turns = spark.createDataFrame([(1, 0, "user", "a"), (1, 1, "assistant", "b"), (2, 0, "user", None)], "conv_id int, turn long, role string, text string")
+    got = {r.conv_id: (r.n_turns, r.turns_sha256, r.loss_chars) for r in conversation_digests(turns).collect()}
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    assert got == {1: (2, digest("user\na\nassistant\nb\n"), 1), 2: (1, digest("user\n\n"), 0)}
