@@ -90,13 +90,14 @@ def fold_history(events: DataFrame, null_safe: bool = False, first_sk: int = 0)
     return numbered.select(*HISTORY_COLUMNS)
 
 
-def scd2_apply(history: DataFrame, batch: DataFrame, as_of: dt.date, null_safe: bool = False) -> DataFrame:
-    """Applies one batch (customer_key plus attributes) as of a day to a history.
+def scd2_apply(history: DataFrame, batch: DataFrame, as_of: dt.date | None = None, null_safe: bool = False) -> DataFrame:
+    """Applies one batch (customer_key plus attributes) as of a day, today by default, to a history.
 
     Current versions whose tracked attributes changed are closed on `as_of`; every batch
     key left without a current version opens one, numbered from the previous maximum
     surrogate key in customer-key order. Replaying a batch changes nothing.
     """
+    as_of = as_of or dt.date.today()
     rows = batch.select(F.lit(as_of).alias("as_of"), KEY, *ATTRIBUTES)
     clean, _ = prepare_batches(rows)
     current = history.where(F.col("is_current")).select(
