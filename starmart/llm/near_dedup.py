@@ -260,7 +260,9 @@ def near_duplicate_classes(
     # Of buckets with the same members, one is enough.
     shared = shared.where("n > 1").groupBy("n", "least", "all0", "all1").agg(F.min("bucket").alias("bucket")).select("bucket", "least")
     members = stored(met.join(shared, "bucket").select("bucket", "member", "least", "load"), "members")
-    candidates = stored(keep_listed(texts, [F.col("id")], members.select("member").distinct()).dropDuplicates(["id"]), "candidates")
+    # One shuffle by id picks the texts and drops repeated ids, in the same way at every size.
+    wanted = members.select(F.col("member").alias("id")).distinct()
+    candidates = stored(texts.hint("merge").join(wanted, "id", "left_semi").dropDuplicates(["id"]), "candidates")
     pairs = members.where("member <> least").select(F.col("member").alias("a"), F.col("least").alias("b")).distinct()
     alike = _judged(pairs, candidates, words, least).where("alike").select(F.col("a").alias("u"), F.col("b").alias("v"))
     edges = _settled(stored(alike, "first-links"))
