@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from starmart.operators import access, dimensions, facts, quality, staging
 from starmart.operators.calendar import ORDER_SPAN
 from starmart.plans import access as access_plans
-from starmart.plans import analysis, approx, baskets, deliveries, history, load, measures, merging, profile, reports, restatement, retention, sales_force, time_measures
+from starmart.plans import analysis, approx, baskets, deliveries, history, line_reports, load, measures, merging, order_history, profile, reports
+from starmart.plans import restatement, retention, sales_force, shop, time_measures
 from starmart.plans.model import StarModel
 from starmart.schemas import SOURCE_SCHEMAS
 from starmart.sources.tables import read_source
@@ -592,6 +593,31 @@ def sales_mart_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return _merged(spark, source_dir, "sales_mart_refresh")[0].read("sales_mart").drop("month_key")
 
 
+def load_shop_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fact extract with the web shop's order lines added."""
+    fact, sales, customers, shoppers, products = _read(spark, source_dir, "fact_sales", "shop_sales", "customer_extract", "shop_customers", "product_catalog")
+    wh = Warehouse.for_run(spark, "load_shop_sales")
+    load.load_fact_extract(wh, fact)
+    return shop.load_shop_sales(wh, sales, customers, shoppers, products)
+
+
+def order_line_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of each exported order, with the days on which it was the known one."""
+    (raw,) = _read(spark, source_dir, "order_export_raw")
+    return order_history.load_order_history(Warehouse.for_run(spark, "order_line_history"), raw)
+
+
+def drill_through_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines with names in place of keys, for the pages behind each figure."""
+    tables = _read(spark, source_dir, "fact_sales", "customer_extract", "product_catalog", "sales_reps", "geo_regions")
+    return line_reports.load_drill_through(Warehouse.for_run(spark, "drill_through_lines"), line_reports.named_lines(*tables))
+
+
+def revenue_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Volume, price and range effects behind each category's yearly revenue change."""
+    return line_reports.revenue_bridge(*_read(spark, source_dir, "fact_sales", "product_catalog"))
+
+
 def export_lateness_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Delivered export rows per month by how late they arrived."""
     (raw,) = _read(spark, source_dir, "order_export_raw")
