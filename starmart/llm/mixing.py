@@ -91,12 +91,13 @@ def mixture(
     """One row per row of `docs`: doc_id, source, size in words, source_size, target of its
     source, copies in the mix, and taken (size times copies).
 
-    Null text has size 0, and null is a source of its own. Rows alike in id and text are
+    Null text has size 0, and null is a source of its own. Texts without words fill no
+    target, so they come as often as every row of their source does at least. Rows alike in id and text are
     taken together. An empty table gives an empty result; other columns are ignored.
     """
     sized, cuts = _mix(docs, id_col, text_col, source_col, weights, share, most)
     per_source = cuts.withColumnRenamed("source", "s")
-    copies = F.col("whole") + F.when(F.col("code") < F.col("cut"), 1).otherwise(0)
+    copies = F.col("whole") + F.when((F.col("code") < F.col("cut")) & (F.col("size") > 0), 1).otherwise(0)
     return sized.join(per_source, sized["source"].eqNullSafe(per_source["s"])).select(
         "doc_id", "source", "size", "source_size", "target", copies.alias("copies"), (F.col("size") * copies).alias("taken")
     )
@@ -110,7 +111,7 @@ def mix(
     _, cuts = _mix(docs, id_col, text_col, source_col, weights, share, most)
     s, whole, cut, n = (free_name(docs, x) for x in ("mix_source", "mix_whole", "mix_cut", "mix_copy"))
     per_source = cuts.select(F.col("source").alias(s), F.col("whole").alias(whole), F.col("cut").alias(cut))
-    copies = (F.col(whole) + F.when(_code(id_col, text_col) < F.col(cut), 1).otherwise(0)).cast("int")
+    copies = (F.col(whole) + F.when((_code(id_col, text_col) < F.col(cut)) & (word_count(docs[text_col]) > 0), 1).otherwise(0)).cast("int")
     return (
         docs.join(per_source, docs[source_col].eqNullSafe(per_source[s]))
         .withColumn(n, F.explode(F.array_repeat(F.lit(1), copies)))

@@ -1,7 +1,7 @@
 """Line-first cleaning of texts, with Spark's own functions only.
 
 Every line is judged by itself: prose ends with punctuation and is not littered with
-symbols, menus are rows of short items, boilerplate is short and uses stock phrases. Lines
+symbols, menus are rows of items or lines of a word or two, boilerplate is short and uses stock phrases. Lines
 that fail are taken out, and a document that loses too much of its text is rejected.
 """
 
@@ -27,10 +27,11 @@ BOILERPLATE = [
 class LineRules:
     """Limits of the line rules and of the text a document may lose."""
 
-    line_ends: tuple[str, ...] = (".", "!", "?", ":", ";", "…", '"', "'", "”", "’", "»", ")", "。", "！", "？")
+    line_ends: tuple[str, ...] = (".", "!", "?", ":", ";", "…", '"', "'", "”", "’", "»", ")", "。", "！", "？", "।", "؟", "۔")
     max_symbol_share: float = 0.05
     max_shout_share: float = 0.05
     menu_separators: int = 3
+    menu_words: int = 2
     boilerplate_chars: int = 200
     max_lost_share: float = 0.3
 
@@ -43,11 +44,12 @@ def line_passes(line: Column, rules: LineRules = LineRules()) -> Column:
     clean = F.regexp_count(line, F.lit("[#*$%&|<>]")) <= size * rules.max_symbol_share
     calm = F.regexp_count(line, F.lit("!")) <= F.greatest(size * rules.max_shout_share, F.lit(1.0))
     menu = F.regexp_count(line, F.lit("[|•»›]")) >= rules.menu_separators
+    short = ~line.rlike(f"(?:{HAS_WORD}+[\\x20\\x09-\\x0D]+){{{rules.menu_words}}}{HAS_WORD}")
     low = F.lower(line)
     stock = F.lit(False)
     for phrase in BOILERPLATE:
         stock = stock | low.contains(phrase)
-    return ends & clean & calm & ~menu & ~((size <= rules.boilerplate_chars) & stock)
+    return ends & clean & calm & ~menu & ~short & ~((size <= rules.boilerplate_chars) & stock)
 
 
 def clean_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rules: LineRules = LineRules()) -> DataFrame:

@@ -128,6 +128,12 @@ def test_mixture_comes_near_its_targets(spark):
     assert abs(sum(r.target for r in per) - 1.5 * sum(r["size"] for r in per)) < 1e-6
 
 
+def test_texts_without_words_are_not_taken_more_often(spark):
+    docs = _table(spark, ["a b c", "", None, " "] * 40, ["x"] * 80 + ["y"] * 80)
+    assert max(r["count"] for r in mixing.mix(docs).groupBy("doc_id").count().collect()) <= 2
+    assert max(r.copies for r in mixing.mixture(docs, weights=(1, 1), share=2.0).collect()) == 2
+
+
 def test_packing_has_every_token_once_and_no_gap(spark, texts, vocabulary):
     from tokenizers import Tokenizer
 
@@ -191,6 +197,13 @@ def test_lines_are_judged_before_documents(spark):
     assert [got[i].accepted for i in range(4)] == [False, False, True, False]
 
 
+def test_menu_words_go_and_prose_of_any_script_stays(spark):
+    menu = "\n".join(["Home.", "Products.", "About us.", "Contact."] * 5)
+    prose = ["यह एक छोटा वाक्य है।", "هل هذه جملة قصيرة؟", "یہ ایک چھوٹا جملہ ہے۔"]
+    accepted = {r.doc_id: r.accepted for r in quality.clean_lines(_table(spark, [menu, *prose])).collect()}
+    assert [accepted[i] for i in sorted(accepted)] == [False, True, True, True]
+
+
 def test_template_lines_go_and_prose_stays(spark):
     texts = [f"Text {chr(97 + i)} is its own.\nPage {i} of the daily news archive" for i in range(12)]
     got = line_templates.remove_template_lines(_table(spark, [*texts, None, ""])).collect()
