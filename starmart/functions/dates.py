@@ -55,11 +55,3 @@ def fiscal_year_label(d: Column | str, start_month: int = 4) -> Column:
     """'FY' plus the calendar year in which the fiscal year containing `d` starts."""
     shifted = F.add_months(_col(d), -(start_month - 1))
     return F.concat(F.lit("FY"), F.year(shifted).cast("string"))
-
-
-def key_range(first_day, last_day) -> tuple[int, int]:
-    """The inclusive yyyymmdd bounds of a day range, for filters that reach the scan."""
-    return (
-        first_day.year * 10000 + first_day.month * 100 + first_day.day,
-        last_day.year * 10000 + last_day.month * 100 + last_day.day,
-    )
