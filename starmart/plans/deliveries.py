@@ -32,7 +32,7 @@ def merge_staged(wh: Warehouse, delivered: DataFrame) -> DataFrame:
     if "preferred_orders" in wh.tables:
         best = wh.read("preferred_orders").unionByName(best).groupBy("stage_key").agg(F.min("w").alias("w"))
     wh.replace(best, "preferred_orders")
-    wh.replace(wh.read("preferred_orders").select(*(F.col(f"w.{c}").alias(c) for c in staging.STAGED_COLUMNS)), "stg_orders_clean")
+    wh.replace(wh.read("preferred_orders").select(*staging.staged_fields()), "stg_orders_clean")
     staged = wh.read("stg_orders_clean", STG_ORDERS_CLEAN)
     wh.replace(staging.staging_quality(staged), "staging_quality_report")
     return staged

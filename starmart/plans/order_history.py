@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.operators.staging import STAGED_COLUMNS, preference, typed_orders
+from starmart.operators.staging import STAGED_COLUMNS, preference, staged_fields, typed_orders
 from starmart.plans.sqlparts import PARSED, STAGING_ORDER
 from starmart.sources.warehouse import Warehouse
 
@@ -30,7 +30,7 @@ def order_versions(raw: DataFrame) -> DataFrame:
     daily = typed.groupBy("stage_key", "valid_from").agg(F.min(preference(typed)).alias("row"))
     in_time = Window.partitionBy("stage_key").orderBy("valid_from")
     so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    staged = F.struct(*(F.col(f"row.{c}").alias(c) for c in STAGED_COLUMNS))
+    staged = F.struct(*staged_fields("row"))
     known = daily.withColumn("row", F.min("row").over(so_far)).select("stage_key", "valid_from", staged.alias("row"))
     changed = known.withColumn("old", F.lag("row").over(in_time)).where("NOT old <=> row")
     until = F.lead("valid_from").over(in_time)

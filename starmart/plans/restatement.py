@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starmart.functions.rules import blank_minus, money
 from starmart.operators.calendar import ORDER_SPAN
 from starmart.operators.facts import resolve_orders, split_resolved
-from starmart.operators.staging import STAGED_COLUMNS, preference, typed_orders
+from starmart.operators.staging import preference, staged_fields, typed_orders
 from starmart.plans.sqlparts import PARSED, STAGING_ORDER
 
 
@@ -29,7 +29,7 @@ def revenue_restatement_by_month(raw: DataFrame, customers: DataFrame, products:
     known = monthly.withColumn("row", F.min("row").over(in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     changed = known.withColumn("old", F.lag("row").over(in_time)).where("old is null or old <> row")
     versions = changed.select(
-        "since", F.lead("since").over(in_time).alias("until"), *[F.col(f"row.{c}").alias(c) for c in STAGED_COLUMNS]
+        "since", F.lead("since").over(in_time).alias("until"), *staged_fields("row")
     )
     accepted, _ = split_resolved(resolve_orders(versions, customers, products), [])
     steps = F.array(F.struct(F.col("since").alias("at"), F.lit(1).alias("sign")), F.struct(F.col("until").alias("at"), F.lit(-1).alias("sign")))

@@ -123,7 +123,7 @@ class OrderStore:
 
         # New fact lines for every candidate key, from its current winner.
         winners_of_cand = merged.join(cand_keys, "stage_key", "left_semi")
-        staged = winners_of_cand.select("stage_key", *[F.col(f"w.{c}").alias(c) for c in staging.STAGED_COLUMNS])
+        staged = winners_of_cand.select("stage_key", *staging.staged_fields())
         accepted, _ = facts.split_resolved(facts.resolve_orders(staged, self.customers, self.products), [])
         new_lines = facts.fact_lines(accepted, self.cost_ratio, extra=["stage_key"]).withColumn(
             "month_key", F.floor(F.col("date_key") / 100).cast("bigint")
@@ -154,11 +154,11 @@ class OrderStore:
         months = [r["m"] for r in months_df.where(F.col("m").isNotNull()).distinct().collect()]
 
         entries = self._write_version(winners, "winners", "bucket", run, touched)
-        quality = self.spark.read.parquet(self.wh.path(f"winners/run={run}")).groupBy("bucket").agg(
+        quality = self.spark.read.parquet(self.wh.path(f"winners/run={run}")).select("bucket", *staging.staged_fields()).groupBy("bucket").agg(
             F.count(F.lit(1)).alias("total_rows"),
-            F.count_if(F.col("w.order_id").isNull()).alias("missing_order_id"),
-            F.count_if(F.col("w.customer_key").isNull()).alias("missing_customer_key"),
-            F.count_if(F.col("w.net_amount").isNull() | (F.col("w.net_amount") < 0)).alias("invalid_net_amount"),
+            F.count_if(F.col("order_id").isNull()).alias("missing_order_id"),
+            F.count_if(F.col("customer_key").isNull()).alias("missing_customer_key"),
+            F.count_if(F.col("net_amount").isNull() | (F.col("net_amount") < 0)).alias("invalid_net_amount"),
         )
         entries += self._write_version(quality, "quality", "bucket", run, touched)
 

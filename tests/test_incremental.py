@@ -1,7 +1,10 @@
+import datetime as dt
+
 import pytest
+from pyspark.sql import functions as F
 
 from starmart import jobs
-from starmart.plans import load
+from starmart.plans import load, merging
 from starmart.sources.tables import read_source
 from starmart.sources.warehouse import Warehouse
 from starmart.streaming import incremental
@@ -49,3 +52,25 @@ def test_resume_after_stop_and_redelivery(spark, odd_dir):
     assert resumed.merged_files().groupBy("source_file").count().where("count > 1").isEmpty()
     assert_matches(resumed.lines(), odd_dir, load.BUILD_FACT_SALES_SQL)
     assert_matches(resumed.quality(), odd_dir, load.STAGING_QUALITY_REPORT_SQL)
+
+
+def test_merge_leaves_starting_lines_of_other_months_where_they_are(spark, odd_dir):
+    """Made-up orders: the first file takes over a starting line, the second corrects that order to an unusable row."""
+    fact, products, customers = (read_source(spark, odd_dir, t) for t in ("fact_sales", "product_catalog", "customer_extract"))
+    customer, product = customers.select("customer_key").first()[0], products.select("product_key").first()[0]
+    start = spark.createDataFrame([(i, 20240100 + 100 * i + 5, customer, product, 1, 1, 1, 1, 1, 0, i, 1) for i in (1, 2, 3)], fact.columns)
+    start = start.select(*(F.col(f.name).cast(f.dataType) for f in fact.schema))
+    schema = read_source(spark, odd_dir, "order_export_raw").schema
+    row = lambda day, net, year: ("2", day, str(customer), str(product), "5", "1", "9.00", net, f"{year}.csv", dt.datetime(year, 5, 1))
+    wh = Warehouse.for_run(spark, "taken-back")
+    merge = lambda *rows: {r.order_id: (r.date_key, int(r.net_amount)) for r in merging.merge_files(wh, start, spark.createDataFrame(rows, schema), customers, products, incremental.export_year()).collect()}
+    first = row("2024-06-01", "7.00", 2024)
+    assert merge(first) == {1: (20240205, 1), 2: (20240601, 7), 3: (20240405, 3)}
+    untouched = [parts for version, parts in wh.tables["fact_sales"]["live"].items() if version in wh.tables["fact_start"]["live"]]
+    assert untouched == [["month_key=202402", "month_key=202404"]]
+    assert merge(first, row("", "8.00", 2025)) == {1: (20240205, 1), 2: (20240305, 2), 3: (20240405, 3)}
+    mart = {(r.year, r.month_num): (r.line_count, int(r.net_revenue)) for r in wh.read("sales_mart").collect()}
+    assert mart == {(2024, 2): (1, 1), (2024, 3): (1, 2), (2024, 4): (1, 3)}
+    other = wh.tables["start_lines"]["live"]
+    merge(first, row("", "8.00", 2025), ("77",) + row("2024-02-09", "5.00", 2026)[1:])
+    assert wh.tables["start_lines"]["live"] == other, "a new order in a month leaves its starting lines as they are"
