@@ -25,12 +25,11 @@ SUMS = {"gross_revenue": "gross_amount", "total_discount": "discount_amount", "n
 def monthly_summary(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Line count and sums per month, region, product category and customer segment; lines of unknown
     products or customers have no category or segment. `fact` has its month_key."""
-    # Summed by customer first, so that the join moves one row for each and not every line.
-    by = ["month_key", "region_key", "customer_key", "product_key"]
-    sums = ["quantity", *SUMS]
-    cells = fact.groupBy(*by).agg(F.count("*").alias("line_count"), F.sum("quantity").alias("quantity"), *(F.sum(c).alias(name) for name, c in SUMS.items()))
-    named = cells.join(products.select("product_key", "category"), "product_key", "left").join(customers.select("customer_key", "segment"), "customer_key", "left")
-    total = named.groupBy("month_key", "region_key", "category", "segment").agg(F.sum("line_count").alias("line_count"), *(F.sum(c).alias(c) for c in sums))
+    # Few lines share month, customer and product, so summing before the join would move as many rows, and wider ones.
+    named = fact.join(products.select("product_key", "category"), "product_key", "left").join(customers.select("customer_key", "segment"), "customer_key", "left")
+    total = named.groupBy("month_key", "region_key", "category", "segment").agg(
+        F.count("*").alias("line_count"), F.sum("quantity").alias("quantity"), *(F.sum(c).alias(name) for name, c in SUMS.items())
+    )
     return total.select(
         F.floor(F.col("month_key") / 100).cast("bigint").alias("year"), (F.col("month_key") % 100).alias("month_num"), "region_key", "category", "segment",
         "line_count", "quantity", *(money(c).alias(c) for c in SUMS), "month_key",

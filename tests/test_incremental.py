@@ -74,3 +74,10 @@ def test_merge_leaves_starting_lines_of_other_months_where_they_are(spark, odd_d
     other = wh.tables["start_lines"]["live"]
     merge(first, row("", "8.00", 2025), ("77",) + row("2024-02-09", "5.00", 2026)[1:])
     assert wh.tables["start_lines"]["live"] == other, "a new order in a month leaves its starting lines as they are"
+
+
+def test_summary_does_not_group_lines_by_customer(spark, odd_dir):
+    fact, customers, products = (read_source(spark, odd_dir, t) for t in ("fact_sales", "customer_extract", "product_catalog"))
+    summary = merging.monthly_summary(fact.withColumn("month_key", load.month_key()), customers, products)
+    keys = [line.split("functions=")[0] for line in summary._jdf.queryExecution().sparkPlan().toString().splitlines() if "Aggregate(keys=" in line]
+    assert keys and not [k for k in keys if "customer_key" in k]
