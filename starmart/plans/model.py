@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_from_key, fiscal_year_label, quarter_label
@@ -197,6 +197,20 @@ def _value_filter(column: Column, values) -> Column:
     return cond
 
 
+def _first_of_order(columns: list[str], depth: int) -> Column:
+    """1 on one line of each order per distinct value of the first `depth` columns, else 0: its sum counts
+    distinct orders. One sort by all columns serves every depth.
+
+    Orders have few lines each, so a hash table of order ids on every task that reads lines would hold
+    nearly all of them. Lines are sorted by order instead, which needs little memory however many there are.
+    """
+    in_order = Window.partitionBy("order_id").orderBy("order_id", *columns)
+    first = F.row_number().over(in_order) == 1
+    for c in columns[:depth]:
+        first = first | ~F.lag(c).over(in_order).eqNullSafe(F.col(c))
+    return (F.col("order_id").isNotNull() & first).cast("bigint")
+
+
 def slice_measures(
     model: StarModel,
     measures: list[str],
@@ -241,14 +255,14 @@ def slice_measures(
             lines = lines.where(_value_filter(F.col(c), values))
 
     # Eager aggregation: reduce lines to the grain of the join keys before any growing
-    # dimension joins. Sums stay additive; distinct orders are recounted at the end.
+    # dimension joins. Sums stay additive; distinct orders do not, and need the lines themselves.
     fact_by = [c for c in by if owners[c] in ("fact", "calendar")]
     keys = sorted({DIMENSIONS[d][0] for d in dims})
-    grain = list(dict.fromkeys(fact_by + keys + (["order_id"] if "order_count" in base else [])))
+    grain = list(dict.fromkeys(fact_by + keys))
     partial = [F.sum(BASE_MEASURES[m]).alias(m) for m in sorted(base) if m in BASE_MEASURES]
     if "line_count" in base:
         partial.append(F.count(F.lit(1)).alias("line_count"))
-    pre_aggregate = bool(set(dims) & GROWING)
+    pre_aggregate = bool(set(dims) & GROWING) and "order_count" not in base
     if pre_aggregate:
         rows = lines.groupBy(*grain).agg(*partial) if partial else lines.select(*grain).distinct()
     else:
@@ -265,6 +279,8 @@ def slice_measures(
                 dim = dim.where(_value_filter(F.col(c), filters[c]))
         rows = rows.join(dim, fact_key)
 
+    if "order_count" in base:
+        rows = rows.withColumn("_first", _first_of_order(by, len(by)))
     final = []
     for m in sorted(base):
         if m in BASE_MEASURES:
@@ -272,7 +288,7 @@ def slice_measures(
         elif m == "line_count":
             final.append((F.sum("line_count") if pre_aggregate else F.count(F.lit(1))).alias("line_count"))
         elif m == "order_count":
-            final.append(F.count_distinct("order_id").cast("bigint").alias("order_count"))
+            final.append(F.coalesce(F.sum("_first"), F.lit(0)).alias("order_count"))
     grouped = rows.groupBy(*by).agg(*final)
     out = []
     for m in measures:
@@ -312,8 +328,8 @@ def drill_down(
     grand total; `level` counts the grouped levels. Every level is recomputed from the
     lines, so distinct counts and ratios are exact at each level.
 
-    Lines are first reduced to one row per (fact-level grouping keys, dimension keys,
-    order) with partial sums; the rollup then expands these narrow rows, not the lines.
+    Lines are first reduced to one row per group of the lowest level, with its sums and,
+    for every level, the orders first seen in it; the rollup then expands these few rows.
     """
     owners = {c: owner(c) for c in levels}
     base = set()
@@ -330,23 +346,23 @@ def drill_down(
         for c in calendar_cols:
             lines = lines.withColumn(c, CALENDAR[c](F.col("_day")))
     dims = sorted({o for o in owners.values() if o in DIMENSIONS})
-    grain = [c for c in levels if owners[c] in ("fact", "calendar")] + [DIMENSIONS[d][0] for d in dims]
-    grain = list(dict.fromkeys(grain + (["order_id"] if "order_count" in base else [])))
-    partial = [F.sum(BASE_MEASURES[m]).alias(m) for m in sorted(base) if m in BASE_MEASURES]
-    partial.append(F.count(F.lit(1)).alias("_lines"))
-    rows = lines.groupBy(*grain).agg(*partial)
+    rows = lines
     for d in dims:
         fact_key, dim_key, cols = DIMENSIONS[d]
         wanted = [c for c in cols if c in levels]
         dim = model.dimension(d).select(F.col(dim_key).alias(fact_key), *[F.col(cols[c]).alias(c) for c in wanted])
         rows = rows.join(dim, fact_key)
-    aggs = [F.sum(m).alias(m) for m in sorted(base) if m in BASE_MEASURES]
-    if "order_count" in base:
-        aggs.append(F.count_distinct("order_id").cast("bigint").alias("order_count"))
-    if "line_count" in base:
-        aggs.append(F.sum("_lines").cast("bigint").alias("line_count"))
+    partial = [F.sum(BASE_MEASURES[m]).alias(m) for m in sorted(base) if m in BASE_MEASURES]
+    partial.append(F.count(F.lit(1)).alias("line_count"))
+    orders = [f"_orders_{depth}" for depth in range(len(levels) + 1)] if "order_count" in base else []
+    rows = rows.withColumns({name: _first_of_order(levels, depth) for depth, name in enumerate(orders)})
+    lowest = rows.groupBy(*levels).agg(*partial, *(F.sum(c).alias(c) for c in orders))
     level = (F.lit(len(levels)) - sum(F.grouping(c).cast("int") for c in levels)).cast("int")
-    rolled = rows.rollup(*levels).agg(level.alias("level"), *aggs)
+    sums = [c for c in lowest.columns if c not in levels]
+    rolled = lowest.rollup(*levels).agg(level.alias("level"), *(F.sum(c).alias(c) for c in sums))
+    if orders:
+        # The empty table has a grand total too, of no orders.
+        rolled = rolled.withColumn("order_count", F.coalesce(F.get(F.array(*orders), F.col("level")), F.lit(0)))
     out = []
     for m in measures:
         if m in BASE_MEASURES:

@@ -48,3 +48,12 @@ def test_month_partitions_are_pruned(spark, odd_dir):
     plan = _plan(one_month)
     assert "PartitionFilters: [isnotnull(month_key" in plan and "(month_key" in plan
     assert one_month.count() == fact.where(F.floor(F.col("date_key") / 100) == 202402).count()
+
+
+@pytest.mark.parametrize("job", [
+    jobs.drill_down_calendar,
+])
+def test_order_counts_keep_no_hash_table_of_order_ids(spark, sf001, job):
+    plan = job(spark, sf001)._jdf.queryExecution().sparkPlan().toString()
+    assert "HashAggregate" in plan
+    assert not [line for line in plan.splitlines() if "HashAggregate(keys=" in line and "order_id" in line.split("functions=")[0]]
