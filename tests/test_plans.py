@@ -55,6 +55,7 @@ def test_month_partitions_are_pruned(spark, odd_dir):
     jobs.drill_down_product_hierarchy,
     jobs.rep_overview,
     jobs.revenue_by_geography,
+    jobs.core_measures_by_category_year,
 ])
 def test_order_counts_keep_no_hash_table_of_order_ids(spark, sf001, job):
     plan = job(spark, sf001)._jdf.queryExecution().sparkPlan().toString()
