@@ -80,6 +80,9 @@ DIMENSIONS = {
 }
 GROWING = {"customer", "rep"}
 
+#: Fact lines that a task sorts to count orders. It bounds the task's memory.
+LINES_PER_TASK = 250_000
+
 # Aggregates over order lines, and measures derived from them.
 BASE_MEASURES = {
     "net_revenue": "net_amount",
@@ -197,12 +200,19 @@ def _value_filter(column: Column, values) -> Column:
     return cond
 
 
+def _dealt_by_order(rows: DataFrame, model: StarModel) -> DataFrame:
+    """Rows dealt out by order to as many tasks as the fact needs, so that none sorts more as the fact grows."""
+    lines = (model.whole or model).fact.count()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, -(-lines // LINES_PER_TASK)), "order_id")
+
+
 def _first_of_order(columns: list[str], depth: int) -> Column:
     """1 on one line of each order per distinct value of the first `depth` columns, else 0: its sum counts
     distinct orders. One sort by all columns serves every depth.
 
     Orders have few lines each, so a hash table of order ids on every task that reads lines would hold
-    nearly all of them. Lines are sorted by order instead, which needs little memory however many there are.
+    nearly all of them. Lines are sorted by order instead, which needs little memory once they are dealt out.
     """
     in_order = Window.partitionBy("order_id").orderBy("order_id", *columns)
     first = F.row_number().over(in_order) == 1
@@ -280,7 +290,7 @@ def slice_measures(
         rows = rows.join(dim, fact_key)
 
     if "order_count" in base:
-        rows = rows.withColumn("_first", _first_of_order(by, len(by)))
+        rows = _dealt_by_order(rows, model).withColumn("_first", _first_of_order(by, len(by)))
     final = []
     for m in sorted(base):
         if m in BASE_MEASURES:
@@ -355,6 +365,8 @@ def drill_down(
     partial = [F.sum(BASE_MEASURES[m]).alias(m) for m in sorted(base) if m in BASE_MEASURES]
     partial.append(F.count(F.lit(1)).alias("line_count"))
     orders = [f"_orders_{depth}" for depth in range(len(levels) + 1)] if "order_count" in base else []
+    if orders:
+        rows = _dealt_by_order(rows, model)
     rows = rows.withColumns({name: _first_of_order(levels, depth) for depth, name in enumerate(orders)})
     lowest = rows.groupBy(*levels).agg(*partial, *(F.sum(c).alias(c) for c in orders))
     level = (F.lit(len(levels)) - sum(F.grouping(c).cast("int") for c in levels)).cast("int")

@@ -1,12 +1,13 @@
 import inspect
 import os
+import re
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from starmart import jobs
-from starmart.plans import load
+from starmart.plans import load, model
 from starmart.sources.tables import read_source
 
 PYTHON_NODES = ["BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF"]
@@ -61,3 +62,18 @@ def test_order_counts_keep_no_hash_table_of_order_ids(spark, sf001, job):
     plan = job(spark, sf001)._jdf.queryExecution().sparkPlan().toString()
     assert "HashAggregate" in plan
     assert not [line for line in plan.splitlines() if "HashAggregate(keys=" in line and "order_id" in line.split("functions=")[0]]
+
+
+@pytest.mark.parametrize("count", [
+    lambda star: model.slice_measures(star, ["order_count"], ["sales_rep_key", "rep_name"]),
+    lambda star: model.drill_down(star, ["rep_name", "sales_rep_key"], ["order_count"]),
+])
+def test_lines_sorted_by_a_task_do_not_grow_with_the_fact(spark, sf001, monkeypatch, count):
+    monkeypatch.setattr(model, "LINES_PER_TASK", 1000)
+    fact, reps = (read_source(spark, sf001, name) for name in ("fact_sales", "sales_reps"))
+    tasks = []
+    for lines in (fact, fact.unionByName(fact)):
+        plan = _plan(count(model.StarModel(lines, reps=reps)))
+        assert "HashAggregate(keys=[order_id" not in plan
+        tasks += map(int, re.findall(r"hashpartitioning\(order_id#\d+L, (\d+)\)", plan))
+    assert tasks == [-(-fact.count() * k // 1000) for k in (1, 2)]
