@@ -171,7 +171,9 @@ def rep_overview(model: StarModel) -> DataFrame:
     per_rep = slice_measures(
         model, ["net_revenue", "order_count", "gross_margin"], ["sales_rep_key", "rep_name", "title"]
     )
-    return rank_desc(per_rep, "net_revenue", name="revenue_rank")
+    # Ranking reads its input twice; the lines are read once.
+    ensure_checkpointing(per_rep.sparkSession)
+    return rank_desc(per_rep.checkpoint(), "net_revenue", name="revenue_rank")
 
 
 REP_OVERVIEW_SQL = """
