@@ -41,12 +41,13 @@ def whole(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return body[ends[0] : ends[-1]], ends - ends[0]
 
 
-def chunks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(first row, bytes, offsets) of consecutive runs of `texts`."""
+def chunks(texts: pa.Array, most: int | None = None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(first row, bytes, offsets) of consecutive runs of `texts`, of `most` bytes (by default CHUNK_BYTES)."""
+    most = most or CHUNK_BYTES
     body, ends = whole(texts)
     first = 0
     while first < len(texts):
-        last = int(np.searchsorted(ends, ends[first] + CHUNK_BYTES, side="right")) - 1
+        last = int(np.searchsorted(ends, ends[first] + most, side="right")) - 1
         last = min(max(last, first + 1), first + CHUNK_DOCS, len(texts))
         yield first, body[ends[first] : ends[last]], ends[first : last + 1] - ends[first]
         first = last

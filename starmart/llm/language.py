@@ -80,8 +80,8 @@ def _inverse_document_frequency(texts: DataFrame) -> np.ndarray:
     def count(batches):
         seen = np.zeros(BUCKETS + 1, dtype=np.int64)
         for batch in batches:
-            for text in batch.column(0).to_pylist():
-                seen[ngram_counts(text or "")[0]] += 1
+            for text in batch.column(0):
+                seen[ngram_counts(text.as_py() or "")[0]] += 1
                 seen[-1] += 1
         there = np.flatnonzero(seen)
         yield pa.RecordBatch.from_arrays([pa.array(there), pa.array(seen[there])], names=["bucket", "n"])
@@ -102,7 +102,7 @@ def _sample(labelled: DataFrame, languages: dict[str, int], rows: int) -> list[t
 
     def vectors(batches):
         for batch in batches:
-            found = [ngram_counts(t or "") for t in batch.column(2).to_pylist()]
+            found = [ngram_counts(t.as_py() or "") for t in batch.column(2)]
             there = [b.astype("<u2").tobytes() for b, _ in found]
             counts = [np.minimum(c, 65535).astype("<u2").tobytes() for _, c in found]
             yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(there, pa.binary()), pa.array(counts, pa.binary())], names=["label", "there", "counts"])
@@ -172,7 +172,7 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
 
     def label(batches):
         for batch in batches:
-            found = [shared.value.predict(t) for t in batch.column(1).to_pylist()]
+            found = [shared.value.predict(t.as_py()) for t in batch.column(1)]
             languages, scores = zip(*found) if found else ((), ())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(languages, pa.string()), pa.array(scores, pa.float64())], names=["doc_id", "lang_pred", "score"]
@@ -190,7 +190,7 @@ def keep_identified(docs: DataFrame, model: LanguageModel, text_col: str = "text
 
     def keep(batches):
         for batch in batches:
-            found = [shared.value.predict(t) for t in batch.column(at).to_pylist()]
+            found = [shared.value.predict(t.as_py()) for t in batch.column(at)]
             yield batch.filter(pa.array([lang != UNKNOWN and score >= least_score for lang, score in found], pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)

@@ -28,6 +28,8 @@ SHINGLE_WORDS, SIMILARITY = 5, 0.8
 BANDS, ROWS = 25, 5
 #: Bytes of text in a block, and what each text counts on top, which bounds their number.
 BLOCK_BYTES, TEXT_BYTES = 4 << 20, 4096
+#: Bytes of text whose shingles are made at once; they take some 35 times as much memory.
+AT_ONCE = 1 << 20
 #: Shingles that more texts of a task share are counted by matrix products, so many at once.
 COMMON, COLUMNS = 48, 1024
 
@@ -86,7 +88,7 @@ def _signed(bands: int, rows: int, words: int):
 
     def sign(batches):
         for batch in batches:
-            for first, body, offsets in chunks(batch.column(1)):
+            for first, body, offsets in chunks(batch.column(1), AT_ONCE):
                 n = len(offsets) - 1
                 keys, counts = shingle_bags(body, offsets, words)
                 signature = bag_signatures(keys, counts, n, bands * rows).view(np.uint64).reshape(n, bands, rows)
@@ -111,7 +113,7 @@ def _compared(words: int, least: float):
 
     def compare(batches):
         for batch in batches:
-            for first, body, offsets in chunks(batch.column(2)):
+            for first, body, offsets in chunks(batch.column(2), AT_ONCE):
                 n = len(offsets) - 1
                 keys, counts = shingle_bags(body, offsets, words)
                 others, times = shingle_bags(*whole(batch.column(3).slice(first, n)), words)
@@ -151,7 +153,7 @@ def _links(rows: pa.Table, words: int, least: float) -> pa.RecordBatch:
     """From whole tasks (task, member, text) to links (a, b) that connect what is alike within a task."""
     n, task = rows.num_rows, rows["task"].to_numpy().view(np.uint64)
     elements, texts = [], []
-    for first, body, offsets in chunks(rows["text"].combine_chunks()):
+    for first, body, offsets in chunks(rows["text"].combine_chunks(), AT_ONCE):
         keys, times = shingle_bags(body, offsets, words)
         # The second, third and further occurrence of a shingle are elements of their own.
         nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)

@@ -142,8 +142,8 @@ def token_pieces(
         end = np.array([end_id], dtype="<u4").tobytes()
         for batch in batches:
             rows = []
-            for at, text in enumerate(batch.column(1).to_pylist()):
-                ids = encoder.encode(text or "") + end
+            for at, text in enumerate(batch.column(1)):
+                ids = encoder.encode(text.as_py() or "") + end
                 stop = (len(ids) // 4 - 1) % capacity + 1
                 start = piece = 0
                 while start < len(ids) // 4:

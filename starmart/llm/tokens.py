@@ -16,7 +16,7 @@ import numpy as np
 #: How byte-level BPE splits a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Units whose ids a worker remembers before it starts afresh.
-CACHED_UNITS = 400_000
+CACHED_UNITS = 100_000
 
 _SPACE_AFTER_SPACE = re.compile(r"\s ")
 _loaded: dict[str, "ByteBPE"] = {}
