@@ -5,36 +5,46 @@ preference order. `min` is associative, commutative and idempotent, so merging f
 in any grouping, in any order, or twice gives the same winners; that is what makes a
 rerun after a failure safe.
 
-Tables (Parquet under one root), each partitioned by run and by its own key:
-
-* winners   - one row per trimmed order id, hash-bucketed by id, with the month of the
-              fact line it currently produces;
-* lines     - fact lines produced by the winners, by month;
-* quality   - staging quality counts, by bucket;
-* daily     - lines and net revenue per order day, by month;
-* manifest  - the committed version (run) of every partition;
+Tables of the warehouse that holds the store:
+
+* order_rows   - rows that were preferred when they arrived, by bucket of their id; the one
+                 with the latest merge number is preferred now;
+* order_lines  - fact lines of the preferred rows, by month;
+* quality      - one row of staging quality counts;
+* daily        - lines and net revenue per order day;
 * merged_files - log of merged export files.
 
-A merge writes new versions of only the buckets and months its rows touch, under a
-folder of its own, and commits them all at once by appending to the manifest. Readers
-take the latest committed version of each partition, so a run that stops half way is
-ignored, and nothing written earlier is overwritten or deleted.
+A merge moves every row once, next to the rows known for its id, and writes only rows that
+became preferred. Earlier lines are written again only in months where one is replaced. All
+tables are published by one commit, so a run that stops half way is ignored.
 """
 
 from __future__ import annotations
 
-import time
-import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators import facts, staging
+from starmart.plans.load import month_key
 from starmart.schemas import FACT_COLUMNS, FACT_SALES
 from starmart.sources.warehouse import Warehouse
 
-QUALITY_COUNTS = ["total_rows", "missing_order_id", "missing_customer_key", "invalid_net_amount"]
+#: Counts of staged rows with a fault; a row keeps its faults as the bits of a number, in this order.
+FAULTS = {
+    "missing_order_id": "order_id IS NULL",
+    "missing_customer_key": "customer_key IS NULL",
+    "invalid_net_amount": "net_amount IS NULL OR net_amount < 0",
+}
+QUALITY_COUNTS = ["total_rows", *FAULTS]
+
+#: Versions of a table that merges add to before one writes it whole, so that readers open few folders.
+MOST_VERSIONS = 16
+
+
+def _month(day: str) -> Column:
+    return (F.year(day) * 100 + F.month(day)).cast("bigint")
 
 
 @dataclass
@@ -49,161 +59,88 @@ class OrderStore:
     def spark(self) -> SparkSession:
         return self.wh.spark
 
-    # Versioned partitions ---------------------------------------------------------
-
-    def _write_version(self, df: DataFrame, table: str, partition: str, run: str, values: list) -> list:
-        """Writes `df` as the new version of the `values` partitions of `table`."""
-        df.write.partitionBy(partition).parquet(self.wh.path(f"{table}/run={run}"))
-        return [(table, int(v), run) for v in values]
-
-    def _commit(self, entries: list) -> None:
-        seq = time.time_ns()
-        rows = [(table, part, run, seq) for table, part, run in entries]
-        self.spark.createDataFrame(rows, "table string, part bigint, run string, seq bigint").write.mode(
-            "append"
-        ).parquet(self.wh.path("manifest"))
-
-    def _manifest(self) -> dict[str, list[tuple[str, int]]]:
-        """Per table, (run, partition) of the latest committed version of each partition."""
-        if not self.wh.exists("manifest"):
-            return {}
-        manifest = self.wh.read("manifest")
-        latest = manifest.groupBy("table", "part").agg(F.max(F.struct("seq", "run")).getField("run").alias("run"))
-        live: dict[str, list[tuple[str, int]]] = {}
-        for r in latest.collect():
-            live.setdefault(r["table"], []).append((r["run"], r["part"]))
-        return live
-
-    def _read(self, table: str, partition: str, values: list | None = None, live: dict | None = None) -> DataFrame | None:
-        """The live versions of `table`: every partition, or only `values`."""
-        pairs = (self._manifest() if live is None else live).get(table, [])
-        if values is not None:
-            wanted_values = {int(v) for v in values}
-            pairs = [(run, part) for run, part in pairs if part in wanted_values]
-        if not pairs:
-            return None
-        # Only the live partition folders are listed and read, however many older
-        # versions the table holds.
-        base = self.wh.path(table)
-        paths = [f"{base}/run={run}/{partition}={part}" for run, part in pairs]
-        df = self.spark.read.option("basePath", base).parquet(*paths)
-        return df.drop("run").withColumn(partition, F.col(partition).cast("bigint"))
-
-    def _remove(self, folder: str) -> None:
-        """Deletes a scratch folder this store made during the current merge."""
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(folder)
-        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
-
-    def _bucket(self) -> F.Column:
+    def _committed(self) -> Warehouse:
+        """The warehouse as the last finished merge left it."""
+        if self.wh.exists("manifest"):
+            raise ValueError(f"{self.wh.root} holds an order store of an earlier layout; merge its export files into a new folder")
+        return Warehouse(self.spark, self.wh.root)
+
+    def _bucket(self) -> Column:
         return F.pmod(F.xxhash64("stage_key"), F.lit(self.buckets)).cast("bigint")
 
     # The merge --------------------------------------------------------------------
 
     def merge(self, raw: DataFrame) -> None:
         """Merges raw export rows into the store."""
-        run = f"r{time.strftime('%Y%m%d%H%M%S')}-{uuid.uuid4().hex[:8]}"
-        scratch = self.wh.path(f"_scratch/{run}")
+        wh = self._committed()
+        number = len(wh.runs) + 1
         typed = staging.typed_orders(raw)
-        candidates = typed.groupBy("stage_key").agg(F.min(staging.preference(typed)).alias("w"))
-        candidates.withColumn("bucket", self._bucket()).write.parquet(f"{scratch}/candidates")
-        cand = self.spark.read.parquet(f"{scratch}/candidates")
-        touched = [r["bucket"] for r in cand.select("bucket").distinct().collect()]
+        touched = [r[0] for r in typed.select(self._bucket()).distinct().collect()]
         if not touched:
-            self._remove(scratch)
             return
-        cand_keys = cand.select("stage_key")
-        live = self._manifest()
-
-        old = self._read("winners", "bucket", touched, live)
-        pool = cand.withColumn("line_month", F.lit(None).cast("bigint"))
-        if old is not None:
-            pool = old.select("stage_key", "w", "bucket", "line_month").unionByName(pool)
-        merged = pool.groupBy("stage_key", "bucket").agg(F.min("w").alias("w"))
-
-        # New fact lines for every candidate key, from its current winner.
-        winners_of_cand = merged.join(cand_keys, "stage_key", "left_semi")
-        staged = winners_of_cand.select("stage_key", *staging.staged_fields())
-        accepted, _ = facts.split_resolved(facts.resolve_orders(staged, self.customers, self.products), [])
-        new_lines = facts.fact_lines(accepted, self.cost_ratio, extra=["stage_key"]).withColumn(
-            "month_key", F.floor(F.col("date_key") / 100).cast("bigint")
-        )
-        new_lines.write.parquet(f"{scratch}/new_lines")
-        new_lines = self.spark.read.parquet(f"{scratch}/new_lines")
-
-        # Winners keep the month of the line they produce: candidates take the new one.
-        with_month = (
-            merged.join(cand_keys.withColumn("_cand", F.lit(True)), "stage_key", "left")
-            .join(new_lines.select("stage_key", F.col("month_key").alias("new_month")), "stage_key", "left")
-        )
-        if old is not None:
-            with_month = with_month.join(old.select("stage_key", F.col("line_month").alias("old_month")), "stage_key", "left")
-        else:
-            with_month = with_month.withColumn("old_month", F.lit(None).cast("bigint"))
-        winners = with_month.select(
-            "stage_key",
-            "w",
-            F.when(F.col("_cand").isNotNull(), F.col("new_month")).otherwise(F.col("old_month")).alias("line_month"),
-            "bucket",
-        )
-        months_df = new_lines.select(F.col("month_key").alias("m"))
-        if old is not None:
-            months_df = months_df.unionByName(
-                old.join(cand_keys, "stage_key", "left_semi").select(F.col("line_month").alias("m"))
-            )
-        months = [r["m"] for r in months_df.where(F.col("m").isNotNull()).distinct().collect()]
-
-        entries = self._write_version(winners, "winners", "bucket", run, touched)
-        quality = self.spark.read.parquet(self.wh.path(f"winners/run={run}")).select("bucket", *staging.staged_fields()).groupBy("bucket").agg(
-            F.count(F.lit(1)).alias("total_rows"),
-            F.count_if(F.col("order_id").isNull()).alias("missing_order_id"),
-            F.count_if(F.col("customer_key").isNull()).alias("missing_customer_key"),
-            F.count_if(F.col("net_amount").isNull() | (F.col("net_amount") < 0)).alias("invalid_net_amount"),
-        )
-        entries += self._write_version(quality, "quality", "bucket", run, touched)
-
-        # New versions of the touched months of lines and daily totals. Every touched
-        # month also gets one placeholder row (live = false), so a month left without
-        # lines still gets a new, empty version.
+        known = wh.tables.get("order_rows")
+        whole = known is not None and len(known["live"]) >= MOST_VERSIONS
+        self._add_rows(wh, typed, number, None if whole else touched)
+        rows = wh.read("arrived_rows").where(F.col("merge") == number)
+        months = rows.select(_month("w.p_date"), _month("replaced.day")).distinct().collect()
         if months:
-            touched_months = self.spark.createDataFrame([(int(m),) for m in months], "month_key bigint")
-            lines = new_lines.withColumn("live", F.lit(True))
-            current = self._read("lines", "month_key", months, live)
-            if current is not None:
-                lines = current.where("live").join(cand_keys, "stage_key", "left_anti").unionByName(lines)
-            placeholders = touched_months.select(
-                *[F.lit(None).cast(lines.schema[c].dataType).alias(c) for c in lines.columns if c not in ("month_key", "live")],
-                "month_key",
-                F.lit(False).alias("live"),
-            )
-            entries += self._write_version(lines.unionByName(placeholders), "lines", "month_key", run, months)
-            written = self.spark.read.parquet(self.wh.path(f"lines/run={run}"))
-            daily = (
-                written.where("live")
-                .withColumn("order_date", F.to_date(F.col("date_key").cast("string"), "yyyyMMdd"))
-                .groupBy("month_key", "order_date")
-                .agg(F.count(F.lit(1)).alias("lines"), F.sum("net_amount").alias("net_revenue"))
-                .withColumn("live", F.lit(True))
-            )
-            daily_placeholders = touched_months.select(
-                F.lit(None).cast("date").alias("order_date"),
-                F.lit(0).cast("bigint").alias("lines"),
-                F.lit(None).cast(daily.schema["net_revenue"].dataType).alias("net_revenue"),
-                "month_key",
-                F.lit(False).alias("live"),
-            )
-            entries += self._write_version(daily.unionByName(daily_placeholders), "daily", "month_key", run, months)
-        self._commit(entries)
-        self._remove(scratch)
+            self._count(wh, rows)
+            self._add_lines(wh, rows, [old for _, old in months if old is not None], whole)
+            self._sum_days(wh, {m for pair in months for m in pair if m is not None})
+        wh.commit(f"merge {number}")
+
+    def _add_rows(self, wh: Warehouse, typed: DataFrame, number: int, touched: list | None) -> None:
+        """Adds the rows that are preferred to all known ones of their id, with what they replace. Reads
+        only the buckets `touched`; None: all, and writes all preferred rows."""
+        faults = sum(F.when(F.expr(rule), F.lit(1 << i)).otherwise(F.lit(0)) for i, rule in enumerate(FAULTS.values()))
+        # Of two equal rows the known one is smaller, so rows that arrive again change nothing.
+        place = lambda row, merge: F.struct(row.alias("w"), merge.alias("merge"), F.col("faults"))
+        typed = typed.withColumn("faults", faults)
+        pool = typed.select("stage_key", place(staging.preference(typed), F.lit(number)).alias("best"), F.lit(None).cast("struct<merge:int,day:date,faults:int>").alias("replaced"))
+        if "order_rows" in wh.tables:
+            old = wh.read("order_rows")
+            old = old if touched is None else old.where(F.col("bucket").isin(touched))
+            last = F.struct("merge", F.col("w.p_date").alias("day"), "faults")
+            pool = pool.unionByName(old.select("stage_key", place(F.col("w"), F.col("merge")).alias("best"), last.alias("replaced")))
+        best = pool.groupBy("stage_key").agg(F.min("best").alias("best"), F.max("replaced").alias("replaced")).select("stage_key", "best.*", "replaced")
+        best = best if touched is None else best.where(F.col("merge") == number)
+        wh.replace(best.withColumn("bucket", self._bucket()), "arrived_rows", "bucket")
+        wh.combine([*(["order_rows"] if "order_rows" in wh.tables and touched is not None else []), "arrived_rows"], "order_rows")
+
+    def _count(self, wh: Warehouse, rows: DataFrame) -> None:
+        """Counts new preferred rows in, and those they replace out."""
+        change = lambda i: F.sum(F.getbit("faults", F.lit(i)).cast("bigint") - F.coalesce(F.getbit("replaced.faults", F.lit(i)), F.lit(0)))
+        counts = rows.agg(F.count_if(F.col("replaced").isNull()).alias("total_rows"), *(change(i).alias(c) for i, c in enumerate(FAULTS)))
+        if "quality" in wh.tables:
+            counts = counts.unionByName(wh.read("quality")).agg(*(F.sum(c).alias(c) for c in QUALITY_COUNTS))
+        wh.replace(counts, "quality")
+
+    def _add_lines(self, wh: Warehouse, rows: DataFrame, months: list, whole: bool) -> None:
+        """Adds the lines of new preferred rows, and takes lines of replaced rows out of their `months`."""
+        accepted, _ = facts.split_resolved(facts.resolve_orders(rows.select("stage_key", *staging.staged_fields()), self.customers, self.products), [])
+        lines = facts.fact_lines(accepted, self.cost_ratio, extra=["stage_key"]).withColumn("month_key", month_key())
+        if "order_lines" in wh.tables and (months or whole):
+            current = wh.read("order_lines")
+            months = [r[0] for r in current.select("month_key").distinct().collect()] if whole else sorted(set(months))
+            gone = rows.where(F.col("replaced").isNotNull()).select("stage_key")
+            lines = current.where(F.col("month_key").isin(months)).join(gone, "stage_key", "left_anti").unionByName(lines)
+        wh.replace_parts(lines, "order_lines", "month_key", months)
+
+    def _sum_days(self, wh: Warehouse, months: set) -> None:
+        """Sums up the days of these months again."""
+        lines = wh.read("order_lines").where(F.col("month_key").isin(sorted(months)))
+        days = lines.groupBy("date_key").agg(F.count("*").alias("lines"), F.sum("net_amount").alias("net_revenue"))
+        days = days.select(F.to_date(F.col("date_key").cast("string"), "yyyyMMdd").alias("order_date"), "lines", F.col("net_revenue").cast("decimal(38,2)"))
+        if "daily" in wh.tables:
+            days = wh.read("daily").where(~_month("order_date").isin(sorted(months))).unionByName(days)
+        wh.replace(days, "daily")
 
     # Results ----------------------------------------------------------------------
 
     def lines(self) -> DataFrame:
         """Fact lines produced from the merged export, in fact column order."""
-        current = self._read("lines", "month_key")
-        if current is None:
-            return self.spark.createDataFrame([], FACT_SALES)
-        return current.where("live").select(*[F.col(f.name).cast(f.dataType) for f in FACT_SALES.fields])
+        wh = self._committed()
+        return wh.read("order_lines", FACT_SALES) if "order_lines" in wh.tables else self.spark.createDataFrame([], FACT_SALES)
 
     def fact_over(self, base: DataFrame) -> DataFrame:
         """`base` fact rows whose order id the export does not produce, plus the export's
@@ -213,18 +150,12 @@ class OrderStore:
         return kept.unionByName(produced)
 
     def daily_revenue(self) -> DataFrame:
-        current = self._read("daily", "month_key")
-        if current is None:
-            return self.spark.createDataFrame([], "order_date date, lines bigint, net_revenue decimal(38,2)")
-        return current.where("live").select(
-            "order_date", F.col("lines").cast("bigint"), F.col("net_revenue").cast("decimal(38,2)")
-        )
+        wh = self._committed()
+        return wh.read("daily") if "daily" in wh.tables else self.spark.createDataFrame([], "order_date date, lines bigint, net_revenue decimal(38,2)")
 
     def quality(self) -> DataFrame:
-        current = self._read("quality", "bucket")
-        if current is None:
-            return self.spark.createDataFrame([(0, 0, 0, 0)], ", ".join(f"{c} bigint" for c in QUALITY_COUNTS))
-        return current.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in QUALITY_COUNTS])
+        wh = self._committed()
+        return wh.read("quality") if "quality" in wh.tables else self.spark.createDataFrame([(0, 0, 0, 0)], ", ".join(f"{c} bigint" for c in QUALITY_COUNTS))
 
     # File log ---------------------------------------------------------------------
 
