@@ -96,15 +96,17 @@ class OrderStore:
         # Of two equal rows the known one is smaller, so rows that arrive again change nothing.
         place = lambda row, merge: F.struct(row.alias("w"), merge.alias("merge"), F.col("faults"))
         typed = typed.withColumn("faults", faults)
-        pool = typed.select("stage_key", place(staging.preference(typed), F.lit(number)).alias("best"), F.lit(None).cast("struct<merge:int,day:date,faults:int>").alias("replaced"))
+        pool = typed.select("stage_key", self._bucket().alias("bucket"), place(staging.preference(typed), F.lit(number)).alias("best"), F.lit(None).cast("struct<merge:int,day:date,faults:int>").alias("replaced"))
         if "order_rows" in wh.tables:
             old = wh.read("order_rows")
             old = old if touched is None else old.where(F.col("bucket").isin(touched))
             last = F.struct("merge", F.col("w.p_date").alias("day"), "faults")
-            pool = pool.unionByName(old.select("stage_key", place(F.col("w"), F.col("merge")).alias("best"), last.alias("replaced")))
-        best = pool.groupBy("stage_key").agg(F.min("best").alias("best"), F.max("replaced").alias("replaced")).select("stage_key", "best.*", "replaced")
+            pool = pool.unionByName(old.select("stage_key", "bucket", place(F.col("w"), F.col("merge")).alias("best"), last.alias("replaced")))
+        # Grouped by bucket first, rows come out in the order in which buckets are written: one sort serves both.
+        best = pool.groupBy("bucket", "stage_key").agg(F.min("best").alias("best"), F.max("replaced").alias("replaced"))
+        best = best.select("stage_key", "best.*", "replaced", "bucket")
         best = best if touched is None else best.where(F.col("merge") == number)
-        wh.replace(best.withColumn("bucket", self._bucket()), "arrived_rows", "bucket")
+        wh.replace(best, "arrived_rows", "bucket")
         wh.combine([*(["order_rows"] if "order_rows" in wh.tables and touched is not None else []), "arrived_rows"], "order_rows")
 
     def _count(self, wh: Warehouse, rows: DataFrame) -> None:
