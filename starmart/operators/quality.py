@@ -57,7 +57,13 @@ def load_gate(fact: DataFrame, customers: DataFrame, products: DataFrame) -> Dat
             ("orphaned_product_key", fact, "product_key", products, "product_key"),
         ]
     )
-    total = report.agg(F.sum("row_count").cast("bigint").alias("orphan_rows"))
+    return gate_of_report(report)
+
+
+def gate_of_report(report: DataFrame) -> DataFrame:
+    """The load gate of a fact whose orphan report is known. Unknown sales reps do not hold a load back."""
+    counted = F.when(F.col("issue") != "orphaned_sales_rep_key", F.col("row_count"))
+    total = report.agg(F.sum(counted).cast("bigint").alias("orphan_rows"))
     return total.select((F.col("orphan_rows") == 0).alias("passed"), "orphan_rows")
 
 

@@ -5,7 +5,7 @@ import tempfile
 import pandas as pd
 from pyspark.sql import functions as F
 
-from starmart.operators import dimensions, staging
+from starmart.operators import dimensions, quality, staging
 from starmart.plans import load, reports
 from starmart.plans.model import StarModel, drill_down
 from starmart.schemas import PRODUCT_CATALOG, RAW_ORDER_FIELDS
@@ -116,3 +116,9 @@ def test_every_job_explains_itself():
 
     missing = [name for name, fn in available_jobs().items() if not (fn.__doc__ or "").strip()]
     assert missing == []
+
+
+def test_unknown_reps_alone_do_not_hold_a_load_back(spark):
+    report = lambda customers, reps: spark.createDataFrame([("orphaned_customer_key", customers), ("orphaned_product_key", 0), ("orphaned_sales_rep_key", reps)], "issue string, row_count long")
+    assert tuple(quality.gate_of_report(report(0, 5)).first()) == (True, 0)
+    assert tuple(quality.gate_of_report(report(2, 5)).first()) == (False, 2)
