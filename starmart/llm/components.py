@@ -29,6 +29,8 @@ def hang_lower(edges: DataFrame) -> DataFrame:
     both = edges.unionAll(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
     least = both.groupBy("u").agg(F.min("v").alias("m"), F.count("*").alias("n")).select("u", F.least("u", "m").alias("m"), "n")
     large = _met(both.where("v > u"), least, 2 * edges.count()).select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+    # Read three times below; written first, it is planned and computed once.
+    large = stored(large, "component-links")
     parent = large.groupBy("u").agg(F.min("v").alias("m"))
     small = large.join(parent, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
     return stored(small.unionAll(parent.select("u", F.col("m").alias("v"))).distinct(), "component-links")

@@ -55,6 +55,8 @@ def _thresholds(sized: DataFrame, targets: DataFrame) -> DataFrame:
     state = targets.withColumn("whole", whole).select(
         "*", (F.col("target") - F.col("whole") * F.col("source_size")).alias("need"), F.lit(0).cast("long").alias("at")
     )
+    # Each pass reads the state twice. Written in between, it doesn't double the query with every pass.
+    state = stored(state, "targets")
     for level in range(1, PASSES + 1):
         below = BITS * (PASSES - level)
         open_ = state.select(F.col("source").alias("s"), "need", "at")
@@ -64,10 +66,11 @@ def _thresholds(sized: DataFrame, targets: DataFrame) -> DataFrame:
         running = Window.partitionBy("s").orderBy("bucket")
         reached = sums.withColumn("upto", F.sum("size").over(running)).where(F.col("upto") > F.col("need"))
         edge = reached.groupBy("s").agg(F.min_by(F.struct("bucket", "size", (F.col("need") - F.col("upto") + F.col("size")).alias("need")), "bucket").alias("edge"))
-        state = state.join(edge, state["source"].eqNullSafe(edge["s"]), "left").select(
+        found = state.join(edge, state["source"].eqNullSafe(edge["s"]), "left").select(
             "source", "source_size", "target", "whole",
             F.col("edge.need").alias("need"), F.col("edge.bucket").alias("at"), F.col("edge.size").alias("edge_size"),
         )
+        state = stored(found, "thresholds")
     # The last bucket holds one row, or rows alike in id and text: it is taken if that comes nearer.
     cut = F.col("at") + F.when(F.col("need") * 2 >= F.col("edge_size"), 1).otherwise(0)
     return state.select("source", "source_size", "target", "whole", F.coalesce(cut, F.lit(0)).alias("cut"))
@@ -81,7 +84,7 @@ def _mix(docs: DataFrame, id_col: str, text_col: str, source_col: str, weights,
         "sizes",
     )
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    return sized, stored(_thresholds(sized, target_sizes(totals, weights, share, most)), "thresholds")
+    return sized, _thresholds(sized, target_sizes(totals, weights, share, most))
 
 
 def mixture(

@@ -3,7 +3,7 @@ import tracemalloc
 import numpy as np
 import pyarrow as pa
 
-from starmart.llm import near_dedup
+from starmart.llm import components, mixing, near_dedup
 
 
 def test_signing_many_texts_takes_little_memory():
@@ -19,3 +19,21 @@ def test_signing_many_texts_takes_little_memory():
         assert tracemalloc.get_traced_memory()[1] < 45 << 20
     finally:
         tracemalloc.stop()
+
+
+def test_repeated_steps_run_small_queries(spark, monkeypatch):
+    # The driver plans every query, and plans that grow with each pass fill its memory.
+    scans = []
+
+    def noted(df, name, stored=mixing.stored):
+        scans.append(df._jdf.queryExecution().optimizedPlan().toString().count("Relation ["))
+        return stored(df, name)
+
+    for module in (components, mixing):
+        monkeypatch.setattr(module, "stored", noted)
+    links = mixing.stored(spark.range(1, 50).selectExpr("id AS u", "id - 1 AS v"), "links")
+    settled = components.hang_lower(components.hang_lower(links))
+    assert settled.where("u <= v").count() == 0
+    docs = mixing.stored(spark.range(60).selectExpr("id AS doc_id", "repeat('w ', int(id % 7)) AS text", "string(id % 3) AS source"), "docs")
+    assert mixing.mix(docs).count() > 60
+    assert max(scans) < 15
