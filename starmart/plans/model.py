@@ -82,6 +82,9 @@ GROWING = {"customer", "rep"}
 
 #: Fact lines that a task sorts to count orders. It bounds the task's memory.
 LINES_PER_TASK = 250_000
+#: Up to so many tasks, lines go straight to files as they are read. For more, Spark sorts all
+#: lines of a split in memory first, which takes far more than sorting a few more lines here.
+MOST_TASKS = 200
 
 # Aggregates over order lines, and measures derived from them.
 BASE_MEASURES = {
@@ -201,10 +204,10 @@ def _value_filter(column: Column, values) -> Column:
 
 
 def _dealt_by_order(rows: DataFrame, model: StarModel) -> DataFrame:
-    """Rows dealt out by order to as many tasks as the fact needs, so that none sorts more as the fact grows."""
+    """Rows dealt out by order to as many tasks as the fact needs, `MOST_TASKS` at most, so that none sorts many."""
     lines = (model.whole or model).fact.count()
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(max(cores, -(-lines // LINES_PER_TASK)), "order_id")
+    return rows.repartition(min(MOST_TASKS, max(cores, -(-lines // LINES_PER_TASK))), "order_id")
 
 
 def _first_of_order(columns: list[str], depth: int) -> Column:

@@ -77,3 +77,10 @@ def test_lines_sorted_by_a_task_do_not_grow_with_the_fact(spark, sf001, monkeypa
         assert "HashAggregate(keys=[order_id" not in plan
         tasks += map(int, re.findall(r"hashpartitioning\(order_id#\d+L, (\d+)\)", plan))
     assert tasks == [-(-fact.count() * k // 1000) for k in (1, 2)]
+
+
+def test_lines_are_not_dealt_to_more_tasks_than_can_take_them_unsorted(spark, sf001, monkeypatch):
+    monkeypatch.setattr(model, "LINES_PER_TASK", 10)
+    fact = read_source(spark, sf001, "fact_sales")
+    plan = _plan(model.slice_measures(model.StarModel(fact), ["order_count"]))
+    assert re.findall(r"hashpartitioning\(order_id#\d+L, (\d+)\)", plan) == ["200"]
